@@ -36,5 +36,5 @@ UNKNOWN = "Không rõ"
 
 def label_of(code: Column, labels: Mapping[int, str]) -> Column:
     """The label of a code given as number or text. Fractions are cut; other codes give null."""
-    lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-    return F.try_element_at(lookup, code.try_cast("double").try_cast("int"))
+    by_code = F.lit([labels.get(number) for number in range(max(labels) + 1)])
+    return F.get(by_code, code.try_cast("double").try_cast("int"))

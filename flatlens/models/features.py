@@ -82,7 +82,9 @@ class FeaturePreparation:
             slotted = encoder.fit(slotted).transform(slotted)
         inputs = [*self.scaling.columns, *indicators]
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(slotted)
-        return assembled.drop(*slots, *indicators)
+        # The assembler names every slot in the schema, which each later task would carry along.
+        size_only = {"ml_attr": {"num_attrs": self.feature_count}}
+        return assembled.drop(*slots, *indicators).withMetadata("features", size_only)
 
     def features(self) -> DataFrame:
         """The name and origin of every entry of the feature vector."""
@@ -127,7 +129,8 @@ class FeatureMatrix:
         """Encode once into a narrow table, which every fit then reads instead of the listings."""
         inputs = model_inputs(cleaned, test_share)
         preparation = FeaturePreparation.fit(train_rows(inputs), min_category_rows)
-        return cls(materialize(preparation.encode(inputs)), preparation)
+        indexed = materialize(preparation.vocabulary.transform(inputs))
+        return cls(preparation.scaling.transform(indexed), preparation)
 
 
 def model_inputs(cleaned: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:

@@ -45,12 +45,12 @@ class StoredSegments:
         def option(cluster_id: int, center: tuple[float, ...]) -> str:
             gaps = [f"({z} - {at!r}D)" for z, at in zip(self.scaling.columns, center)]
             square = " + ".join(f"{gap} * {gap}" for gap in gaps)
-            return f"struct({square} AS square, {cluster_id}L AS cluster_id)"
+            return f"struct({square} AS _square, {cluster_id}L AS cluster_id)"
 
         options = ", ".join(option(*center) for center in self.centers.items())
-        nearest = {"cluster_id": F.col("_nearest.cluster_id"), "distance": F.sqrt("_nearest.square")}
-        located = scaled.withColumn("_nearest", F.expr(f"array_min(array({options}))"))
-        return located.withColumns(nearest).drop("_nearest")
+        # As a generator's output, the search is not copied into every later filter on the cluster.
+        nearest = F.expr(f"inline(array(array_min(array({options}))))")
+        return scaled.select("*", nearest).withColumn("distance", F.sqrt("_square")).drop("_square")
 
     def refine(self, scaled: DataFrame, max_iterations: int = MAX_ITERATIONS) -> "Refinement":
         """Move each centre to the mean of its points until they settle; one without points stays.

@@ -18,5 +18,5 @@ def training_table(rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
     """
     fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, ceil(row_count / fewest)), ceil(row_count / most))
+    tasks = max(1, min(cores, ceil(row_count / fewest)), ceil(row_count / most))
     return checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id").select(*columns))

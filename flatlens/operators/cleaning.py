@@ -5,6 +5,7 @@ headers name what their own file lacked in an ``absent_columns`` array.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -41,19 +42,22 @@ def decode(listings: DataFrame) -> DataFrame:
     """
     cannot_recompute = lacks(listings, "total_price") | lacks(listings, "area_m2")
     recomputed = unit_price(F.col("total_price"), F.col("area_m2"))
-    return conform(listings, LISTINGS).withColumns(
-        {
-            "price_per_m2": F.when(cannot_recompute, F.col("price_per_m2")).otherwise(recomputed),
-            "district_clean": normalize_district("district"),
-            "direction_clean": codes.label_of(F.col("direction"), codes.DIRECTIONS),
-            "furnishing_label": codes.label_of(F.col("furnishing_status"), codes.FURNISHINGS),
-            "legal_label": codes.label_of(F.col("legal_status"), codes.LEGAL_STATES),
-            "direction_code": F.col("direction").try_cast("double"),
-            "balcony_code": F.col("balcony_direction").try_cast("double"),
-            "furnishing_code": F.col("furnishing_status").try_cast("double"),
-            "legal_code": F.col("legal_status").try_cast("double"),
-        }
-    )
+    price = F.when(cannot_recompute, F.col("price_per_m2")).otherwise(recomputed)
+    return conform(listings, LISTINGS).withColumns({"price_per_m2": price, **_decoded_columns()})
+
+
+@cache
+def _decoded_columns() -> dict[str, Column]:
+    return {
+        "district_clean": normalize_district("district"),
+        "direction_clean": codes.label_of(F.col("direction"), codes.DIRECTIONS),
+        "furnishing_label": codes.label_of(F.col("furnishing_status"), codes.FURNISHINGS),
+        "legal_label": codes.label_of(F.col("legal_status"), codes.LEGAL_STATES),
+        "direction_code": F.col("direction").try_cast("double"),
+        "balcony_code": F.col("balcony_direction").try_cast("double"),
+        "furnishing_code": F.col("furnishing_status").try_cast("double"),
+        "legal_code": F.col("legal_status").try_cast("double"),
+    }
 
 
 def clean(listings: DataFrame, rules: Sequence[Rule] = OUTLIER_RULES) -> DataFrame:

@@ -52,13 +52,13 @@ def _duplicated(adverts: DataFrame, detail: Column) -> DataFrame:
 
 def _links(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Link each advert to the first one equal to it: one edge per advert, not one per pair."""
-    adverts = cleaned.select(*columns, "listing_id").dropna().distinct()
+    adverts = cleaned.select(*columns, "id", "listing_id").dropna()
     firsts = (
         adverts.groupBy(*columns)
-        .agg(F.min("listing_id").alias("first_id"), F.count("*").alias("adverts"))
-        .where(F.col("adverts") > 1)
+        .agg(F.min("listing_id").alias("first_id"), F.max("listing_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
     )
-    linked = lookup_join(adverts, firsts, columns, spread_by="listing_id", how="inner")
+    linked = lookup_join(adverts, firsts, columns, spread_by="id", how="inner")
     return linked.select("listing_id", "first_id")
 
 
@@ -68,15 +68,16 @@ def reposts(cleaned: DataFrame) -> DataFrame:
     return component_roots(links).toDF("listing_id", "flat_id")
 
 
-def _with_flat_id(adverts: DataFrame, reposted: DataFrame) -> DataFrame:
-    joined = adverts.join(reposted, "listing_id", "left")
-    return joined.withColumn("flat_id", F.coalesce("flat_id", "listing_id"))
+def _flat_id() -> Column:
+    """An advert that is no repost names its flat itself."""
+    return F.coalesce("flat_id", "listing_id").alias("flat_id")
 
 
 def flats(cleaned: DataFrame) -> DataFrame:
     """One row per advert with its ``flat_id`` and the flat's ``listing_count``."""
     reposted = reposts(cleaned)
-    adverts = _with_flat_id(cleaned.select("listing_id").distinct(), reposted)
+    adverts = cleaned.select("listing_id").distinct().join(reposted, "listing_id", "left")
+    adverts = adverts.select("listing_id", _flat_id())
     sizes = reposted.groupBy("flat_id").agg((F.count("*") + 1).alias("listing_count"))
     sized = lookup_join(adverts, sizes, ["flat_id"], spread_by="listing_id")
     return sized.fillna({"listing_count": 1})
@@ -85,8 +86,9 @@ def flats(cleaned: DataFrame) -> DataFrame:
 def district_effect(cleaned: DataFrame) -> DataFrame:
     """Each district's supply and median price, counted by rows and by distinct flats."""
     rows = cleaned.select("id", "listing_id", "posted_at", "district_clean", "price_per_m2")
-    adverts = _with_flat_id(latest_posting(rows, ["listing_id"]), reposts(cleaned))
-    representatives = materialize(latest_posting(adverts, ["flat_id"]).drop("flat_id"))
+    resolved = lookup_join(rows, reposts(cleaned), ["listing_id"], spread_by="id")
+    resolved = resolved.select(*rows.columns, _flat_id())
+    representatives = materialize(latest_posting(resolved, ["flat_id"]).drop("flat_id"))
     both = rows.withColumn("by_flat", F.lit(False)).unionByName(
         representatives.withColumn("by_flat", F.lit(True))
     )

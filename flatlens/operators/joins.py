@@ -19,18 +19,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    There is no broadcast hint, because lookup tables grow with the market: Spark broadcasts
-    ``table`` only while its size is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond that,
-    each key is spread over ``salts`` partitions by a hash of ``spread_by``, which a retried task
-    reproduces. The salt also puts a shuffle directly under both sides, even when ``table`` was just
-    grouped by ``keys``, and only then can adaptive execution split a partition that is still too
-    large. With ``salts=1`` nothing is replicated and that splitting does all the work, which suits
-    a ``table`` about as long as ``rows``.
+    Lookup tables grow with the market, so ``table`` is broadcast only while its size is within
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, each key is spread over ``salts``
+    partitions by a hash of ``spread_by``, which a retried task reproduces. The salt also puts a
+    shuffle directly under both sides, even when ``table`` was just grouped by ``keys``, and only
+    then can adaptive execution split a partition that is still too large. With ``salts=1`` nothing
+    is replicated and that splitting does all the work, which suits a table as long as ``rows``.
     """
+    columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
+    if salts > 1 and fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how).select(*columns)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    added = [name for name in table.columns if name not in keys]
-    return salted.join(copies, [*keys, "_salt"], how).select(*rows.columns, *added)
+    return salted.join(copies, [*keys, "_salt"], how).select(*columns)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def null_safe_join(

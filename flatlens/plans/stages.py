@@ -18,6 +18,7 @@ from flatlens.operators import cleaning
 from flatlens.operators.amenities import with_amenity_score
 from flatlens.recommend.engine import recommend, with_details
 from flatlens.sources.outputs import OutputFolder
+from flatlens.sources.storage import materialize
 from flatlens.sources.tables import load
 
 logger = logging.getLogger(__name__)
@@ -57,9 +58,7 @@ def save_enriched(cleaned: DataFrame, amenities: DataFrame, output: OutputFolder
     return enriched
 
 
-def save_model(
-    regressor: PriceRegressor, cleaned: DataFrame, folder: OutputFolder
-) -> None:
+def save_model(regressor: PriceRegressor, cleaned: DataFrame, folder: OutputFolder) -> None:
     """Fit a price model on the train rows and save it with its feature preparation."""
     matrix = FeatureMatrix.build(cleaned)
     regressor.fit(train_rows(matrix.rows), matrix.preparation).save(folder)
@@ -110,5 +109,5 @@ def chosen_segments(clustered: DataFrame, segmentation: Segmentation) -> DataFra
 
 def save_recommendations(offers: DataFrame, profiles: DataFrame, output: OutputFolder) -> DataFrame:
     """Save every profile's best offers with all listing columns and the score's parts."""
-    best = recommend(offers, profiles)
+    best = materialize(recommend(offers, profiles))
     return output.table("recommendations", with_details(best, offers, profiles))

@@ -1,5 +1,7 @@
 """Schemas of the input tables. Times are local and have no zone; money is in VND."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -130,11 +132,16 @@ def with_absent_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
+def nan_to_null(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Make null the only missing value: Spark would compare NaN as larger than any number."""
-    return rows.replace(float("nan"), None)
+    nulled = {
+        field.name: F.expr(f"nanvl(`{field.name}`, NULL)")
+        for field in rows.schema
+        if field.dataType == DOUBLE and (columns is None or field.name in columns)
+    }
+    return rows.withColumns(nulled) if nulled else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with every column of ``schema`` present and no NaN. Other columns stay."""
-    return nan_to_null(with_absent_columns(rows, schema))
+    """``rows`` with every column of ``schema`` present and free of NaN. Other columns stay."""
+    return with_absent_columns(nan_to_null(rows, schema.names), schema)

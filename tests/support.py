@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatlens.catalog import job_sql
+from flatlens.models.learners import TreeSettings
 from flatlens.schemas import TABLES, nan_to_null
 
 JOB_SQL = job_sql()
 NAN = float("nan")
 CRAWLED = datetime(2025, 5, 1, 12)
+FEW_TREES = TreeSettings(forest_trees=5, forest_depth=5, boosting_trees=3)
 
 
 def sample_dir(name: str) -> str:
@@ -73,12 +75,18 @@ def write_tables(data_dir: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(data_dir)
 
 
+def read_text(folder: Path) -> str:
+    """The text of a report that Spark wrote."""
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.execute(statement)
 
 
