@@ -3,8 +3,8 @@
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.models.scaling import NUMERIC_FEATURES, NumericFeature, NumericScaling
@@ -19,8 +19,8 @@ from flatlens.sources.tables import local_table, read_document
 
 MODEL_INPUTS = (*NUMERIC_FEATURES, *INDEX_COLUMNS)
 
-# MLlib sends a weight per feature to every executor: 16 MB per model or centre at this limit.
-MAX_VECTOR_SIZE = 2_000_000
+# MLlib sends a weight per feature to every executor: 8 MB per model or centre at this limit.
+MAX_IN_MEMORY_FEATURES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,40 +51,38 @@ class FeaturePreparation:
         return self.scaling.transform(self.vocabulary.transform(cleaned))
 
     @cached_property
-    def _widths(self) -> dict[str, int]:
-        return self.vocabulary.widths()
-
-    @property
     def feature_count(self) -> int:
         """The length of a full feature vector."""
-        return len(self.scaling.features) + sum(self._widths.values())
+        last_index = self.vocabulary.categories.agg(F.max("feature_index")).first()[0]
+        return len(self.scaling.features) if last_index is None else last_index + 1
+
+    @property
+    def fits_in_memory(self) -> bool:
+        """Whether a model with a weight per feature is small enough to send to every executor."""
+        return self.feature_count <= MAX_IN_MEMORY_FEATURES
+
+    def entries(self) -> Column:
+        """An encoded row's vector as an array of ``feature_index`` and ``value``; the rest is 0."""
+        indexes, values = self._sparse_parts()
+        return F.arrays_zip(indexes.alias("feature_index"), values.alias("value"))
 
     def with_vectors(self, encoded: DataFrame) -> DataFrame:
-        """Add ``features``, the sparse MLlib vector of an encoded row, in vocabulary order."""
-        if self.feature_count > MAX_VECTOR_SIZE:
-            raise ValueError(
-                f"{self.feature_count} features exceed the limit of {MAX_VECTOR_SIZE}: "
-                "pool more categories by raising min_category_rows"
-            )
-        slots, first_index = {}, len(self.scaling.features)
-        for column, width in self._widths.items():
-            if width:
-                # Declaring the width keeps the encoder from deriving it from the rows at hand.
-                declared = {"ml_attr": {"type": "nominal", "num_vals": width}}
-                slot = F.coalesce(F.col(column) - first_index, F.lit(width))
-                slots[f"_{column}"] = slot.alias(f"_{column}", metadata=declared)
-                first_index += width
-
-        slotted, indicators = encoded.select("*", *slots.values()), [f"{s}_hot" for s in slots]
-        if slots:
-            # The slot past the last one is kept as invalid and then dropped: unseen is all zeros.
-            encoder = OneHotEncoder(inputCols=[*slots], outputCols=indicators, handleInvalid="keep")
-            slotted = encoder.fit(slotted).transform(slotted)
-        inputs = [*self.scaling.columns, *indicators]
-        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(slotted)
-        # The assembler names every slot in the schema, which each later task would carry along.
-        size_only = {"ml_attr": {"num_attrs": self.feature_count}}
-        return assembled.drop(*slots, *indicators).withMetadata("features", size_only)
+        """Add ``features``, an encoded row's full vector as a sparse MLlib vector.
+
+        ``OneHotEncoder`` and ``VectorAssembler`` would list every feature in the schema, and so in
+        every task. Reading a vector's JSON form is the one built-in way to make it from its parts.
+        """
+        indexes, values = self._sparse_parts()
+        parts = {"type": F.lit(0), "size": F.lit(self.feature_count)}
+        parts |= {"indices": indexes, "values": values}
+        vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+        parsed = F.from_json(F.to_json(F.struct(vector)), struct_of(vector=VectorUDT()))
+        return encoded.withColumn("features", parsed.vector)
+
+    def _sparse_parts(self) -> tuple[Column, Column]:
+        numbers, seen = self.scaling.columns, F.array_compact(F.array(*INDEX_COLUMNS.values()))
+        ones = F.array_repeat(F.lit(1.0), F.array_size(seen))
+        return F.concat(F.lit(list(range(len(numbers)))), seen), F.concat(F.array(*numbers), ones)
 
     def features(self) -> DataFrame:
         """The name and origin of every entry of the feature vector."""

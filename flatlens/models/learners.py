@@ -13,17 +13,18 @@ from pyspark.ml.regression import (
     LinearRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from flatlens.models import wide
 from flatlens.models.features import FeaturePreparation
 from flatlens.models.split import SEED
-from flatlens.models.training import training_table
+from flatlens.models.training import spread_evenly
 from flatlens.models.vocabulary import INDEX_COLUMNS
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.sources.outputs import OutputFolder
-from flatlens.sources.storage import materialize
+from flatlens.sources.storage import checkpoint, materialize
 from flatlens.sources.tables import read_document
 
 
@@ -64,10 +65,12 @@ class LeastSquares:
     preparation: FeaturePreparation
 
     @classmethod
-    def fit(cls, train: DataFrame, preparation: FeaturePreparation) -> "LeastSquares | Median":
+    def fit(cls, train: DataFrame, preparation: FeaturePreparation) -> "Learner":
         labels = _label_summary(train)
         if not labels.vary:
             return Median(labels.mean)
+        if not preparation.fits_in_memory:
+            return WideLeastSquares(wide.least_squares(train, preparation))
         is_narrow = preparation.feature_count <= cls.MAX_DIRECT_FEATURES
         regression = LinearRegression(
             solver="normal" if is_narrow else "l-bfgs",
@@ -75,8 +78,8 @@ class LeastSquares:
             maxIter=1000,
             tol=1e-8,
         )
-        vectors = training_table(preparation.with_vectors(train), labels.rows, "features", "label")
-        return cls(regression.fit(vectors), preparation)
+        vectors = preparation.with_vectors(spread_evenly(train, labels.rows))
+        return cls(regression.fit(checkpoint(vectors.select("features", "label"))), preparation)
 
     def transform(self, encoded: DataFrame) -> DataFrame:
         return self.model.transform(self.preparation.with_vectors(encoded)).drop("features")
@@ -91,6 +94,26 @@ class LeastSquares:
         return cls(LinearRegressionModel.load(f"{path}/least_squares"), preparation)
 
 
+@dataclass(frozen=True)
+class WideLeastSquares:
+    """The same model for a vocabulary so large that its weights stay in a table."""
+
+    weights: wide.WeightTable
+
+    def transform(self, encoded: DataFrame) -> DataFrame:
+        outputs = self.weights.apply(encoded, "prediction")
+        return outputs.withColumn("prediction", F.col("prediction")[0])
+
+    def save(self, folder: OutputFolder) -> None:
+        folder.table("weights", self.weights.table)
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, preparation: FeaturePreparation
+    ) -> "WideLeastSquares":
+        return cls(wide.WeightTable(spark.read.parquet(f"{path}/weights.parquet"), preparation))
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """The size of the two tree ensembles.
@@ -149,7 +172,7 @@ class Trees:
         train: DataFrame,
         preparation: FeaturePreparation,
         ensemble: RandomForestRegressor | GBTRegressor,
-    ) -> "Trees | Median":
+    ) -> "Learner":
         labels = _label_summary(train)
         if not labels.vary:
             return Median(labels.mean)
@@ -159,7 +182,7 @@ class Trees:
             train.select("label", indexes).groupBy("feature_index").agg(effect.alias("effect"))
         )
         vectors = cls._with_vectors(train, effects, preparation)
-        table = training_table(vectors, labels.rows, "features", "label")
+        table = checkpoint(spread_evenly(vectors, labels.rows).select("features", "label"))
         return cls(Pipeline(stages=[ensemble]).fit(table), effects, preparation)
 
     @staticmethod
@@ -188,7 +211,10 @@ class Trees:
         return cls(PipelineModel.load(f"{path}/trees"), effects, preparation)
 
 
-def _label_summary(train: DataFrame):
+Learner = Median | LeastSquares | WideLeastSquares | Trees
+
+
+def _label_summary(train: DataFrame) -> Row:
     return train.agg(
         F.count("*").alias("rows"),
         F.avg("label").alias("mean"),

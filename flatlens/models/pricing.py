@@ -1,13 +1,14 @@
 """Models of the price per m²."""
 
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.functions.prices import log_price
 from flatlens.models.features import FeaturePreparation
-from flatlens.models.learners import LeastSquares, Median, Trees, TreeSettings
+from flatlens.models.learners import Learner, LeastSquares, Median, Trees, TreeSettings
 from flatlens.sources import storage
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import read_document
@@ -18,7 +19,7 @@ MODEL_NAMES = ("dummy", "linear", "rf", "gbr")
 # Keeps a prediction finite when an absurd feature value is extrapolated.
 _MAX_LOG_PRICE = 700.0
 
-_LEARNERS = {learner.__name__: learner for learner in (Median, LeastSquares, Trees)}
+_LEARNERS = {learner.__name__: learner for learner in get_args(Learner)}
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class PriceRegressor:
 class PriceModel:
     """A fitted model together with the feature preparation that it expects."""
 
-    learner: Median | LeastSquares | Trees
+    learner: Learner
     log_target: bool
     preparation: FeaturePreparation | None
 

@@ -4,14 +4,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from flatlens.sources.storage import checkpoint
-
 # A task with fewer rows costs more to schedule than it saves; one with more should be split.
 _ROWS_PER_TASK = (10_000, 2_000_000)
 
 
-def training_table(rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
-    """Checkpoint ``columns``, evenly spread and in an order that depends on ``id`` alone.
+def spread_evenly(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in equal partitions, and in an order that depends on ``id`` alone.
 
     Bootstrap samples and K-Means starts are drawn by a row's position, so a fixed layout makes
     them repeatable, also when a lost partition is computed again.
@@ -19,4 +17,4 @@ def training_table(rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
     fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, ceil(row_count / fewest)), ceil(row_count / most))
-    return checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id").select(*columns))
+    return rows.repartition(tasks, "id").sortWithinPartitions("id")

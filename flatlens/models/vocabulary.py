@@ -84,9 +84,3 @@ class Vocabulary:
             .agg(F.sum("train_rows").alias("train_rows"))
             .withColumn("feature_name", name)
         )
-
-    def widths(self) -> dict[str, int]:
-        """The number of features of each index column."""
-        width = F.max("feature_index") - F.min("feature_index") + 1
-        found = dict(self.categories.groupBy("source_column").agg(width).collect())
-        return {target: found.get(source, 0) for source, target in INDEX_COLUMNS.items()}

@@ -1,0 +1,164 @@
+"""Least squares and K-Means for vocabularies too large for MLlib.
+
+MLlib keeps a model in one array and sends it to every executor. Here the weights stay in a table
+that rows are joined to, and only sums are collected. That costs shuffles in every iteration, so it
+is used only where ``FeaturePreparation.fits_in_memory`` is false.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flatlens.models.features import FeaturePreparation
+from flatlens.models.vocabulary import INDEX_COLUMNS
+from flatlens.operators.joins import lookup_join
+from flatlens.operators.ranking import top_rows
+from flatlens.sources.storage import materialize
+
+# The index of the constant feature, whose weight is the intercept.
+_INTERCEPT = -1
+
+# Conjugate gradients stop at this share of the label's variance, which leaves the weight of even
+# the rarest category exact to about five digits of the label's spread.
+_RESIDUAL_TOLERANCE = 1e-10
+_MAX_GRADIENT_STEPS = 1000
+
+# K-Means has settled once an iteration improves its fit by no more than rounding error.
+_SETTLED_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class WeightTable:
+    """Linear functions of the feature vector: per ``feature_index``, one of ``weights`` for each."""
+
+    table: DataFrame
+    preparation: FeaturePreparation
+
+    def apply(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add the array of the functions' values."""
+        numbers = self.preparation.scaling.columns
+        dense = dict(self.table.where(F.col("feature_index") < len(numbers)).collect())
+        joined = {column: f"_{column}_weights" for column in INDEX_COLUMNS.values()}
+        for column, weights in joined.items():
+            lookup = self.table.toDF(column, weights)
+            encoded = lookup_join(encoded, lookup, [column], spread_by="id")
+
+        def value(function: int, intercept: float) -> Column:
+            terms = [F.col(z) * dense[i][function] for i, z in enumerate(numbers) if i in dense]
+            terms += [F.zeroifnull(F.col(weights)[function]) for weights in joined.values()]
+            return sum(terms, F.lit(intercept))
+
+        values = F.array(*(value(*function) for function in enumerate(dense[_INTERCEPT])))
+        return encoded.withColumn(name, values).drop(*joined.values())
+
+
+def _entries_with_intercept(preparation: FeaturePreparation) -> Column:
+    constant = F.struct(F.lit(_INTERCEPT).alias("feature_index"), F.lit(1.0).alias("value"))
+    return F.array_append(preparation.entries(), constant)
+
+
+def least_squares(train: DataFrame, preparation: FeaturePreparation) -> WeightTable:
+    """Fit ``label`` by preconditioned conjugate gradients on the sparse normal equations.
+
+    The rows are read only to sum these up; the iterations run on tables as long as the vocabulary.
+    """
+    rows = train.select("label", _entries_with_intercept(preparation).alias("entries"))
+    entries = rows.select("*", F.inline("entries"))
+    gram = materialize(
+        entries.select("feature_index", "value", F.inline("entries").alias("other", "other_value"))
+        .groupBy("feature_index", "other")
+        .agg(F.expr("sum(value * other_value) AS product"))
+    )
+    state = materialize(
+        entries.groupBy("feature_index")
+        .agg(F.expr("sum(value * value) AS diagonal"), F.expr("sum(value * label) AS residual"))
+        .where("diagonal > 0")
+        .selectExpr("*", "0D AS weight", "residual / diagonal AS direction")
+    )
+
+    def total(table: DataFrame, term: str) -> float:
+        return table.selectExpr(f"sum({term})").first()[0]
+
+    enough = _RESIDUAL_TOLERANCE * rows.agg(F.var_pop("label")).first()[0]
+    remaining, direction = total(state, "residual * residual / diagonal"), F.col("direction")
+    for _ in range(_MAX_GRADIENT_STEPS):
+        if remaining <= enough:
+            weights = state.select("feature_index", F.array("weight").alias("weights"))
+            return WeightTable(weights, preparation)
+        directions = state.select(F.col("feature_index").alias("other"), direction)
+        images = (
+            lookup_join(gram, directions, ["other"], spread_by="feature_index", how="inner")
+            .groupBy("feature_index")
+            .agg(F.expr("sum(product * direction) AS image"))
+        )
+        state = materialize(state.drop("image").join(images, "feature_index"))
+        step = remaining / total(state, "direction * image")
+        state = state.withColumn("weight", F.col("weight") + step * direction)
+        state = state.withColumn("residual", F.col("residual") - step * F.col("image"))
+        before, remaining = remaining, total(state, "residual * residual / diagonal")
+        turned = F.expr("residual / diagonal") + (remaining / before) * direction
+        state = state.withColumn("direction", turned)
+    raise RuntimeError(f"Least squares did not converge in {_MAX_GRADIENT_STEPS} steps")
+
+
+@dataclass(frozen=True)
+class TableCenters:
+    """K-Means centres, each as the linear part of a row's squared distance to it."""
+
+    distances: WeightTable
+    inertia: float
+
+    def assign(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add the number of the nearest centre."""
+        measured = self.distances.apply(encoded, name)
+        return measured.withColumn(name, F.array_position(name, F.array_min(name)) - 1)
+
+
+class TableKMeans:
+    """Lloyd's algorithm on the standardised features of some train rows."""
+
+    def __init__(self, train: DataFrame, preparation: FeaturePreparation) -> None:
+        self.train, self.preparation = train.select("id", *preparation.columns), preparation
+        size, squares = train.count(), F.expr("sum(value * value)")
+        variance = squares / size - (F.sum("value") / size) ** 2
+        self.variances = materialize(
+            self.train.select(F.inline(preparation.entries()))
+            .groupBy("feature_index")
+            .agg(variance.alias("variance"), squares.alias("squares"))
+            .where("variance > 0")
+        )
+        self.total_squares = self.variances.selectExpr("sum(squares / variance)").first()[0] or 0.0
+
+    def fit(self, k: int, seed: int, max_iterations: int) -> TableCenters:
+        """Start from ``k`` distinct rows drawn by ``seed``, and iterate until nothing moves."""
+        columns = self.preparation.columns
+        draw = [F.xxhash64(F.lit(seed), *columns)]
+        starts = top_rows(self.train.select(*columns).distinct(), draw, k, "cluster")
+        centers = self._centers_of(starts.withColumn("cluster", F.col("cluster") - 1))
+        for _ in range(max_iterations):
+            previous, centers = centers, self._centers_of(centers.assign(self.train, "cluster"))
+            if previous.inertia - centers.inertia <= _SETTLED_GAIN * self.total_squares:
+                break
+        return centers
+
+    def _centers_of(self, members: DataFrame) -> TableCenters:
+        sums = materialize(
+            members.select("cluster", F.inline(_entries_with_intercept(self.preparation)))
+            .groupBy("feature_index", "cluster")
+            .agg(F.sum("value").alias("total"))
+        )
+        is_intercept = F.col("feature_index") == _INTERCEPT
+        sizes = dict(sorted(sums.where(is_intercept).select("cluster", "total").collect()))
+        variance = F.col("variance")
+        means = [
+            F.when(F.col("cluster") == cluster, F.col("total") / size).otherwise(0.0)
+            for cluster, size in sizes.items()
+        ]
+        varying = sums.join(self.variances, "feature_index")
+        norms = varying.agg(*(F.zeroifnull(F.sum(m * m / variance)) for m in means)).first()
+        slopes = F.array(*(F.sum(-2 * mean / variance) for mean in means))
+        intercepts = sums.where(is_intercept).select("feature_index", F.lit(list(norms))).limit(1)
+        weights = varying.groupBy("feature_index").agg(slopes.alias("weights")).union(intercepts)
+        inertia = self.total_squares - sum(n * norm for n, norm in zip(sizes.values(), norms))
+        return TableCenters(WeightTable(materialize(weights), self.preparation), inertia)

@@ -12,9 +12,10 @@ from flatlens.models.segments import K_RANGE, Segmentation
 from flatlens.models.silhouette import silhouettes
 from flatlens.models.split import split_priced, train_rows
 from flatlens.models.stored_segments import StoredSegments
-from flatlens.models.training import training_table
+from flatlens.models.training import spread_evenly
 from flatlens.plans import stages
 from flatlens.sources.outputs import OutputFolder
+from flatlens.sources.storage import checkpoint
 from flatlens.sources.tables import load
 
 
@@ -121,5 +122,6 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well the stored segments separate, per segment and overall."""
     stored, listings = _stored_segments(spark, data_dir)
     numbers = stored.scaling.columns
-    points = training_table(stored.assign(listings), listings.count(), "id", "cluster_id", *numbers)
+    assigned = stored.assign(spread_evenly(listings, listings.count()))
+    points = checkpoint(assigned.select("id", "cluster_id", *numbers))
     return silhouettes(points.withColumn("labelling", F.lit(0)), numbers).drop("labelling")
