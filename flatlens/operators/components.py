@@ -37,15 +37,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every edge skip ahead to the smallest neighbour of the node it points at."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    skipping = lookup_join(edges, onward, ["neighbour"], spread_by="node", salts=1)
+    skipping = lookup_join(edges, onward, ["neighbour"], spread_by="node")
     return skipping.select("node", F.coalesce("smallest", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all that it points at, to the smallest of these."""
-    smallest = _smallest_neighbours(edges)
-    siblings = lookup_join(edges, smallest, ["node"], spread_by="neighbour", salts=1)
-    return _pointing_down(siblings.select("neighbour", "smallest").union(smallest))
+    siblings = lookup_join(edges, _smallest_neighbours(edges), ["node"], spread_by="neighbour")
+    return _pointing_down(siblings.select(F.explode(F.array("node", "neighbour")), "smallest"))
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from flatlens.operators.cleaning import clean
 from flatlens.plans import recommendations
 from flatlens.recommend.candidates import candidate_figures
 from flatlens.recommend.engine import Buyer, recommend, recommend_to
-from flatlens.recommend.shortlist import shortlist
+from flatlens.recommend.shortlist import descend
 from flatlens.schemas import DOUBLE, LISTINGS, LONG, TEXT, struct_of
 from flatlens.sources.storage import materialize
 from flatlens.sources.tables import local_table
@@ -113,12 +113,13 @@ def test_candidate_figures_equal_counting_every_candidate(market, offers, buyers
     assert_same_rows(tuples(candidate_figures(*market)), expected)
 
 
-def test_the_shortlist_is_a_small_part_of_the_candidates(market):
+def test_only_a_small_part_of_the_candidates_is_scored(market):
     table, profiles = market
     distinct = table.where("id % 10 > 0")
     figures = materialize(candidate_figures(distinct, profiles))
-    pairs = shortlist(distinct, profiles.join(figures, "profile_id"), count=5, small_cell=4)
-    assert pairs.count() < 0.02 * sum(row.candidate_count for row in figures.collect())
+    cells, _ = descend(distinct, profiles.join(figures, "profile_id"), count=5, small_cell=4)
+    scored = sum(cell.offer_count for cell in cells.collect())
+    assert scored < 0.02 * sum(row.candidate_count for row in figures.collect())
 
 
 def test_a_single_buyer_gets_the_same_list(market, offers):
