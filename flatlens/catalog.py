@@ -18,6 +18,7 @@ from flatlens.plans import (
     pricing,
     profiling,
     recommendations,
+    recrawls,
     segments,
 )
 from flatlens.streaming import counts, market, records
@@ -28,6 +29,7 @@ _JOB_MODULES = (
     profiling,
     cleaning,
     duplicates,
+    recrawls,
     amenities,
     exploration,
     features,

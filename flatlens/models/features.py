@@ -50,6 +50,10 @@ class FeaturePreparation:
         """Add the nine ``z_`` columns and the three index columns."""
         return self.scaling.transform(self.vocabulary.transform(cleaned))
 
+    def encode_once(self, inputs: DataFrame) -> DataFrame:
+        """Like ``encode``, for rows that are read often: the joins are done now and stored."""
+        return self.scaling.transform(materialize(self.vocabulary.transform(inputs)))
+
     @cached_property
     def feature_count(self) -> int:
         """The length of a full feature vector."""
@@ -127,8 +131,7 @@ class FeatureMatrix:
         """Encode once into a narrow table, which every fit then reads instead of the listings."""
         inputs = model_inputs(cleaned, test_share)
         preparation = FeaturePreparation.fit(train_rows(inputs), min_category_rows)
-        indexed = materialize(preparation.vocabulary.transform(inputs))
-        return cls(preparation.scaling.transform(indexed), preparation)
+        return cls(preparation.encode_once(inputs), preparation)
 
 
 def model_inputs(cleaned: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -138,6 +141,6 @@ def model_inputs(cleaned: DataFrame, test_share: float = TEST_SHARE) -> DataFram
 
 
 def delivered_inputs(deliveries: DataFrame) -> DataFrame:
-    """The model inputs of each record that cleaning keeps, once, priced or not. Works on streams."""
+    """The model inputs of each distinct record that cleaning keeps. Works on streams."""
     inputs = clean(deliveries).select("id", "listing_id", "price_per_m2", *MODEL_INPUTS)
     return inputs.dropDuplicates(["id"])

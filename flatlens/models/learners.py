@@ -7,12 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +16,7 @@ from flatlens.models.features import FeaturePreparation
 from flatlens.models.split import SEED
 from flatlens.models.training import spread_evenly
 from flatlens.models.vocabulary import INDEX_COLUMNS
+from flatlens.models.weights import WeightTable
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.sources.outputs import OutputFolder
@@ -61,8 +57,10 @@ class LeastSquares:
     # this far below the label's spread picks the smallest one without changing the fit.
     TIE_BREAKING_RIDGE = 1e-9
 
-    model: LinearRegressionModel
-    preparation: FeaturePreparation
+    # The fit takes few passes, so smaller tasks pay off than for trees.
+    MIN_TASK_ROWS = 5_000
+
+    weights: WeightTable
 
     @classmethod
     def fit(cls, train: DataFrame, preparation: FeaturePreparation) -> "Learner":
@@ -70,7 +68,7 @@ class LeastSquares:
         if not labels.vary:
             return Median(labels.mean)
         if not preparation.fits_in_memory:
-            return WideLeastSquares(wide.least_squares(train, preparation))
+            return cls(wide.least_squares(train, preparation))
         is_narrow = preparation.feature_count <= cls.MAX_DIRECT_FEATURES
         regression = LinearRegression(
             solver="normal" if is_narrow else "l-bfgs",
@@ -78,27 +76,9 @@ class LeastSquares:
             maxIter=1000,
             tol=1e-8,
         )
-        vectors = preparation.with_vectors(spread_evenly(train, labels.rows))
-        return cls(regression.fit(checkpoint(vectors.select("features", "label"))), preparation)
-
-    def transform(self, encoded: DataFrame) -> DataFrame:
-        return self.model.transform(self.preparation.with_vectors(encoded)).drop("features")
-
-    def save(self, folder: OutputFolder) -> None:
-        self.model.write().overwrite().save(f"{folder.path}/least_squares")
-
-    @classmethod
-    def load(
-        cls, spark: SparkSession, path: str, preparation: FeaturePreparation
-    ) -> "LeastSquares":
-        return cls(LinearRegressionModel.load(f"{path}/least_squares"), preparation)
-
-
-@dataclass(frozen=True)
-class WideLeastSquares:
-    """The same model for a vocabulary so large that its weights stay in a table."""
-
-    weights: wide.WeightTable
+        vectors = preparation.with_vectors(spread_evenly(train, labels.rows, cls.MIN_TASK_ROWS))
+        model = regression.fit(checkpoint(vectors.select("features", "label")))
+        return cls(WeightTable.of(model.intercept, model.coefficients.toArray(), preparation))
 
     def transform(self, encoded: DataFrame) -> DataFrame:
         outputs = self.weights.apply(encoded, "prediction")
@@ -108,10 +88,8 @@ class WideLeastSquares:
         folder.table("weights", self.weights.table)
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, path: str, preparation: FeaturePreparation
-    ) -> "WideLeastSquares":
-        return cls(wide.WeightTable(spark.read.parquet(f"{path}/weights.parquet"), preparation))
+    def load(cls, spark: SparkSession, path: str, preparation: FeaturePreparation) -> "Learner":
+        return cls(WeightTable(spark.read.parquet(f"{path}/weights.parquet"), preparation))
 
 
 @dataclass(frozen=True)
@@ -137,6 +115,7 @@ class TreeSettings:
             maxDepth=self.forest_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -211,7 +190,7 @@ class Trees:
         return cls(PipelineModel.load(f"{path}/trees"), effects, preparation)
 
 
-Learner = Median | LeastSquares | WideLeastSquares | Trees
+Learner = Median | LeastSquares | Trees
 
 
 def _label_summary(train: DataFrame) -> Row:

@@ -52,6 +52,13 @@ class PriceRegressor:
             learner = Trees.fit(labelled, preparation, ensemble)
         return PriceModel(learner, self.log_target, preparation)
 
+    def prepare_and_fit(self, train: DataFrame) -> "PriceModel":
+        """Fit to priced model inputs, first learning the feature preparation from them too."""
+        if self.name == "dummy":
+            return self.fit(train)
+        preparation = FeaturePreparation.fit(train)
+        return self.fit(preparation.encode_once(train), preparation)
+
 
 @dataclass(frozen=True)
 class PriceModel:

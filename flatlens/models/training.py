@@ -4,17 +4,17 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-# A task with fewer rows costs more to schedule than it saves; one with more should be split.
-_ROWS_PER_TASK = (10_000, 2_000_000)
+# In a fit of hundreds of short jobs, a task with fewer rows costs more to schedule than it saves.
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 2_000_000
 
 
-def spread_evenly(rows: DataFrame, row_count: int) -> DataFrame:
+def spread_evenly(rows: DataFrame, row_count: int, min_rows: int = MIN_TASK_ROWS) -> DataFrame:
     """The rows in equal partitions, and in an order that depends on ``id`` alone.
 
     Bootstrap samples and K-Means starts are drawn by a row's position, so a fixed layout makes
     them repeatable, also when a lost partition is computed again.
     """
-    fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, ceil(row_count / fewest)), ceil(row_count / most))
+    tasks = max(1, min(cores, ceil(row_count / min_rows)), ceil(row_count / MAX_TASK_ROWS))
     return rows.repartition(tasks, "id").sortWithinPartitions("id")

@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.models.features import FeaturePreparation
-from flatlens.models.vocabulary import INDEX_COLUMNS
+from flatlens.models.weights import INTERCEPT, WeightTable
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.ranking import top_rows
 from flatlens.sources.storage import materialize
 
-# The index of the constant feature, whose weight is the intercept.
-_INTERCEPT = -1
-
 # Conjugate gradients stop at this share of the label's variance, which leaves the weight of even
 # the rarest category exact to about five digits of the label's spread.
 _RESIDUAL_TOLERANCE = 1e-10
@@ -28,33 +25,8 @@ _MAX_GRADIENT_STEPS = 1000
 _SETTLED_GAIN = 1e-12
 
 
-@dataclass(frozen=True)
-class WeightTable:
-    """Linear functions of the feature vector: per ``feature_index``, one of ``weights`` for each."""
-
-    table: DataFrame
-    preparation: FeaturePreparation
-
-    def apply(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add the array of the functions' values."""
-        numbers = self.preparation.scaling.columns
-        dense = dict(self.table.where(F.col("feature_index") < len(numbers)).collect())
-        joined = {column: f"_{column}_weights" for column in INDEX_COLUMNS.values()}
-        for column, weights in joined.items():
-            lookup = self.table.toDF(column, weights)
-            encoded = lookup_join(encoded, lookup, [column], spread_by="id")
-
-        def value(function: int, intercept: float) -> Column:
-            terms = [F.col(z) * dense[i][function] for i, z in enumerate(numbers) if i in dense]
-            terms += [F.zeroifnull(F.col(weights)[function]) for weights in joined.values()]
-            return sum(terms, F.lit(intercept))
-
-        values = F.array(*(value(*function) for function in enumerate(dense[_INTERCEPT])))
-        return encoded.withColumn(name, values).drop(*joined.values())
-
-
 def _entries_with_intercept(preparation: FeaturePreparation) -> Column:
-    constant = F.struct(F.lit(_INTERCEPT).alias("feature_index"), F.lit(1.0).alias("value"))
+    constant = F.struct(F.lit(INTERCEPT).alias("feature_index"), F.lit(1.0).alias("value"))
     return F.array_append(preparation.entries(), constant)
 
 
@@ -148,7 +120,7 @@ class TableKMeans:
             .groupBy("feature_index", "cluster")
             .agg(F.sum("value").alias("total"))
         )
-        is_intercept = F.col("feature_index") == _INTERCEPT
+        is_intercept = F.col("feature_index") == INTERCEPT
         sizes = dict(sorted(sums.where(is_intercept).select("cluster", "total").collect()))
         variance = F.col("variance")
         means = [

@@ -1,10 +1,9 @@
-"""Finding copies and reposts, and merging recrawled adverts."""
+"""Finding copies of an advert and reposts of a flat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import duplicates
-from flatlens.operators.recrawls import ListingStore
 from flatlens.plans.stages import cleaned_listings
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
@@ -15,8 +14,8 @@ def dedup_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Saves ``deduplicated_listings`` with all columns.
     """
-    copy_count = F.count("*").alias("copy_count")
-    latest = duplicates.latest_posting(load(spark, data_dir, "listings"), ["listing_id"], copy_count)
+    listings = load(spark, data_dir, "listings")
+    latest = duplicates.latest_posting(listings, ["listing_id"], F.count("*").alias("copy_count"))
     saved = OutputFolder(spark, output_dir).table("deduplicated_listings", latest)
     return saved.select(
         "listing_id", "id", "posted_at", "title", "district", "ward", "total_price", "copy_count"
@@ -41,45 +40,3 @@ def duplicate_flat_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_duplicate_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far copies and reposts inflate each district's supply and shift its median."""
     return duplicates.district_effect(cleaned_listings(spark, data_dir))
-
-
-def _merged_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> ListingStore:
-    export, delivery = load(spark, data_dir, "listings"), load(spark, data_dir, "listing_recrawls")
-    store = ListingStore(spark, OutputFolder(spark, output_dir).path)
-    store.start_from(export)
-    store.merge(delivery)
-    return store
-
-
-def upsert_recrawled_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge crawl deliveries into the stored listings, so each advert has its latest version.
-
-    Keeps ``stored_listings``, which the first run starts from the listings table.
-    """
-    stored = _merged_store(spark, data_dir, output_dir).table.read()
-    return stored.select(
-        "listing_id",
-        "id",
-        "change_type",
-        "crawled_at",
-        "status",
-        "district",
-        "ward",
-        "area_m2",
-        "total_price",
-    )
-
-
-def refresh_cleaned_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Update the cleaned table from new crawls; tell what was added, replaced, removed or rejected.
-
-    Keeps ``stored_listings``, ``cleaned_listings`` and ``cleaning_log``.
-    """
-    amenities = load(spark, data_dir, "neighborhood_amenities")
-    store = _merged_store(spark, data_dir, output_dir)
-    store.refresh_cleaned(amenities)
-    return store.cleaned_changes(amenities)

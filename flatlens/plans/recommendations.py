@@ -54,8 +54,9 @@ def recommend_with_segments(
     stored = StoredSegments.of(load(spark, data_dir, "segment_centers"), scaling)
     assigned = stored.assign(scaling.transform(stages.enriched_listings(spark, data_dir)))
     offers = assigned.drop("distance", *scaling.columns)
-    saved = stages.save_recommendations(offers, profiles, OutputFolder(spark, output_dir))
-    return saved.select("profile_id", "score_rank", "id", "listing_id", "cluster_id", *SCORE_COLUMNS)
+    return stages.save_recommendations(offers, profiles, OutputFolder(spark, output_dir)).select(
+        "profile_id", "score_rank", "id", "listing_id", "cluster_id", *SCORE_COLUMNS
+    )
 
 
 def recommend_distinct_flats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from flatlens.models import segments
 from flatlens.models.features import FeatureMatrix
 from flatlens.models.scaling import NumericScaling
 from flatlens.models.segments import K_RANGE, Segmentation
-from flatlens.models.silhouette import silhouettes
+from flatlens.models.silhouette import MIN_TASK_POINTS, silhouettes
 from flatlens.models.split import split_priced, train_rows
 from flatlens.models.stored_segments import StoredSegments
 from flatlens.models.training import spread_evenly
@@ -33,7 +33,7 @@ def segment_listings(
     cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
     segmentation = Segmentation.build(FeatureMatrix.build(cleaned), k_range)
     output.document("segment_scores", segmentation.report())
-    clustered = stages.save_clustered(cleaned, segmentation.rows(segmentation.chosen.k), output)
+    clustered = stages.save_clustered(cleaned, segmentation, output)
     return stages.chosen_segments(clustered, segmentation)
 
 
@@ -122,6 +122,6 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well the stored segments separate, per segment and overall."""
     stored, listings = _stored_segments(spark, data_dir)
     numbers = stored.scaling.columns
-    assigned = stored.assign(spread_evenly(listings, listings.count()))
+    assigned = stored.assign(spread_evenly(listings, listings.count(), MIN_TASK_POINTS))
     points = checkpoint(assigned.select("id", "cluster_id", *numbers))
     return silhouettes(points.withColumn("labelling", F.lit(0)), numbers).drop("labelling")

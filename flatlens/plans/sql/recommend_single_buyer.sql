@@ -10,7 +10,8 @@ WITH scored AS (
     WHERE total_price BETWEEN 2.4e9 AND 3.6e9 AND bedrooms BETWEEN 1 AND 3
 )
 SELECT
-    row_number() OVER (ORDER BY round(score_total, 9) DESC NULLS LAST, listing_id, id) AS score_rank,
+    row_number() OVER (ORDER BY round(score_total, 9) DESC NULLS LAST, listing_id, id)
+        AS score_rank,
     *
 FROM scored
 QUALIFY score_rank <= 5

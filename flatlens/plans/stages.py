@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.rules import OUTLIER_RULES, Rule
 from flatlens.models.evaluation import Leaderboard, with_errors, worst
-from flatlens.models.features import FeatureMatrix
+from flatlens.models.features import FeatureMatrix, model_inputs
 from flatlens.models.learners import TreeSettings
 from flatlens.models.pricing import PriceModel, PriceRegressor
 from flatlens.models.segments import Segmentation
@@ -60,8 +60,7 @@ def save_enriched(cleaned: DataFrame, amenities: DataFrame, output: OutputFolder
 
 def save_model(regressor: PriceRegressor, cleaned: DataFrame, folder: OutputFolder) -> None:
     """Fit a price model on the train rows and save it with its feature preparation."""
-    matrix = FeatureMatrix.build(cleaned)
-    regressor.fit(train_rows(matrix.rows), matrix.preparation).save(folder)
+    regressor.prepare_and_fit(train_rows(model_inputs(cleaned))).save(folder)
 
 
 def model_metrics(leaderboard: Leaderboard, test_share: float, trees: TreeSettings) -> dict:
@@ -95,9 +94,11 @@ def save_segment_scores(segmentation: Segmentation, output: OutputFolder) -> Dat
     return segmentation.scores
 
 
-def save_clustered(listings: DataFrame, labelled: DataFrame, output: OutputFolder) -> DataFrame:
-    """Save the labelled listings with all their columns, their ``split`` and ``cluster_id``."""
-    labels = labelled.select("id", "split", "cluster_id")
+def save_clustered(
+    listings: DataFrame, segmentation: Segmentation, output: OutputFolder
+) -> DataFrame:
+    """Save the priced listings with their ``split`` and ``cluster_id`` in the chosen segments."""
+    labels = segmentation.rows(segmentation.chosen.k).select("id", "split", "cluster_id")
     return output.table("clustered_listings", listings.join(labels, "id"))
 
 

@@ -97,6 +97,8 @@ def stream_listing_valuation(
             stages.save_model(PriceRegressor(), stages.cleaned_listings(spark, data_dir), folder)
         model_dir = folder.path
     model = PriceModel.load(spark, model_dir)
+    if model.preparation is None:
+        raise ValueError("Segments need a model that was saved with its feature preparation")
     segments = StoredSegments.of(centers, model.preparation.scaling)
 
     def value(records: DataFrame) -> DataFrame:

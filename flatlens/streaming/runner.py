@@ -1,6 +1,8 @@
 """Reading input tables as streams and running them up to the latest arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def read_stream(
@@ -49,17 +52,24 @@ def catch_up(
         with storage.materialized(batch) as rows:
             save_batch(batch_id, rows)
 
-    settings = stream.sparkSession.conf
-    defaults = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    for key in defaults:
-        settings.set(key, _STATE_SETTINGS[key])
-    try:
-        writer = stream.writeStream.outputMode("update").foreachBatch(process)
-        writer = writer.option("checkpointLocation", f"{output.path}/_progress")
-        writer.trigger(availableNow=True).start().awaitTermination()
-    finally:
-        for key in defaults:
-            settings.unset(key)
+    writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.foreachBatch(process).start(checkpointLocation=f"{output.path}/_progress")
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def append_to_tables(

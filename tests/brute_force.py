@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from flatlens.models.features import FeaturePreparation
+from flatlens.models.scaling import NUMERIC_FEATURES
 from flatlens.models.vocabulary import INDEX_COLUMNS
 
 
@@ -18,6 +19,17 @@ def dense_features(encoded: pd.DataFrame, preparation: FeaturePreparation) -> np
     return vectors
 
 
+def prepare(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """Unscaled features of ``rows``, filled and pooled as ``train`` suggests."""
+    numbers = list(NUMERIC_FEATURES)
+    columns = [rows[numbers].fillna(train[numbers].median()).fillna(0).to_numpy()]
+    for name in INDEX_COLUMNS:
+        counts, values = train[name].fillna("missing").value_counts(), rows[name].fillna("missing")
+        columns += [values == category for category in counts.index[counts >= 10]]
+        columns.append(values.isin(counts.index[counts < 10]))
+    return np.column_stack(columns)
+
+
 def least_squares(train: np.ndarray, target, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Predictions for ``rows``, and for which of them all least-squares solutions agree."""
     train, rows = (np.column_stack([part, np.ones(len(part))]) for part in (train, rows))

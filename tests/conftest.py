@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -16,7 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture
@@ -37,6 +38,22 @@ def configured(spark):
     return apply
 
 
+@pytest.fixture(scope="session")
+def run_together(request):
+    """Runs a function for all selected ``name`` parameters of a test at once; gives their futures.
+
+    On a few hundred rows Spark mostly waits for planning, so this saves minutes.
+    """
+
+    def run(test, function):
+        items = [item for item in request.session.items if item.function is test]
+        names = dict.fromkeys(item.callspec.params["name"] for item in items)
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(function, name) for name in names}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
     """The smallest sample tables with awkward rows added."""

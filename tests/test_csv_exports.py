@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from flatlens.plans import intake
 from flatlens.schemas import LISTINGS
 from flatlens.sources import csv_exports
+from flatlens.sources.listings import read_listings
 from tests.support import frame, read_text, sample_dir, tuples, write_tables
 
 # Made-up exports, several of them malformed on purpose.
@@ -54,6 +55,8 @@ def test_records_are_typed_and_bad_ones_quarantined(spark, exports, tmp_path):
         (5, "ends_inside_quotes", '"cut off,x,15\n'),
     ]
     assert tuples(saved["unsupported_files"]) == [(5, "old.csv.bak", "title\nignored")]
+    as_input = read_listings(spark, f"{tmp_path}/loaded_listings.parquet")
+    assert tuples(as_input, "id") == [(number,) for number in range(1, 7)]
 
 
 def test_cleaning_respects_what_each_file_lacks(spark, exports, tmp_path):
@@ -114,7 +117,8 @@ def test_sample_exports_read_as_the_standard_library_reads_them(spark):
         except csv.Error as cut_off:
             assert "unexpected end of data" in str(cut_off)
     loaded = intake.load_listing_files(spark, folder)
-    assert tuples(loaded, "file_id", "record_no", "title", "description", "ward") == sorted(expected)
+    columns = ["file_id", "record_no", "title", "description", "ward"]
+    assert tuples(loaded, *columns) == sorted(expected)
 
 
 @settings(max_examples=3, deadline=None, database=None)

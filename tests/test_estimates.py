@@ -26,13 +26,15 @@ def test_distinct_estimates_are_within_five_percent(spark):
 
 def test_empty_text_is_a_distinct_value_and_null_is_not(spark, tmp_path):
     data_dir = write_tables(tmp_path, listings=[listing(1, title=""), listing(2, title="")])
-    found = {name: rest for name, *rest in profiling.approx_distinct_values(spark, data_dir).collect()}
+    estimates = profiling.approx_distinct_values(spark, data_dir).collect()
+    found = {name: counts for name, *counts in estimates}
     assert (found["title"], found["street"]) == ([2, 1], [0, 0])
 
 
 def test_estimated_quartiles_are_within_one_percent_in_rank(spark):
     folder = sample_dir("sf0.1")
-    rows = priced(cleaned_listings(spark, folder)).select("district_clean", "price_per_m2").toPandas()
+    listings = priced(cleaned_listings(spark, folder))
+    rows = listings.select("district_clean", "price_per_m2").toPandas()
     estimates = exploration.approx_district_price_quantiles(spark, folder).collect()
     assert len(estimates) == rows.district_clean.nunique() + 1
     for row in estimates:

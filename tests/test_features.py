@@ -36,7 +36,8 @@ def test_rare_categories_are_pooled_and_unseen_ones_are_all_zeros(spark):
 
     new = spark.createDataFrame(enumerate(["Common", "Rare", None, "New"]), ["id", "project_name"])
     vectors = preparation.with_vectors(preparation.encode(new)).orderBy("id").collect()
-    assert [list(row.features.toArray()[11:]) for row in vectors] == [[1, 0], [0, 1], [0, 1], [0, 0]]
+    projects = [list(row.features.toArray()[11:]) for row in vectors]
+    assert projects == [[1, 0], [0, 1], [0, 1], [0, 0]]
 
 
 def test_copies_of_an_advert_share_their_side_and_fold(spark):

@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatlens.models.features import delivered_inputs
+from flatlens.models.features import delivered_inputs, model_inputs
 from flatlens.models.learners import LeastSquares
 from flatlens.models.pricing import MODEL_NAMES, PriceModel, PriceRegressor
 from flatlens.models.split import holdout_rows, train_rows
 from flatlens.plans import pricing
+from flatlens.plans.stages import cleaned_listings
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
-from tests.brute_force import dense_features, least_squares, regression_metrics
+from tests.brute_force import dense_features, least_squares, prepare, regression_metrics
 from tests.support import (
     FEW_TREES,
     JOB_SQL,
@@ -56,7 +57,9 @@ def test_the_solver_for_wide_vectors_agrees(matrix, rows, assert_least_squares,
     assert_least_squares(model.predict(matrix.rows).toPandas(), rows, rows[rows.split == "train"])
 
 
-def test_each_fold_is_predicted_by_the_others(spark, data_dir, rows, assert_least_squares, tmp_path):
+def test_each_fold_is_predicted_by_the_others(
+    spark, data_dir, rows, assert_least_squares, tmp_path
+):
     predicted = pricing.linear_cross_validation(spark, data_dir, str(tmp_path)).toPandas()
     train, scores = rows[rows.split == "train"], []
     assert len(predicted) == len(train)
@@ -71,6 +74,24 @@ def test_each_fold_is_predicted_by_the_others(spark, data_dir, rows, assert_leas
     )
 
 
+def test_features_can_be_learned_anew_for_each_fold(spark, tmp_path):
+    # With twelve listings each, projects are pooled in some folds and not in others.
+    flats = [
+        listing(n, project_name=f"P{n % 10}", bathrooms=n if n % 3 else None, area_m2=40 + n % 17)
+        for n in range(120)
+    ]
+    data_dir = write_tables(tmp_path, listings=flats)
+    report = {row[0]: row for row in tuples(pricing.leak_free_cross_validation(spark, data_dir))}
+    train = train_rows(model_inputs(cleaned_listings(spark, data_dir))).toPandas()
+    for fold, held_out in train.groupby("fold"):
+        rest = train[train.fold != fold]
+        target = np.log1p(rest.price_per_m2)
+        exact, is_unique = least_squares(prepare(rest, rest), target, prepare(rest, held_out))
+        scores = regression_metrics(held_out.price_per_m2, np.expm1(exact))
+        assert is_unique.all()
+        assert report[f"fold_{fold}"][1:] == pytest.approx((len(held_out), *scores), rel=1e-5)
+
+
 def test_both_targets_are_fitted_by_least_squares(
     spark, data_dir, rows, assert_least_squares, tmp_path
 ):
@@ -129,7 +150,7 @@ def test_every_model_beats_the_baseline(spark, tmp_path):
     dummy, *learned = board
     assert [row.model_name for row in board] == list(MODEL_NAMES)
     assert all(r.test_mae < dummy.test_mae and r.cv_mae_mean < dummy.cv_mae_mean for r in learned)
-    assert [row.is_best for row in board] == [r is max(board, key=lambda r: r.test_r2) for r in board]
+    assert [row for row in board if row.is_best] == [max(board, key=lambda row: row.test_r2)]
 
     folds = {r[0]: r[2:] for r in run_sql(JOB_SQL["baseline_cross_validation"], folder).fetchall()}
     _, *sizes, _, mae, rmse, r2 = max(run_sql(JOB_SQL["baseline_price_metrics"], folder).fetchall())

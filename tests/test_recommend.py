@@ -76,7 +76,7 @@ def candidates_of(buyer, offers):
 
 
 def best_amenity(candidates):
-    return max((c["amenity_score"] for c in candidates if c["amenity_score"] is not None), default=0)
+    return max({candidate["amenity_score"] for candidate in candidates} - {None}, default=0)
 
 
 def best_for(buyer, offers, count):

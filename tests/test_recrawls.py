@@ -3,7 +3,7 @@ import pytest
 from flatlens.operators.amenities import with_amenity_score
 from flatlens.operators.cleaning import clean
 from flatlens.operators.recrawls import ListingStore
-from flatlens.plans.duplicates import refresh_cleaned_listings, upsert_recrawled_listings
+from flatlens.plans.recrawls import refresh_cleaned_listings, upsert_recrawled_listings
 from flatlens.schemas import LISTINGS
 from flatlens.sources.tables import load
 from tests.support import assert_matches_sql, tuples

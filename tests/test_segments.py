@@ -121,7 +121,7 @@ def test_stored_segments_get_their_exact_silhouette(spark, data_dir, matrix, row
 def test_refined_centers_equal_a_plain_k_means(spark, data_dir, matrix, rows):
     scaling = matrix.preparation.scaling
     mean, scale = np.array([(feature.mean, feature.scale) for feature in scaling.features]).T
-    stored = load(spark, data_dir, "segment_centers").toPandas().set_index("cluster_id").sort_index()
+    stored = load(spark, data_dir, "segment_centers").toPandas().set_index("cluster_id")
     points = rows.loc[rows.split == "train", scaling.columns].to_numpy()
     centers, move, iterations = (stored.to_numpy() - mean) / scale, np.inf, 0
     while move > 1e-4:

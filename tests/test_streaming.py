@@ -41,10 +41,20 @@ def feed(spark, job, table: str, folder: Path):
     return job(spark, data_dir, f"{folder}/out")
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory, run_together):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        table = "map_elements" if name == "stream_amenity_counts" else "listing_recrawls"
+        return feed(spark, JOBS[name], table, folder / name)
+
+    return run_together(test_a_replayed_and_resumed_stream_matches_its_sql, run)
+
+
 @pytest.mark.parametrize("name", [name for name in JOB_SQL if name.startswith("stream_")])
-def test_a_replayed_and_resumed_stream_matches_its_sql(spark, data_dir, tmp_path, name):
-    table = "map_elements" if name == "stream_amenity_counts" else "listing_recrawls"
-    assert_matches_sql(feed(spark, JOBS[name], table, tmp_path), name, data_dir)
+def test_a_replayed_and_resumed_stream_matches_its_sql(resumed, data_dir, name):
+    assert_matches_sql(resumed[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize("name", ["stream_district_prices", "stream_recommendations"])
@@ -80,11 +90,10 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, tmp_path):
 def test_file_receipts_agree_with_the_batch_job(spark, data_dir, tmp_path):
     receipts = feed(spark, records.stream_file_intake, "listing_files", tmp_path)
     fates = tuples(intake.clean_listing_files(spark, data_dir), "file_id", "decision")
+    reports = intake.file_structure_errors(spark, data_dir)
     assert tuples(receipts) == [
         (file, status, fates.count((file, "keep")), fates.count((file, "drop")), rejected or 0)
-        for file, status, rejected in tuples(
-            intake.file_structure_errors(spark, data_dir), "file_id", "file_status", "rejected_count"
-        )
+        for file, status, rejected in tuples(reports, "file_id", "file_status", "rejected_count")
     ]
     kept = spark.read.parquet(f"{tmp_path}/out/file_intake/cleaned_records/*")
     assert kept.count() == sum(decision == "keep" for _, decision in fates)

@@ -4,9 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flatlens.models import features
-from flatlens.models.kmeans import Segmenter
-from flatlens.models.learners import WideLeastSquares
+from flatlens.models import features, kmeans, learners
 from flatlens.models.pricing import PriceModel, PriceRegressor
 from flatlens.operators.cleaning import clean
 from flatlens.sources.outputs import OutputFolder
@@ -17,6 +15,8 @@ from tests.support import frame, listing
 @pytest.fixture(autouse=True)
 def tiny_memory(monkeypatch):
     monkeypatch.setattr(features, "MAX_IN_MEMORY_FEATURES", 0)
+    monkeypatch.delattr(learners, "LinearRegression")
+    monkeypatch.delattr(kmeans, "KMeans")
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +37,6 @@ def matrix(spark):
 def test_weights_in_a_table_are_the_least_squares_fit(spark, matrix, tmp_path):
     PriceRegressor().fit(matrix.rows, matrix.preparation).save(OutputFolder(spark, str(tmp_path)))
     model = PriceModel.load(spark, str(tmp_path))
-    assert isinstance(model.learner, WideLeastSquares)
-
     rows = model.predict(matrix.rows).toPandas()
     vectors = dense_features(rows, matrix.preparation)
     exact, _ = least_squares(vectors, np.log1p(rows.price_per_m2), vectors)
@@ -48,7 +46,7 @@ def test_weights_in_a_table_are_the_least_squares_fit(spark, matrix, tmp_path):
 
 
 def test_centers_in_a_table_are_a_settled_k_means(matrix):
-    segmenter = Segmenter.fit(matrix.rows, matrix.preparation, counts=[2, 3], starts=1)
+    segmenter = kmeans.Segmenter.fit(matrix.rows, matrix.preparation, counts=[2, 3], starts=1)
     rows = segmenter.label(matrix.rows).toPandas()
     vectors = pd.DataFrame(dense_features(rows, matrix.preparation))
     points = vectors / vectors.std(ddof=0).replace(0, 1)
