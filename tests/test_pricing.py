@@ -17,10 +17,12 @@ from tests.support import (
     FEW_TREES,
     JOB_SQL,
     assert_same_rows,
+    listing,
     read_text,
     run_sql,
     sample_dir,
     tuples,
+    write_tables,
 )
 
 
