@@ -11,6 +11,7 @@ from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.operators.ranking import with_rank
 from flatlens.schemas import AMENITIES, conform
+from flatlens.sources.storage import materialize
 
 WARD = ["district_clean", "ward"]
 MAP_OBJECT = ["element_type", "element_id"]
@@ -87,7 +88,7 @@ def with_amenity_score(cleaned: DataFrame, amenities: DataFrame) -> DataFrame:
 def fill_with_district_median(enriched: DataFrame) -> DataFrame:
     """Fill missing scores with the median over the district's listings; see ``score_source``."""
     medians = exact_quantiles(enriched, "amenity_score", {"_median": 0.5}, ["district_clean"])
-    medians = medians.select("district_clean", "_median")
+    medians = materialize(medians.select("district_clean", "_median"))
     own, median = F.col("amenity_score"), F.col("_median")
     source = F.when(own.isNotNull(), "ward").when(median.isNotNull(), "district_median")
     return (

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,11 @@ def lookup_join(
     then can adaptive execution split a partition that is still too large. With ``salts=1`` nothing
     is replicated and that splitting does all the work, which suits a table as long as ``rows``.
     """
-    columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     if salts > 1 and fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how).select(*columns)
+        return _join(rows, F.broadcast(table), keys, how, eq)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).select(*columns)
+    return _join(salted, copies, [*keys, "_salt"], how, eq).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -44,6 +44,13 @@ def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join in which null keys match each other, as they do in a ``groupBy``."""
+    return _join(left, right, keys, how, F.equal_null)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matches: Callable
+) -> DataFrame:
+    """The columns of ``left`` in their order, followed by those of ``right`` but its keys."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = [matches(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

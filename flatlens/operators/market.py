@@ -76,7 +76,7 @@ def district_price_median(cleaned: DataFrame) -> DataFrame:
 
 
 def _price_boxes(cleaned: DataFrame, by: str) -> DataFrame:
-    in_millions = cleaned.select(by, (F.col("price_per_m2") / MILLION).alias("price"))
+    in_millions = cleaned.select("id", by, (F.col("price_per_m2") / MILLION).alias("price"))
     return statistics.box_figures(in_millions, "price", by)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import QUARTILES, exact_quantiles, summarize
 from flatlens.schemas import DOUBLE, INT, TEXT, struct_of
+from flatlens.sources.storage import materialize
 from flatlens.sources.tables import local_table
 
 WHISKER_REACH = 1.5
@@ -37,14 +38,14 @@ def fences() -> tuple[Column, Column]:
 
 def box_figures(rows: DataFrame, value: str, by: str) -> DataFrame:
     """Count, quartiles and whiskers per group. Whiskers end at the last value within a fence."""
-    present = rows.select(by, value).dropna()
+    present = rows.select("id", by, value).dropna(subset=[by, value])
     quartiles = exact_quantiles(present, value, QUARTILES, [by])
     boxes = quartiles.select(by, F.col("value_count").alias("listing_count"), *QUARTILES)
     lower, upper = fences()
     is_inside = F.col(value).between(lower - _FENCE_TOLERANCE, upper + _FENCE_TOLERANCE)
     inside = F.when(is_inside, F.col(value))
     return (
-        lookup_join(present.distinct(), boxes, [by], spread_by=value, how="inner")
+        lookup_join(present, materialize(boxes), [by], spread_by="id")
         .groupBy(*boxes.columns)
         .agg(
             F.least("q1", F.min(inside)).alias("whisker_low"),
@@ -63,6 +64,7 @@ def describe(rows: DataFrame, scales: Mapping[str, Column]) -> DataFrame:
     """Count, mean, spread, quartiles and bias-corrected skewness of each named expression."""
     count = F.count("x")
     correction = F.sqrt(count * (count - 1.0)) / (count - 2)
+    skewness = F.when(varies("x"), F.skewness("x") * correction).otherwise(0.0)
     figures = summarize(
         _on_scales(rows, scales),
         "x",
@@ -73,9 +75,7 @@ def describe(rows: DataFrame, scales: Mapping[str, Column]) -> DataFrame:
         F.when(varies("x"), F.stddev_samp("x")).when(count > 1, 0.0).alias("std_dev"),
         F.min("x").alias("minimum"),
         F.max("x").alias("maximum"),
-        F.when(count > 2, F.when(varies("x"), F.skewness("x") * correction).otherwise(0.0)).alias(
-            "skewness"
-        ),
+        F.when(count > 2, skewness).alias("skewness"),
         resolution=_FINE_BUCKETS,
     )
     names = local_table(rows.sparkSession, [(name,) for name in scales], struct_of(scale=TEXT))
@@ -123,7 +123,11 @@ def line_fit(x: str, y: str) -> list[Column]:
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of all ordered pairs of columns, each over the rows that have both."""
+    """Pearson's correlation of all ordered pairs of columns, each over the rows that have both.
+
+    Each row is unrolled into its pairs of values and summed up by pair before the shuffle. One
+    aggregate per pair instead would be too wide for Spark to generate code for.
+    """
     size = len(columns)
     pair = F.col("pair")
     triangle = [a * size + b for a, b in combinations_with_replacement(range(size), 2)]
@@ -144,12 +148,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, b in product(range(size), repeat=2)
     ]
     grid = local_table(rows.sparkSession, cells, struct_of(column_a=TEXT, column_b=TEXT, pair=INT))
-    on_diagonal = F.col("column_a") == F.col("column_b")
+    # A column's correlation with itself is exactly 1, whatever the rounding error.
+    correlation = F.when(F.col("column_a") == F.col("column_b"), F.round("correlation"))
     return grid.join(figures, "pair", "left").select(
         "column_a",
         "column_b",
         F.zeroifnull("pair_count").alias("pair_count"),
-        F.when(on_diagonal, F.round("correlation"))
-        .otherwise(F.col("correlation"))
-        .alias("correlation"),
+        correlation.otherwise(F.col("correlation")).alias("correlation"),
     )

@@ -25,9 +25,10 @@ def recommend_listings(
 
     Saves ``recommendations`` with all listing columns and the score's parts.
     """
-    offers = stages.enriched_listings(spark, data_dir)
+    cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
+    offers = with_amenity_score(cleaned, load(spark, data_dir, "neighborhood_amenities"))
     profiles = load(spark, data_dir, "buyer_profiles")
-    return stages.save_recommendations(offers, profiles, OutputFolder(spark, output_dir)).select(
+    return stages.save_recommendations(offers, cleaned, profiles, output).select(
         "profile_id",
         "score_rank",
         "profile_name",
@@ -49,12 +50,13 @@ def recommend_with_segments(
 
     Saves ``recommendations`` with all listing columns and the score's parts.
     """
+    cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
+    enriched = with_amenity_score(cleaned, load(spark, data_dir, "neighborhood_amenities"))
     profiles = load(spark, data_dir, "buyer_profiles")
-    scaling = NumericScaling.fit(train_rows(split_priced(stages.cleaned_listings(spark, data_dir))))
+    scaling = NumericScaling.fit(train_rows(split_priced(cleaned)))
     stored = StoredSegments.of(load(spark, data_dir, "segment_centers"), scaling)
-    assigned = stored.assign(scaling.transform(stages.enriched_listings(spark, data_dir)))
-    offers = assigned.drop("distance", *scaling.columns)
-    return stages.save_recommendations(offers, profiles, OutputFolder(spark, output_dir)).select(
+    offers = stored.assign(scaling.transform(enriched))
+    return stages.save_recommendations(offers, cleaned, profiles, output).select(
         "profile_id", "score_rank", "id", "listing_id", "cluster_id", *SCORE_COLUMNS
     )
 

@@ -16,6 +16,7 @@ from flatlens.models.segments import Segmentation
 from flatlens.models.split import FOLD_COUNT, SEED, holdout_rows, train_rows
 from flatlens.operators import cleaning
 from flatlens.operators.amenities import with_amenity_score
+from flatlens.parallel import concurrently
 from flatlens.recommend.engine import recommend, with_details
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.storage import materialize
@@ -43,9 +44,13 @@ def save_cleaned(
     row_key: Sequence[str] = ("id",),
 ) -> tuple[DataFrame, DataFrame]:
     """Save the cleaned listings, their log and the error summary; return the first two."""
-    cleaned = output.table("cleaned_listings", cleaning.clean(listings, rules))
-    log = logs.table("cleaning_log", cleaning.drop_log(listings, rules, row_key))
-    logs.text("error_summary", cleaning.error_summary(cleaning.row_counts(listings, rules).first()))
+    counts = cleaning.row_counts(listings, rules)
+    writes = [
+        lambda: output.table("cleaned_listings", cleaning.clean(listings, rules)),
+        lambda: logs.table("cleaning_log", cleaning.drop_log(listings, rules, row_key)),
+        lambda: logs.text("error_summary", cleaning.error_summary(counts.first())),
+    ]
+    cleaned, log, _ = concurrently(listings.sparkSession, writes)
     return cleaned, log
 
 
@@ -108,7 +113,9 @@ def chosen_segments(clustered: DataFrame, segmentation: Segmentation) -> DataFra
     return clustered.select("id", "listing_id", "split", "cluster_id").withColumns(chosen)
 
 
-def save_recommendations(offers: DataFrame, profiles: DataFrame, output: OutputFolder) -> DataFrame:
-    """Save every profile's best offers with all listing columns and the score's parts."""
+def save_recommendations(
+    offers: DataFrame, listings: DataFrame, profiles: DataFrame, output: OutputFolder
+) -> DataFrame:
+    """Save every profile's best offers with the score's parts and all columns of ``listings``."""
     best = materialize(recommend(offers, profiles))
-    return output.table("recommendations", with_details(best, offers, profiles))
+    return output.table("recommendations", with_details(best, listings, profiles))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -23,7 +23,7 @@ def require(spark: SparkSession, path: str) -> str:
     """Return ``path``, or raise ``FileNotFoundError`` before any work is started on it."""
     if not exists(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
-    return path
+    return str(path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import PurePosixPath
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
@@ -14,8 +14,6 @@ from flatlens.functions.parsing import parse_whole_number
 from flatlens.schemas import TABLES, nan_to_null, with_absent_columns
 from flatlens.sources import storage
 
-FORMATS = ("parquet", "csv", "json")
-
 # RFC 4180: a header, quotes doubled inside quoted fields, line breaks and outer spaces kept.
 CSV_DIALECT = {
     "header": "true",
@@ -25,6 +23,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A malformed record, or a file with another header, stops the job rather than skew its results.
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"},
+    "json": {"mode": "FAILFAST"},
+}
+
 
 def format_of(path: str) -> str:
     """The suffix of ``path`` in lower case, without the dot."""
@@ -33,18 +38,28 @@ def format_of(path: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` by name. Absent columns and NaN become null."""
-    storage.require(spark, path)
-    file_format = format_of(path)
-    if file_format not in FORMATS:
-        raise ValueError(f"Unsupported format of {path}: expected one of {', '.join(FORMATS)}")
-    if file_format != "csv":
-        return nan_to_null(spark.read.schema(schema).format(file_format).load(path))
-    text = spark.read.options(**CSV_DIALECT, enforceSchema="false").csv(path)
+    reader = _reader(spark, path)
+    if format_of(path) != "csv":
+        return nan_to_null(reader.schema(schema).load())
+    text = reader.load()
     typed = text.select(*(_from_text(field) for field in schema if field.name in text.columns))
     return nan_to_null(with_absent_columns(typed, schema).select(*schema.names))
 
 
-def _from_text(field: StructField):
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names of the columns that a table really has."""
+    return _reader(spark, path).load().columns
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    path = storage.require(spark, path)
+    file_format = format_of(path)
+    if file_format not in _READ_OPTIONS:
+        raise ValueError(f"Unsupported format of {path}: tables are {', '.join(_READ_OPTIONS)}")
+    return spark.read.format(file_format).options(path=path, **_READ_OPTIONS[file_format])
+
+
+def _from_text(field: StructField) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, ArrayType):
         return F.from_json(text, field.dataType).alias(field.name)
