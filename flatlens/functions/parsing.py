@@ -15,8 +15,8 @@ _MILLISECONDS_PER_DAY = 86_400_000
 
 def parse_number(text: Column) -> Column:
     """A finite number in decimal-point or exponent notation, outer spaces allowed."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_digits(text: Column) -> Column:
@@ -26,8 +26,9 @@ def parse_digits(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A number without a fraction, in any notation. Plain digits stay exact beyond 2^53."""
-    number = parse_number(text)
-    return F.coalesce(parse_digits(text), F.when(number % 1 == 0, number.try_cast("bigint")))
+    number = text.try_cast("double")
+    whole = F.when(text.rlike(_NUMBER) & (number % 1 == 0), number.try_cast("bigint"))
+    return F.coalesce(parse_digits(text), whole)
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -1,6 +1,8 @@
 """The learners behind the price models.
 
-Each fits a ``label`` column of encoded listings and adds its estimate of it as ``prediction``.
+Each has the same four methods. ``fit`` learns the ``label`` column of encoded listings, giving a
+constant ``Median`` where there is nothing else to learn. ``transform`` adds the estimate as
+``prediction``. ``save`` and ``load`` keep the fit in a folder.
 """
 
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from flatlens.models.vocabulary import INDEX_COLUMNS
 from flatlens.models.weights import WeightTable
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import exact_quantiles
+from flatlens.operators.statistics import varies
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.storage import checkpoint, materialize
 from flatlens.sources.tables import read_document
@@ -198,5 +201,5 @@ def _label_summary(train: DataFrame) -> Row:
         F.count("*").alias("rows"),
         F.avg("label").alias("mean"),
         F.stddev_pop("label").alias("spread"),
-        (F.min("label") < F.max("label")).alias("vary"),
+        varies("label").alias("vary"),
     ).first()

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.functions.codes import UNKNOWN
+from flatlens.functions.codes import DIRECTIONS, UNKNOWN
 from flatlens.functions.dates import month_of
 from flatlens.functions.prices import BILLION, MILLION, PRICE_BANDS, log_price, price_band
 from flatlens.operators import statistics
 from flatlens.operators.cleaning import priced
 from flatlens.operators.grouping import groups_and_total, with_share
 from flatlens.operators.quantiles import QUARTILES, exact_quantiles, summarize
-from flatlens.operators.ranking import with_rank
+from flatlens.operators.ranking import top_rows, with_rank
 
 # A district's mean price is too noisy to rank below this many listings.
 MIN_RANKED_LISTINGS = 30
@@ -82,9 +82,9 @@ def _price_boxes(cleaned: DataFrame, by: str) -> DataFrame:
 
 def price_box_by_direction(cleaned: DataFrame) -> DataFrame:
     """Box-plot figures in millions for the eight directions, ranked by median."""
-    order = Window.orderBy(F.round("median", 6).desc(), "direction_clean")
+    order = [F.round("median", 6).desc(), "direction_clean"]
     boxes = _price_boxes(cleaned, "direction_clean")
-    return boxes.withColumn("price_rank", F.row_number().over(order))
+    return top_rows(boxes, order, len(DIRECTIONS), "price_rank")
 
 
 def price_box_by_bedrooms(cleaned: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.quantiles import exact_quantiles
-from flatlens.operators.statistics import fences
+from flatlens.operators.statistics import fences, varies
 
 
 def with_iqr_side(cleaned: DataFrame) -> DataFrame:
@@ -20,6 +20,6 @@ def with_iqr_side(cleaned: DataFrame) -> DataFrame:
 def with_z_score(cleaned: DataFrame) -> DataFrame:
     """Add ``z_score``, in sample standard deviations; null unless the prices vary."""
     price = F.col("price_per_m2")
-    spread = F.when(F.min(price) < F.max(price), F.stddev_samp(price))
+    spread = F.when(varies(price), F.stddev_samp(price))
     mean, std_dev = (F.lit(x).cast("double") for x in cleaned.agg(F.avg(price), spread).first())
     return cleaned.withColumn("z_score", F.try_divide(price - mean, std_dev))

@@ -73,7 +73,7 @@ def model_metrics(leaderboard: Leaderboard, test_share: float, trees: TreeSettin
     split = {"seed": SEED, "test_share": test_share, "folds": FOLD_COUNT}
     return {
         "settings": {**split, "log_target": True, "trees": asdict(trees)},
-        "models": [row.asDict() for row in leaderboard.table.collect()],
+        "models": leaderboard.entries,
     }
 
 

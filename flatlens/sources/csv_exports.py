@@ -20,7 +20,6 @@ RECORD_KEY = ("file_id", "record_no")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_ENCLOSED = rf'\A"({_QUOTED_TEXT})"'
 _LEFT_OPEN = rf'\A"{_QUOTED_TEXT}\z'
 
 _PARSERS = {
@@ -37,8 +36,8 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

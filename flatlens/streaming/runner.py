@@ -55,7 +55,10 @@ def catch_up(
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
         query = writer.foreachBatch(process).start(checkpointLocation=f"{output.path}/_progress")
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
