@@ -100,13 +100,13 @@ class TableKMeans:
             .agg(variance.alias("variance"), squares.alias("squares"))
             .where("variance > 0")
         )
+        self.points = materialize(self.train.drop("id").distinct())
         self.total_squares = self.variances.selectExpr("sum(squares / variance)").first()[0] or 0.0
 
     def fit(self, k: int, seed: int, max_iterations: int) -> TableCenters:
         """Start from ``k`` distinct rows drawn by ``seed``, and iterate until nothing moves."""
-        columns = self.preparation.columns
-        draw = [F.xxhash64(F.lit(seed), *columns)]
-        starts = top_rows(self.train.select(*columns).distinct(), draw, k, "cluster")
+        draw = F.xxhash64(F.lit(seed), *self.points.columns)
+        starts = top_rows(self.points, [draw], k, "cluster")
         centers = self._centers_of(starts.withColumn("cluster", F.col("cluster") - 1))
         for _ in range(max_iterations):
             previous, centers = centers, self._centers_of(centers.assign(self.train, "cluster"))

@@ -77,6 +77,14 @@ def test_the_number_of_clear_segments_is_found(spark):
         Segmentation.build(matrix, (4, 3))
 
 
+def test_few_distinct_listings_each_form_a_segment(spark):
+    flats = [listing(n, area_m2=60.0 + min(n, 2)) for n in range(60)]
+    matrix = FeatureMatrix.build(clean(frame(spark, "listings", flats)), test_share=0)
+    labels = Segmentation.build(matrix, (3, 4), starts=3).train_labels()
+    sizes = tuples(labels.groupBy("k", "cluster_id").count(), "k", "count")
+    assert sizes == [(3, 1), (3, 1), (3, 58), (4, 1), (4, 1), (4, 58)]
+
+
 def estimate(spark, points, labels, **options):
     table = {f"x{axis}": points[:, axis] for axis in range(points.shape[1])}
     labelled = {"id": range(len(points)), "labelling": np.zeros(len(points), "int32")}
