@@ -54,7 +54,7 @@ def stream_district_prices(
 ) -> DataFrame:
     """Keep each district's mean unit price current as adverts are added and repriced.
 
-    Keeps ``districts``, and the ``adverts`` that count towards it.
+    Keeps ``districts``, and the ``adverts`` that count towards it, under ``district_prices``.
     """
     output = OutputFolder(spark, output_dir).subfolder("district_prices")
     latest = _latest_versions(read_stream(spark, data_dir, "listing_recrawls", files_per_batch))
@@ -99,7 +99,8 @@ def stream_recommendations(
     """Keep every buyer's five best newly crawled listings current as adverts arrive and change.
 
     Only buyers for whom a new or a replaced version is a candidate are ranked again. Keeps
-    ``recommendations``, and the ``offers`` that they are chosen from.
+    ``recommendations``, and the ``offers`` that they are chosen from, under
+    ``live_recommendations``.
     """
     output = OutputFolder(spark, output_dir).subfolder("live_recommendations")
     amenities = load(spark, data_dir, "neighborhood_amenities")

@@ -11,7 +11,12 @@ from flatlens.plans import stages
 from flatlens.sources import csv_exports
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
-from flatlens.streaming.runner import FILES_PER_BATCH, append_to_tables, read_stream
+from flatlens.streaming.runner import (
+    FILES_PER_BATCH,
+    append_to_tables,
+    read_dropped_files,
+    read_stream,
+)
 
 
 def stream_clean_listings(
@@ -23,7 +28,7 @@ def stream_clean_listings(
 ) -> DataFrame:
     """Clean and enrich crawl deliveries as they arrive, taking a redelivered record once.
 
-    Appends to ``cleaned_records`` and ``cleaning_log``.
+    Appends to ``cleaned_records`` and ``cleaning_log``, both under ``crawl_intake``.
     """
     amenities = load(spark, data_dir, "neighborhood_amenities")
     deliveries = read_stream(spark, data_dir, "listing_recrawls", files_per_batch)
@@ -52,14 +57,19 @@ def stream_file_intake(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    exports_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in CSV exports as they are dropped off, clean them and keep a receipt per file.
 
-    Appends to ``cleaned_records``, ``cleaning_log``, ``rejected_records``, ``unsupported_files``
-    and ``receipts``.
+    They arrive as rows of a table or, if ``exports_dir`` is given, in that folder. Appends to
+    ``cleaned_records``, ``cleaning_log``, ``rejected_records``, ``unsupported_files`` and
+    ``receipts``, all under ``file_intake``.
     """
-    files = read_stream(spark, data_dir, "listing_files", files_per_batch)
+    if exports_dir:
+        files = read_dropped_files(spark, exports_dir, files_per_batch)
+    else:
+        files = read_stream(spark, data_dir, "listing_files", files_per_batch)
     loaded, key = csv_exports.loaded_records, csv_exports.RECORD_KEY
     tables = append_to_tables(
         csv_exports.parse_files(files.dropDuplicates(["file_id"])),
@@ -86,7 +96,7 @@ def stream_listing_valuation(
     """Give each arriving advert a predicted unit price and a market segment from saved models.
 
     Without ``model_dir``, the first run fits the linear model on the stored listings and saves it
-    as ``price_model``; later runs keep using that. Appends to ``valuations``.
+    as ``valuation/price_model``; later runs keep using that. Appends to ``valuation/valuations``.
     """
     output = OutputFolder(spark, output_dir).subfolder("valuation")
     deliveries = read_stream(spark, data_dir, "listing_recrawls", files_per_batch)

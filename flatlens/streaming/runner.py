@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from flatlens.schemas import TABLES, nan_to_null
+from flatlens.schemas import LISTING_FILES, TABLES, nan_to_null
 from flatlens.sources import storage
+from flatlens.sources.deliveries import as_file_rows
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import table_path
 from flatlens.sources.versioned import AppendTable, KeyedTable
@@ -24,6 +26,8 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = Lock()
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
@@ -32,9 +36,20 @@ def read_stream(
     storage.require(spark, table_path(data_dir, name))
     # The file source takes only folders and patterns; as a pattern, the table may be one file too.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    return nan_to_null(_file_source(spark, files_per_batch).schema(TABLES[name]).parquet(pattern))
+
+
+def read_dropped_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The files that are dropped off in a folder, as a stream of ``listing_files`` rows."""
+    source = _file_source(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
+    return as_file_rows(source.load(storage.require(spark, folder)), LISTING_FILES)
+
+
+def _file_source(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default a file much older than the newest one is ignored, but late deliveries count.
-    return nan_to_null(reader.option("maxFileAge", "36500d").parquet(pattern))
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def catch_up(

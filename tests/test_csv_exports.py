@@ -10,6 +10,7 @@ from flatlens.plans import intake
 from flatlens.schemas import LISTINGS
 from flatlens.sources import csv_exports
 from flatlens.sources.listings import read_listings
+from flatlens.streaming.records import stream_file_intake
 from tests.support import frame, read_text, sample_dir, tuples, write_tables
 
 # Made-up exports, several of them malformed on purpose.
@@ -99,6 +100,8 @@ def test_exports_may_come_as_a_folder(spark, exports, tmp_path):
     from_folder = intake.load_listing_files(spark, exports, exports_dir=str(tmp_path))
     assert tuples(from_folder.where("listing_id = 11"), "title") == [('two\r\nlines, "quoted" \\',)]
     assert from_folder.count() == 6
+    receipts = stream_file_intake(spark, exports, exports_dir=str(tmp_path)).drop("file_id")
+    assert set(tuples(receipts)) == set(tuples(stream_file_intake(spark, exports).drop("file_id")))
     with pytest.raises(FileNotFoundError):
         intake.load_listing_files(spark, exports, exports_dir=f"{tmp_path}/absent")
 
