@@ -6,7 +6,7 @@ from flatlens.operators.cleaning import clean
 from flatlens.plans import recommendations
 from flatlens.recommend.candidates import candidate_figures
 from flatlens.recommend.engine import Buyer, recommend, recommend_to
-from flatlens.recommend.shortlist import descend
+from flatlens.recommend.shortlist import descend, shortlist
 from flatlens.schemas import DOUBLE, LISTINGS, LONG, TEXT, struct_of
 from flatlens.sources.storage import materialize
 from flatlens.sources.tables import local_table
@@ -122,6 +122,14 @@ def test_only_a_small_part_of_the_candidates_is_scored(market):
     assert scored < 0.02 * sum(row.candidate_count for row in figures.collect())
 
 
+def test_equal_offers_in_many_districts_are_not_all_scored(spark):
+    alike = [(n, 9999 - n, f"D{n}", 2.0, 3_000_000_000, 60.0, 5e7, None, None) for n in range(2000)]
+    table = local_table(spark, alike, OFFERS)
+    anywhere = frame(spark, "buyer_profiles", [profile(1)])
+    buyer = anywhere.join(candidate_figures(table, anywhere), "profile_id")
+    assert tuples(shortlist(table, buyer, count=3), "id") == [(1997,), (1998,), (1999,)]
+
+
 def test_a_single_buyer_gets_the_same_list(market, offers):
     wishes = profile(1, preferred_districts=["Cold"], preferred_cluster=1)
     buyer = Buyer(**{name: value for name, value in wishes.items() if name != "profile_id"})
