@@ -63,7 +63,7 @@ def _links(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def reposts(cleaned: DataFrame) -> DataFrame:
-    """Every advert that is chained to an earlier one, with the earliest as its ``flat_id``."""
+    """Every advert that is chained to one with a smaller id, the smallest being its ``flat_id``."""
     links = _links(cleaned, SAME_OFFER).union(_links(cleaned, SAME_PIN))
     return component_roots(links).toDF("listing_id", "flat_id")
 

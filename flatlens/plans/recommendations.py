@@ -11,9 +11,10 @@ from flatlens.operators.amenities import with_amenity_score
 from flatlens.operators.cleaning import priced
 from flatlens.operators.duplicates import SAME_OFFER, distinct_offers
 from flatlens.plans import stages
-from flatlens.recommend import candidates
+from flatlens.recommend.candidates import candidate_figures
 from flatlens.recommend.engine import Buyer, recommend, recommend_to
 from flatlens.recommend.scoring import SCORE_COLUMNS, TOP_COUNT
+from flatlens.recommend.unmatched import explain_unmatched
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
 
@@ -101,7 +102,7 @@ def profile_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every buyer how many listings pass their hard filters, and in what price range."""
     profiles = load(spark, data_dir, "buyer_profiles")
     offers = priced(stages.enriched_listings(spark, data_dir))
-    figures = candidates.candidate_figures(offers, profiles)
+    figures = candidate_figures(offers, profiles)
     everyone = profiles.select("profile_id").join(figures, "profile_id", "left")
     return everyone.fillna({"candidate_count": 0})
 
@@ -109,4 +110,4 @@ def profile_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find buyers who would get nothing, and the filter or misspelt district that is the cause."""
     offers = priced(stages.cleaned_listings(spark, data_dir))
-    return candidates.unmatched(offers, load(spark, data_dir, "buyer_profiles"))
+    return explain_unmatched(offers, load(spark, data_dir, "buyer_profiles"))

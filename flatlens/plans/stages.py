@@ -86,8 +86,17 @@ def worst_listings(errors: DataFrame, listings: DataFrame) -> DataFrame:
     """The ten largest errors with their adverts' titles."""
     ten = F.broadcast(worst(errors))
     return ten.join(listings.select("id", "title"), "id").select(
-        *["error_rank", "id", "listing_id", "title", "district_clean", "area_m2", "bedrooms"],
-        *["price_per_m2", "predicted_price", "abs_error", "pct_error"],
+        "error_rank",
+        "id",
+        "listing_id",
+        "title",
+        "district_clean",
+        "area_m2",
+        "bedrooms",
+        "price_per_m2",
+        "predicted_price",
+        "abs_error",
+        "pct_error",
     )
 
 
