@@ -1,8 +1,10 @@
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+from flatlens.catalog import JOBS
 from flatlens.models.features import FeatureMatrix
 from flatlens.plans.stages import cleaned_listings
 from flatlens.session import build_session
@@ -60,6 +62,25 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def run_jobs(spark, data_dir, tmp_path_factory):
+    """Runs the named jobs with their options at once; gives futures of result and output folder."""
+
+    def run_one(job, options, folder):
+        if "output_dir" in inspect.signature(job).parameters:
+            options = {"output_dir": str(folder), **options}
+        return job(spark, data_dir, **options), folder
+
+    def run(**jobs):
+        with ThreadPoolExecutor(6) as pool:
+            return {
+                name: pool.submit(run_one, JOBS[name], options, tmp_path_factory.mktemp(name))
+                for name, options in jobs.items()
+            }
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def matrix(spark, data_dir):
     return FeatureMatrix.build(cleaned_listings(spark, data_dir))

@@ -26,6 +26,21 @@ from tests.support import (
 )
 
 
+@pytest.fixture(scope="module")
+def runs(run_jobs):
+    small = {"trees": FEW_TREES}
+    return run_jobs(
+        linear_price_model={},
+        linear_cross_validation={},
+        log_target_comparison={},
+        score_recrawled_listings={},
+        forest_price_model=small,
+        boosted_price_model=small,
+        worst_predictions=small,
+        prediction_error_causes=small,
+    )
+
+
 @pytest.fixture(scope="module")
 def rows(matrix):
     return matrix.rows.toPandas().set_index("id")
@@ -47,8 +62,9 @@ def assert_least_squares(matrix):
     return check
 
 
-def test_linear_model_is_the_least_squares_fit(spark, data_dir, rows, assert_least_squares):
-    predicted = pricing.linear_price_model(spark, data_dir).toPandas()
+def test_linear_model_is_the_least_squares_fit(runs, rows, assert_least_squares):
+    result, _ = runs["linear_price_model"].result()
+    predicted = result.toPandas()
     assert len(predicted) == len(rows)
     assert_least_squares(predicted, rows, rows[rows.split == "train"])
 
@@ -59,17 +75,16 @@ def test_the_solver_for_wide_vectors_agrees(matrix, rows, assert_least_squares,
     assert_least_squares(model.predict(matrix.rows).toPandas(), rows, rows[rows.split == "train"])
 
 
-def test_each_fold_is_predicted_by_the_others(
-    spark, data_dir, rows, assert_least_squares, tmp_path
-):
-    predicted = pricing.linear_cross_validation(spark, data_dir, str(tmp_path)).toPandas()
+def test_each_fold_is_predicted_by_the_others(spark, runs, rows, assert_least_squares):
+    result, output = runs["linear_cross_validation"].result()
+    predicted = result.toPandas()
     train, scores = rows[rows.split == "train"], []
     assert len(predicted) == len(train)
     for fold, part in predicted.groupby("fold"):
         assert_least_squares(part, train[train.fold == fold], train[train.fold != fold])
         scores.append(regression_metrics(part.price_per_m2, part.predicted_price))
         assert np.allclose(part[["fold_mae", "fold_rmse", "fold_r2"]], scores[-1])
-    report = spark.read.json(f"{tmp_path}/fold_metrics.json").where("scope IN ('mean', 'std')")
+    report = spark.read.json(f"{output}/fold_metrics.json").where("scope IN ('mean', 'std')")
     assert_same_rows(
         tuples(report, "scope", "mae", "rmse", "r2"),
         [("mean", *np.mean(scores, axis=0)), ("std", *np.std(scores, axis=0))],
@@ -94,29 +109,28 @@ def test_features_can_be_learned_anew_for_each_fold(spark, tmp_path):
         assert report[f"fold_{fold}"][1:] == pytest.approx((len(held_out), *scores), rel=1e-5)
 
 
-def test_both_targets_are_fitted_by_least_squares(
-    spark, data_dir, rows, assert_least_squares, tmp_path
-):
-    predicted = pricing.log_target_comparison(spark, data_dir, str(tmp_path)).toPandas()
+def test_both_targets_are_fitted_by_least_squares(spark, runs, rows, assert_least_squares):
+    result, output = runs["log_target_comparison"].result()
+    predicted = result.toPandas()
     train, test, expected = rows[rows.split == "train"], rows[rows.split == "test"], []
     for log_target, part in predicted.groupby("log_target"):
         assert_least_squares(part, test, train, log_target)
         assert np.allclose(part.abs_error, (part.price_per_m2 - part.predicted_price).abs())
         assert np.allclose(part.pct_error, 100 * part.abs_error / part.price_per_m2)
         expected.append((log_target, *regression_metrics(part.price_per_m2, part.predicted_price)))
-    report = spark.read.json(f"{tmp_path}/target_metrics.json")
+    report = spark.read.json(f"{output}/target_metrics.json")
     assert_same_rows(tuples(report, "log_target", "mae", "rmse", "r2"), expected)
 
 
 def test_recrawls_are_valued_by_the_saved_model(
-    spark, data_dir, matrix, rows, assert_least_squares, tmp_path
+    spark, data_dir, runs, matrix, rows, assert_least_squares
 ):
-    valued = pricing.score_recrawled_listings(spark, data_dir, str(tmp_path))
+    valued, output = runs["score_recrawled_listings"].result()
     records = matrix.preparation.encode(delivered_inputs(load(spark, data_dir, "listing_recrawls")))
     records = records.toPandas().set_index("id")
     assert valued.count() == len(records) and records.price_per_m2.isna().any()
     assert_least_squares(valued.toPandas(), records, rows[rows.split == "train"])
-    again = pricing.score_recrawled_listings(spark, data_dir, model_dir=f"{tmp_path}/price_model")
+    again = pricing.score_recrawled_listings(spark, data_dir, model_dir=f"{output}/price_model")
     assert tuples(again) == tuples(valued)
 
 
@@ -165,17 +179,18 @@ def test_every_model_beats_the_baseline(spark, tmp_path):
     assert metrics["settings"]["trees"]["forest_trees"] == FEW_TREES.forest_trees
 
 
-@pytest.mark.parametrize("job", [pricing.forest_price_model, pricing.boosted_price_model])
-def test_trees_give_equal_features_equal_predictions(spark, data_dir, matrix, rows, job):
-    predicted = job(spark, data_dir, trees=FEW_TREES).toPandas().set_index("id").predicted_price
+@pytest.mark.parametrize("name", ["forest_price_model", "boosted_price_model"])
+def test_trees_give_equal_features_equal_predictions(runs, matrix, rows, name):
+    result, _ = runs[name].result()
+    predicted = result.toPandas().set_index("id").predicted_price
     assert len(predicted) == len(rows) and np.isfinite(predicted).all()
     alike = rows.assign(predicted=predicted).groupby(matrix.preparation.columns, dropna=False)
     assert alike.size().max() > 1 and (alike.predicted.nunique() == 1).all()
 
 
-def test_error_reports_follow_from_the_saved_predictions(spark, data_dir, rows, tmp_path):
-    worst = pricing.worst_predictions(spark, data_dir, str(tmp_path), trees=FEW_TREES)
-    errors = spark.read.parquet(f"{tmp_path}/test_predictions.parquet").toPandas()
+def test_error_reports_follow_from_the_saved_predictions(spark, runs, rows):
+    worst, output = runs["worst_predictions"].result()
+    errors = spark.read.parquet(f"{output}/test_predictions.parquet").toPandas()
     assert sorted(errors.id) == sorted(rows.index[rows.split == "test"])
     ten = errors.sort_values(["abs_error", "listing_id", "id"], ascending=[False, True, True])[:10]
     assert tuples(worst, "error_rank", "id") == list(enumerate(ten.id, start=1))
@@ -188,12 +203,11 @@ def test_error_reports_follow_from_the_saved_predictions(spark, data_dir, rows,
         "small_and_dear": (errors.area_m2 <= 60) & (price >= 90e6),
         "all": price.notna(),
     }
-    expected = [
-        (cause, len(part), (part.price_per_m2 - baseline).abs().mean(), part.abs_error.mean())
-        + (part.id.isin(ten.id).sum(),)
-        if len(part := errors[applies])
-        else (cause, 0, None, None, 0)
-        for cause, applies in kinds.items()
-    ]
-    causes = pricing.prediction_error_causes(spark, data_dir, trees=FEW_TREES)
+    expected = []
+    for cause, applies in kinds.items():
+        part, maes = errors[applies], (None, None)
+        if len(part):
+            maes = (part.price_per_m2 - baseline).abs().mean(), part.abs_error.mean()
+        expected.append((cause, len(part), *maes, part.id.isin(ten.id).sum()))
+    causes, _ = runs["prediction_error_causes"].result()
     assert_same_rows(tuples(causes), expected)

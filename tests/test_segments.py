@@ -10,12 +10,23 @@ from flatlens.models.segments import Segmentation
 from flatlens.models.silhouette import silhouettes
 from flatlens.models.stored_segments import StoredSegments
 from flatlens.operators.cleaning import clean
-from flatlens.plans import segments
 from flatlens.sources.tables import load
 from tests.brute_force import dense_features, nearest, point_silhouettes
 from tests.support import assert_same_rows, frame, listing, read_text, tuples
 
 
+@pytest.fixture(scope="module")
+def runs(run_jobs):
+    return run_jobs(
+        choose_segment_count={"k_range": (3, 4)},
+        segment_listings={"k_range": (3, 3)},
+        fit_segment_centers={},
+        assign_stored_segments={},
+        segment_silhouette={},
+        refine_segment_centers={},
+    )
+
+
 @pytest.fixture(scope="module")
 def rows(matrix):
     return matrix.rows.toPandas().set_index("id")
@@ -32,9 +43,10 @@ def standardized(features, rows):
     return (features - train.mean()) / train.std(ddof=0).replace(0, 1)
 
 
-def test_scores_describe_the_saved_labels(spark, data_dir, features, standardized, tmp_path):
-    scores = segments.choose_segment_count(spark, data_dir, str(tmp_path), k_range=(3, 4)).collect()
-    saved = spark.read.parquet(f"{tmp_path}/segment_labels.parquet").toPandas().set_index("id")
+def test_scores_describe_the_saved_labels(spark, runs, features, standardized):
+    result, output = runs["choose_segment_count"].result()
+    scores = result.collect()
+    saved = spark.read.parquet(f"{output}/segment_labels.parquet").toPandas().set_index("id")
     assert [score.k for score in scores] == [3, 4]
     for score in scores:
         labels = saved.cluster_id[saved.k == score.k]
@@ -45,20 +57,22 @@ def test_scores_describe_the_saved_labels(spark, data_dir, features, standardize
         assert score[1:5] == pytest.approx((len(labels), inertia, sizes.min(), exact), rel=1e-5)
         assert score.is_chosen == (score.silhouette == max(row.silhouette for row in scores))
     [chosen] = [score.k for score in scores if score.is_chosen]
-    assert json.loads(read_text(tmp_path / "segment_scores.json"))["chosen_k"] == chosen
+    assert json.loads(read_text(output / "segment_scores.json"))["chosen_k"] == chosen
 
 
-def test_listings_go_to_the_nearest_train_mean(spark, data_dir, rows, standardized):
-    found = segments.segment_listings(spark, data_dir, k_range=(3, 3)).toPandas().set_index("id")
+def test_listings_go_to_the_nearest_train_mean(runs, rows, standardized):
+    result, _ = runs["segment_listings"].result()
+    found = result.toPandas().set_index("id")
     labels = found.cluster_id[rows.index]
     means = standardized[rows.split == "train"].groupby(labels).mean()
     assert len(found) == len(rows) and set(found.k) == {3}
     assert (nearest(standardized.to_numpy(), means.to_numpy()) == labels).all()
 
 
-def test_centers_and_means_are_those_of_the_saved_labels(spark, data_dir, rows, features, tmp_path):
-    found = segments.fit_segment_centers(spark, data_dir, str(tmp_path)).toPandas()
-    labels = spark.read.parquet(f"{tmp_path}/segment_labels.parquet").toPandas().set_index("id")
+def test_centers_and_means_are_those_of_the_saved_labels(spark, runs, rows, features):
+    result, output = runs["fit_segment_centers"].result()
+    found = result.toPandas()
+    labels = spark.read.parquet(f"{output}/segment_labels.parquet").toPandas().set_index("id")
     table = found.pivot(index="cluster_id", columns="feature_index")
     train = features[rows.split == "train"].groupby(labels.cluster_id)
     assert np.allclose(table.center, train.mean())
@@ -115,18 +129,21 @@ def test_degenerate_silhouettes(spark, labels, expected):
     assert estimate(spark, np.tile([0.1, 0.7, -1.3], (4, 1)), labels) == expected
 
 
-def test_stored_segments_get_their_exact_silhouette(spark, data_dir, matrix, rows):
-    labels = segments.assign_stored_segments(spark, data_dir).toPandas().set_index("id").cluster_id
+def test_stored_segments_get_their_exact_silhouette(runs, matrix, rows):
+    assigned, _ = runs["assign_stored_segments"].result()
+    result, _ = runs["segment_silhouette"].result()
+    labels = assigned.toPandas().set_index("id").cluster_id
     points = rows.loc[labels.index, matrix.preparation.scaling.columns].to_numpy()
     exact = pd.Series(point_silhouettes(points, labels.to_numpy()), labels.index)
-    found = segments.segment_silhouette(spark, data_dir).collect()
+    found = result.collect()
     assert len(found) == labels.nunique() + 1
     for cluster_id, size, silhouette in found:
         members = exact if cluster_id is None else exact[labels == cluster_id]
         assert (size, silhouette) == (len(members), pytest.approx(members.mean(), abs=1e-6))
 
 
-def test_refined_centers_equal_a_plain_k_means(spark, data_dir, matrix, rows):
+def test_refined_centers_equal_a_plain_k_means(spark, data_dir, runs, matrix, rows):
+    refined, _ = runs["refine_segment_centers"].result()
     scaling = matrix.preparation.scaling
     mean, scale = np.array([(feature.mean, feature.scale) for feature in scaling.features]).T
     stored = load(spark, data_dir, "segment_centers").toPandas().set_index("cluster_id")
@@ -140,7 +157,7 @@ def test_refined_centers_equal_a_plain_k_means(spark, data_dir, matrix, rows):
         (cluster_id, *(centers[k] * scale + mean), (labels == k).sum(), iterations)
         for k, cluster_id in enumerate(stored.index)
     ]
-    assert_same_rows(tuples(segments.refine_segment_centers(spark, data_dir)), expected)
+    assert_same_rows(tuples(refined), expected)
 
 
 def test_ties_go_to_the_smaller_id_and_an_empty_center_stays(matrix):

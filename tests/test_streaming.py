@@ -69,6 +69,16 @@ def test_a_replaced_version_is_withdrawn(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, data_dir, files_per_batch=1), name, data_dir)
 
 
+def test_every_record_is_kept_or_logged_once(spark, tmp_path):
+    first = [listing(1), listing(2, bedrooms=11.0)]
+    data_dir = write_tables(tmp_path, listing_recrawls=first)
+    deliver(tmp_path, "listing_recrawls", [*first, listing(3, listing_id=1)])
+    kept = records.stream_clean_listings(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+    assert tuples(kept, "id") == [(1,), (3,)]
+    log = spark.read.parquet(f"{tmp_path}/out/crawl_intake/cleaning_log/*")
+    assert tuples(log) == [(2, 2, "bedrooms_outlier", 11.0, "drop")]
+
+
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path, listing_recrawls=[listing(1), listing(2), listing(1)])
     output = OutputFolder(spark, f"{tmp_path}/out")
