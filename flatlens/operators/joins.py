@@ -34,6 +34,34 @@ def lookup_join(
     return _join(salted, copies, [*keys, "_salt"], how, eq).drop("_salt")
 
 
+def hot_key_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``lookup_join``, but measures the skew and so needs no adaptive execution.
+
+    A key with more rows than half a shuffle partition should get is given one salt for each such
+    share, and only its rows of ``table`` are replicated. There are fewer of these keys than twice
+    the partitions, which bounds what is collected and broadcast. The keys of ``rows`` are read at
+    once, so ``rows`` should be stored.
+    """
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), keys, how, eq)
+    spark = rows.sparkSession
+    share = rows.count() // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+    counts = rows.groupBy(*keys).count().where(F.col("count") > share)
+    hot = counts.select(*keys, F.ceil(F.col("count") / share).alias("_salts")).toArrow()
+    if not hot.num_rows:
+        return _join(rows, table, keys, how, eq)
+    hot_keys, salts = F.broadcast(spark.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return null_safe_join(side, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(spread, copies, [*keys, "_salt"], how, eq).drop("_salt")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,11 +1,12 @@
 """Numbering rows in a sort order. Every ``order`` must be total, so that ranks are repeatable."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.sources.storage import checkpoint
+from flatlens.sources.storage import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -29,6 +30,18 @@ def with_rank(rows: DataFrame, order: Order, name: str, rank_type: str = "int")
     return ordered.withColumn(name, rank.cast(rank_type)).drop(*position)
 
 
+def with_offset(rows: DataFrame, order: Order, size: str, name: str) -> DataFrame:
+    """Give each row the total ``size`` of all rows before it, in the manner of ``with_rank``."""
+    ranges = rows.repartitionByRange(*order)
+    ordered = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    totals = dict(ordered.groupBy("_range").agg(F.sum(size)).collect())
+    sizes = (totals.get(range_id, 0) for range_id in range(max(totals, default=0)))
+    earlier_ranges = F.get(F.lit(list(accumulate(sizes, initial=0))), "_range")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = earlier_ranges + F.sum(size).over(so_far) - F.col(size)
+    return ordered.withColumn(name, offset).drop("_range")
+
+
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task forwards only its own best."""
     best = rows.orderBy(*order).limit(count)

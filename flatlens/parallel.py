@@ -1,12 +1,21 @@
 """Running independent Spark actions side by side, and shipping task code to executors."""
 
+import io
 import sys
+import threading
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from flatlens.sources.storage import scratch_file
+
+_supplied_applications: set[str] = set()
+_shipping = threading.Lock()
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int = 8) -> list:
     """Call the actions from several threads and return their results in order.
@@ -22,3 +31,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package, for task code that keeps tables between its tasks."""
+    context, root = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _supplied_applications:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
+            for module in root.rglob("*.py"):
+                files.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+        context.addPyFile(scratch_file(spark, ".zip", archive.getvalue()))
+        _supplied_applications.add(context.applicationId)

@@ -26,6 +26,15 @@ def require(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, and return its full URI."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(f"Output already exists: {path}")
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -82,6 +91,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(hadoop_path, True)
 
 
+def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Save ``content`` in a new shared file that lasts as long as the application."""
+    file_system, hadoop_path = _resolve(spark, new_folder(spark, "file") + suffix)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    file_system.deleteOnExit(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def _write_scratch(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     file_system, hadoop_path = _resolve(rows.sparkSession, path)
