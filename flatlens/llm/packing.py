@@ -48,7 +48,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 1 / 16
+    pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 0.25
 ) -> DataFrame:
     """Add to every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 

@@ -13,6 +13,10 @@ import numpy as np
 
 # The programme is solved once no configuration can lower the number of sequences by this share.
 _TOLERANCE = 1e-4
+_ROUNDS_PER_SIZE = 2
+
+# How far below a whole number the disturbance of the demands may have pushed a configuration's use.
+_NEARLY_WHOLE = 0.1
 
 
 class Run(NamedTuple):
@@ -72,30 +76,47 @@ def solve_configurations(
     """How often, rounded down, the best fractional packing uses each of its configurations.
 
     A configuration is a number of pieces for each of the ascending ``sizes``. This is the revised
-    simplex method; a slight disturbance of the demands keeps it from cycling.
+    simplex method; a slight disturbance of the demands keeps it from cycling. Every basis is a
+    valid packing, so running out of rounds could cost some room but never a piece.
     """
     if not len(sizes):
         return []
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
-    uses = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)))
-    while True:
-        prices = inverse.sum(axis=0)
+    demands = demands + np.random.default_rng(0).uniform(0, 0.01, len(sizes))
+    basis = _greedy_basis(sizes, demands, capacity)
+    for _ in range(_ROUNDS_PER_SIZE * len(sizes)):
+        inverse = np.linalg.inv(basis.T)
+        uses, prices = inverse @ demands, inverse.sum(axis=0)
         candidates = _dearest_configurations(sizes, prices, capacity)
         values = candidates @ prices
-        if values.max() <= 1 + _TOLERANCE:
-            counts = np.floor(uses + 1e-3).astype(np.int64)
-            return [(int(n), row.astype(np.int64)) for n, row in zip(counts, basis) if n > 0]
-        while values.max() > 1 + _TOLERANCE:
-            entering = candidates[values.argmax()]
-            direction = inverse @ entering
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            uses -= step * direction
-            inverse -= np.outer(direction, row)
-            basis[leaving], uses[leaving], inverse[leaving] = entering, step, row
-            values = candidates @ inverse.sum(axis=0)
+        if min(values.max(), uses.sum() * capacity / (sizes @ demands)) <= 1 + _TOLERANCE:
+            break
+        for entering in candidates[np.argsort(-values)]:
+            if entering @ prices > 1 + _TOLERANCE:
+                direction = inverse[:, entering > 0] @ entering[entering > 0]
+                shrinking = np.flatnonzero(direction > 1e-6)
+                leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
+                step, row = (side[leaving] / direction[leaving] for side in (uses, inverse))
+                changed = np.abs(direction) > 1e-12
+                uses -= step * direction
+                prices -= (entering @ prices - 1) * row
+                inverse[changed] -= np.outer(direction[changed], row)
+                basis[leaving], uses[leaving], inverse[leaving] = entering, step, row
+    counts = np.floor(np.linalg.solve(basis.T, demands) + _NEARLY_WHOLE)
+    return [(int(count), row.astype(np.int64)) for count, row in zip(counts, basis) if count > 0]
+
+
+def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
+    """A configuration per size, each filled greedily and used until one of its sizes runs out."""
+    basis, left = np.zeros((len(sizes), len(sizes))), demands.copy()
+    for configuration in basis:
+        room = capacity
+        while len(fitting := np.flatnonzero((left > 0) & (sizes <= room))):
+            configuration[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        used = np.flatnonzero(configuration)
+        supplies = left[used] / configuration[used]
+        left -= supplies.min() * configuration
+        left[used[supplies.argmin()]] = 0
+    return basis
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
