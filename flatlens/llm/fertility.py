@@ -64,7 +64,7 @@ class Limits(NamedTuple):
 
 LIMITS = {
     "byte_fallback_share": Limits(None, 0.9, 0.05),
-    "chars_per_token": Limits(0.3, 12.0, 0.3),
+    "chars_per_token": Limits(0.3, 12.0, 0.1),
     "relative_entropy": Limits(0.4, None, 0.2),
 }
 
@@ -82,7 +82,7 @@ class FertilityRules:
     max_repeat_percent: int = 20
     fence: float = 3.0
     min_peers: int = 20
-    steady_tokens: int = 400
+    steady_tokens: int = 600
 
 
 def measure_fertility(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
