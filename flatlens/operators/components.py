@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.joins import lookup_join
-from flatlens.sources.storage import materialize
+from flatlens.sources.storage import materialize, replace_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_pointing_down(edges))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = replace_table(edges, _small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -26,9 +26,12 @@ def lookup_join(
     shuffle directly under both sides, even when ``table`` was just grouped by ``keys``, and only
     then can adaptive execution split a partition that is still too large. With ``salts=1`` nothing
     is replicated and that splitting does all the work, which suits a table as long as ``rows``.
+    Where adaptive execution is off, the salts are measured instead, by ``hot_key_join``.
     """
     if salts > 1 and fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, eq)
+    if not rows.isStreaming and not rows.sparkSession._jconf.adaptiveExecutionEnabled():
+        return _measured_join(rows, table, keys, spread_by, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _join(salted, copies, [*keys, "_salt"], how, eq).drop("_salt")
@@ -46,6 +49,12 @@ def hot_key_join(
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, eq)
+    return _measured_join(rows, table, keys, spread_by, how)
+
+
+def _measured_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str
+) -> DataFrame:
     spark = rows.sparkSession
     share = rows.count() // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
     counts = rows.groupBy(*keys).count().where(F.col("count") > share)

@@ -1,5 +1,7 @@
 """Picking wide rows by key without sending the other rows through a shuffle."""
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -11,25 +13,47 @@ MAX_FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
+# Up to this many keys are named in the plan, where they reach Parquet's indexes.
+MAX_LISTED_KEYS = 256
 
-def might_hold(keys: DataFrame, column: str) -> Column:
-    """A condition that is true if ``column`` is among ``keys``, and seldom otherwise.
 
-    ``keys`` has one column and is read twice, so it should be stored. The condition probes a
-    blocked Bloom filter of at most 16 MB. It lets through under 1 % of other values for up to
-    eight million keys and more beyond that, so an exact join has to follow.
+def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for all values in the one column of ``keys``, and for few others.
+
+    It probes a blocked Bloom filter of at most 16 MB, which is built at once. That lets through
+    under 1 % of other values for up to eight million keys and more beyond, so an exact step has to
+    follow.
     """
     key = keys.schema[0]
-    size = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    slot, mask = _probe(F.col(key.name), size)
+    slot, mask = _probe(F.col(key.name), MAX_FILTER_WORDS)
     filled = keys.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    # The share of empty words tells the number of distinct keys, and so how far to fold the filter.
+    distinct = -MAX_FILTER_WORDS * math.log1p(-filled.num_rows / (MAX_FILTER_WORDS + 1))
+    size = min(1 << int(distinct / _KEYS_PER_WORD).bit_length(), MAX_FILTER_WORDS)
     words = np.zeros(size, np.int64)
-    words[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = pa.table({"words": pa.ListArray.from_arrays([0, size], words)})
+    np.bitwise_or.at(words, filled["slot"].to_numpy() % size, filled["bits"].to_numpy())
+    row = pa.table({"words": pa.ListArray.from_arrays([0, size], words)})
+    bitmap = keys.sparkSession.createDataFrame(row).scalar()
+
+    def holds(value: Column) -> Column:
+        slot, mask = _probe(value.cast(key.dataType), size)
+        return F.bitwise_not(F.get(bitmap, slot)).bitwiseAND(mask) == 0
+
+    return holds
+
 
-    slot, mask = _probe(F.col(column).cast(key.dataType), size)
-    word = F.get(keys.sparkSession.createDataFrame(bitmap).scalar(), slot)
-    return F.bitwise_not(word).bitwiseAND(mask) == 0
+def might_hold(keys: DataFrame, column: str) -> Column:
+    """``key_filter`` applied to a column."""
+    return key_filter(keys)(F.col(column))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Semi-join on the one column of the stored ``keys``; other rows are dropped at their scan."""
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return rows.where(might_hold(keys, key)).join(keys, key, "left_semi").select(*rows.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,7 +25,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int
     The threads inherit the caller's job group and tags, so cancelling still reaches their jobs.
     """
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-BOOLEAN, TIME = BooleanType(), TimestampNTZType()
+BOOLEAN, TIME, BINARY = BooleanType(), TimestampNTZType(), BinaryType()
 
 
 def struct_of(**columns: DataType) -> StructType:
@@ -69,7 +69,7 @@ EXPORTED_LISTINGS = struct_of(
 
 LISTING_FILES = struct_of(file_id=LONG, file_name=TEXT, body=TEXT)
 
-LISTING_WORKBOOKS = struct_of(workbook_id=LONG, file_name=TEXT, content=BinaryType())
+LISTING_WORKBOOKS = struct_of(workbook_id=LONG, file_name=TEXT, content=BINARY)
 
 AMENITIES = struct_of(
     ward=TEXT,

@@ -4,9 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -35,6 +40,18 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+class OwnFolder:
+    """A folder that did not exist before this object, which may therefore remove it again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        create_folder(spark, path)
+        self._file_system, self._path = _resolve(spark, path)
+
+    def remove(self) -> None:
+        """Delete the folder with its contents."""
+        self._file_system.delete(self._path, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -71,24 +88,60 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts as long as the application.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table, and read that with ``reader`` or their session.
 
     Unlike a checkpoint, the table lets later steps prune columns and tells the planner its true
-    size, which is what decides whether it may be broadcast.
+    size, which is what decides whether it may be broadcast. It lasts until it is released, its
+    ``scratch_scope`` ends or the application does.
     """
-    return _write_scratch(rows, new_folder(rows.sparkSession, "scratch"))
+    spark = reader or rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    _open_scope.get([]).append(table)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` returned. Any other DataFrame is left alone."""
+    if path := _scratch_paths.pop(table, None):
+        file_system, hadoop_path = _resolve(table.sparkSession, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+
+def replace_table(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then release the ``table`` that it was made from."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside the ``with`` block."""
-    path = new_folder(rows.sparkSession, "scratch")
+    table = materialize(rows)
     try:
-        yield _write_scratch(rows, path)
+        yield table
     finally:
-        file_system, hadoop_path = _resolve(rows.sparkSession, path)
-        file_system.delete(hadoop_path, True)
+        release(table)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the ``with`` block, all tables that were materialized in it."""
+    tables: list[DataFrame] = []
+    outer = _open_scope.set(tables)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        for table in tables:
+            release(table)
 
 
 def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
@@ -101,10 +154,3 @@ def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
         stream.close()
     file_system.deleteOnExit(hadoop_path)
     return file_system.makeQualified(hadoop_path).toString()
-
-
-def _write_scratch(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    file_system, hadoop_path = _resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(hadoop_path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
