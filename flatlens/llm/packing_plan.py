@@ -1,12 +1,12 @@
 """Planning a bin packing from nothing but the number of pieces of each length.
 
 This is the linear grouping scheme of Fernandez de la Vega and Lueker (1981), with the configuration
-programme solved by the column generation of Gilmore and Gomory (1961). Sequences with equal contents
-are planned together, so the work depends on the capacity and not on the number of pieces.
+programme solved by the column generation of Gilmore and Gomory (1961). Sequences with equal
+contents are planned together, so the work depends on the capacity and not on the number of pieces.
 """
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -82,41 +82,64 @@ def solve_configurations(
     if not len(sizes):
         return []
     demands = demands + np.random.default_rng(0).uniform(0, 0.01, len(sizes))
-    basis = _greedy_basis(sizes, demands, capacity)
+    basis = _Basis(demands)
+    for exhausted, configuration in _greedy_configurations(sizes, demands, capacity):
+        basis.enter(configuration, exhausted)
     for _ in range(_ROUNDS_PER_SIZE * len(sizes)):
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = inverse @ demands, inverse.sum(axis=0)
-        candidates = _dearest_configurations(sizes, prices, capacity)
-        values = candidates @ prices
-        if min(values.max(), uses.sum() * capacity / (sizes @ demands)) <= 1 + _TOLERANCE:
+        candidates = _dearest_configurations(sizes, basis.prices, capacity)
+        values = (candidates * basis.prices).sum(axis=1)
+        if min(values.max(), basis.uses.sum() * capacity / (sizes @ demands)) <= 1 + _TOLERANCE:
             break
-        for entering in candidates[np.argsort(-values)]:
-            if entering @ prices > 1 + _TOLERANCE:
-                direction = inverse[:, entering > 0] @ entering[entering > 0]
-                shrinking = np.flatnonzero(direction > 1e-6)
-                leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-                step, row = (side[leaving] / direction[leaving] for side in (uses, inverse))
-                changed = np.abs(direction) > 1e-12
-                uses -= step * direction
-                prices -= (entering @ prices - 1) * row
-                inverse[changed] -= np.outer(direction[changed], row)
-                basis[leaving], uses[leaving], inverse[leaving] = entering, step, row
-    counts = np.floor(np.linalg.solve(basis.T, demands) + _NEARLY_WHOLE)
-    return [(int(count), row.astype(np.int64)) for count, row in zip(counts, basis) if count > 0]
-
-
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """A configuration per size, each filled greedily and used until one of its sizes runs out."""
-    basis, left = np.zeros((len(sizes), len(sizes))), demands.copy()
-    for configuration in basis:
-        room = capacity
+        for configuration in candidates[np.argsort(-values)]:
+            if configuration @ basis.prices > 1 + _TOLERANCE:
+                basis.enter(configuration)
+    counts = np.floor(basis.uses + _NEARLY_WHOLE)
+    return [(int(count), row) for count, row in zip(counts, basis.configurations) if count > 0]
+
+
+class _Basis:
+    """A configuration per size, their ``uses`` that meet the demands, and each size's price.
+
+    It starts with each piece alone. The inverse is only ever updated: the threaded routines that
+    would invert so small a matrix stall on a busy machine.
+    """
+
+    def __init__(self, demands: np.ndarray) -> None:
+        self.configurations = np.eye(len(demands), dtype=np.int64)
+        self.uses, self.prices = demands.copy(), np.ones(len(demands))
+        self._inverse = np.eye(len(demands))
+
+    def enter(self, configuration: np.ndarray, leaving: int | None = None) -> None:
+        """Use a configuration instead of another, by default the first that it makes needless."""
+        held = np.flatnonzero(configuration)
+        direction = (self._inverse[:, held] * configuration[held]).sum(axis=1)
+        if leaving is None:
+            shrinking = np.flatnonzero(direction > 1e-6)
+            leaving = shrinking[(self.uses[shrinking] / direction[shrinking]).argmin()]
+        step, row = (side[leaving] / direction[leaving] for side in (self.uses, self._inverse))
+        changed = np.abs(direction) > 1e-12
+        self.uses -= step * direction
+        self.prices -= (configuration @ self.prices - 1) * row
+        self._inverse[changed] -= np.outer(direction[changed], row)
+        self.configurations[leaving] = configuration
+        self.uses[leaving], self._inverse[leaving] = step, row
+
+
+def _greedy_configurations(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Configurations filled largest first, each with the size that using it exhausts."""
+    left = demands.copy()
+    while (left > 0).any():
+        configuration, room = np.zeros(len(sizes)), capacity
         while len(fitting := np.flatnonzero((left > 0) & (sizes <= room))):
             configuration[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
         used = np.flatnonzero(configuration)
         supplies = left[used] / configuration[used]
+        exhausted = used[supplies.argmin()]
         left -= supplies.min() * configuration
-        left[used[supplies.argmin()]] = 0
-    return basis
+        left[exhausted] = 0
+        yield exhausted, configuration
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
