@@ -141,7 +141,7 @@ def _best_intervals(histogram: np.ndarray, settings: Boosting) -> tuple[float, l
 
 
 def _best_quadrants(histogram: np.ndarray, settings: Boosting) -> tuple[float, list]:
-    """The gain and the leaves of the best tree that cuts one feature, then each half by the other."""
+    """The gain and leaves of the best tree that cuts one feature, then each half by the other."""
     trees = []
     for order in (1, -1):
         running = (histogram if order == 1 else histogram.swapaxes(1, 2)).cumsum(axis=1)

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flatlens.llm.batches import offsets_of, ranges
 from flatlens.llm.words import FoldedWords, shingle_hashes
+from flatlens.operators.batches import offsets_of, ranges
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16

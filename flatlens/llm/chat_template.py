@@ -48,7 +48,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def segments(self, turn: Column) -> Column:
-        """The ``head``, ``body`` and ``tail`` of a formatted turn, and whether it is ``trained``."""
+        """The ``head``, ``body`` and ``tail`` of a turn, and whether it is ``trained``."""
         before, after, end = map(F.lit, self.other)
         head, tail = F.concat(before, self.escape(turn.role), after), end
         for role, (opener, closer) in self.markers.items():

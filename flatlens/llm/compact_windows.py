@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from flatlens.llm.batches import scramble
 from flatlens.llm.words import FoldedWords, shingle_hashes
+from flatlens.operators.batches import scramble
 
 WINDOWS = (
     "doc_id long, hash_no byte, min_hash long, centre int, before int, after int, "

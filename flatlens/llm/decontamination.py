@@ -13,9 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import map_slices, texts_of
 from flatlens.llm.benchmark_index import BenchmarkIndex, Item, Match, Matching
+from flatlens.llm.documents import texts_of
 from flatlens.llm.words import FoldedWords, shingle_hashes
+from flatlens.operators.batches import map_slices
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.membership import without_keys
 from flatlens.operators.ranking import with_offset
@@ -49,7 +50,7 @@ def find_contamination(
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For every row, whether it is ``contaminated``, by ``n_items``, and the best ``similarity``."""
+    """Whether each row is ``contaminated``, by ``n_items``, and the best ``similarity``."""
     per_document = matches.groupBy("doc_id").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.max("similarity").alias("similarity"),

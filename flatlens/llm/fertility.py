@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import map_slices, shares, sums, texts_of
+from flatlens.llm.documents import texts_of
 from flatlens.llm.tokenizing import Vocabulary, encoder
 from flatlens.llm.words import Parts, class_counts, value_counts
+from flatlens.operators.batches import map_slices, shares, sums
 from flatlens.operators.joins import hot_key_join
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.sources.storage import materialize

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlens.llm.batches import map_slices, offsets_of, ranges, texts_of
+from flatlens.llm.documents import texts_of
 from flatlens.llm.packing_plan import Run, plan_packing
 from flatlens.llm.tokenizing import Vocabulary, encoder
+from flatlens.operators.batches import map_slices, offsets_of, ranges
 from flatlens.operators.ranking import with_rank
 from flatlens.sources.storage import materialized
 from flatlens.sources.tables import local_table
@@ -93,7 +94,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _slots(runs: Sequence[Run]) -> Iterator[tuple[int, ...]]:
-    """For each length in each run, the ranks of its pieces and where they go, ``each`` at a time."""
+    """Per run and length, the ranks of the pieces and where they go, ``each`` at a time."""
     slots, first_sequence = [], 0
     for run in runs:
         place = 0

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.additive_model import AdditiveModel, Boosting
-from flatlens.llm.batches import map_slices, shares, texts_of
+from flatlens.llm.documents import texts_of
 from flatlens.llm.words import Parts, class_counts
+from flatlens.operators.batches import map_slices, shares
 from flatlens.sources.storage import materialize, materialized
 
 MAX_TRAINING_ROWS = 100_000

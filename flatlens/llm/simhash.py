@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flatlens.llm import golay
-from flatlens.llm.batches import map_slices, texts_of
+from flatlens.llm.documents import texts_of
+from flatlens.operators.batches import map_slices
 from flatlens.operators.components import component_roots
 from flatlens.operators.joins import hot_key_join
 from flatlens.operators.membership import might_hold, without_keys
@@ -145,7 +146,7 @@ def _by_index(members: DataFrame, ahead: int) -> DataFrame:
 
 
 def _by_equal_bits(members: DataFrame, sets: int) -> DataFrame:
-    """Divide buckets by each of several disjoint sets of bits, spread over the whole fingerprint."""
+    """Divide buckets by each of several disjoint sets of bits, spread over the fingerprint."""
     masks = [sum(1 << bit for bit in range(first, 63, sets)) for first in range(sets)]
     keys = [F.xxhash64("bucket", F.lit(m), F.col("fingerprint").bitwiseAND(m)) for m in masks]
     return members.withColumn("bucket", F.explode(F.array(*keys)))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatlens.llm import compact_windows
-from flatlens.llm.batches import map_slices, texts_of
 from flatlens.llm.compact_windows import PASSAGES, SEQUENCES, WINDOWS, Repeats
+from flatlens.llm.documents import texts_of
+from flatlens.operators.batches import map_slices
 from flatlens.operators.joins import hot_key_join, lookup_join
 from flatlens.operators.membership import might_hold
 from flatlens.parallel import ship_package
@@ -63,7 +64,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame, removed: str = "removed_c
 
 
 def drop_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """``docs`` without repeated passages, and without the documents that so lose all their words."""
+    """``docs`` without repeated passages, and without those that so lose all their words."""
     removed = f"removed_{uuid.uuid4().hex}"
     cut = cut_passages(docs, find_repeated_passages(docs, repeats), removed)
     return cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop(removed)

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from flatlens.llm.batches import map_slices, sums, texts_of
+from flatlens.llm.documents import texts_of
 from flatlens.llm.tokenizing import Vocabulary, WordMemo
 from flatlens.llm.words import Parts
+from flatlens.operators.batches import map_slices, sums
 
 WORD_START = "▁"
 

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import map_slices, texts_of
+from flatlens.llm.documents import texts_of
 from flatlens.llm.tokenizing import Vocabulary, encoder
+from flatlens.operators.batches import map_slices
 from flatlens.operators.ranking import with_offset
 from flatlens.sources.storage import materialize
 

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from flatlens.llm.batches import offsets_of
 from flatlens.llm.words import Parts
+from flatlens.operators.batches import offsets_of
 
 MEMO_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 130

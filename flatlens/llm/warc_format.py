@@ -140,7 +140,7 @@ class FrameReader:
 
 
 def parse_record(frame: bytes) -> Record:
-    """Parse a frame that must be exactly one record, with the lengths and digests that it states."""
+    """Parse a frame that must be exactly one record, with the lengths and digests it states."""
     head, _, rest = frame.partition(_BLANK_LINE)
     version, fields = _parse_head(head, strict=True)
     if version not in _VERSIONS:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from flatlens.llm.batches import offsets_of, owners_of, ranges, scramble, sums
+from flatlens.operators.batches import offsets_of, owners_of, ranges, scramble, sums
 
 _BASE = 0x9E3779B97F4A7C15
 
