@@ -2,8 +2,9 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the wanted
 ranks are tracked down instead: distinct values are counted by narrow bucket, running totals show
-which buckets hold those ranks, and only these are opened and sorted. A task so sees a group's
-bucket counts, or the distinct values right next to its quantiles, but never its rows.
+which buckets hold those ranks, and only these are opened. An open bucket is divided again until it
+is small enough to sort. A task so sees a group's bucket counts, or a bounded number of the distinct
+values right next to its quantiles, but never its rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.numbers import magnitude_bucket
 from flatlens.operators.joins import null_safe_join
+from flatlens.sources.storage import materialize, replace_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 DEFAULT_RESOLUTION = 1024
+MAX_SORTED_VALUES = 200_000
+_PARTS = 1024
 
 
 def exact_quantiles(
@@ -27,38 +31,35 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     by: Sequence[str] = (),
     resolution: int = DEFAULT_RESOLUTION,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values, named by the keys of ``quantiles``.
 
     Returns ``by``, ``value_count``, ``value_mean`` and the quantiles for every group that has a
-    value. Buckets are ``1 / resolution`` of their values wide; raise it for values that differ
-    only far behind their leading digits. It changes the balance of work, never the result.
+    value. The first buckets are ``1 / resolution`` of their values wide, and the last hold at most
+    ``max_sorted`` distinct values. Both change the balance of work, never the result.
     """
-    weight, exact = F.col("_weight"), F.col("_value")
+    weight, exact, low = F.col("_weight"), F.col("_value"), F.col("_low")
     values = (
         rows.select(*by, F.col(value).cast("double").alias("_value"))
         .where(exact.isNotNull())
         .groupBy(*by, exact)
         .agg(F.count("*").alias("_weight"))
-        .withColumn("_bucket", magnitude_bucket(exact, resolution))
+        .withColumns({"_bucket": magnitude_bucket(exact, resolution), "_first_rank": F.lit(0)})
     )
-    buckets = values.groupBy(*by, "_bucket").agg(
-        F.sum(weight).alias("_weight"), F.sum(weight * exact).alias("_sum")
-    )
-    group = Window.partitionBy(*by)
+    group = Window.partitionBy(*by, "_first_rank")
     count = F.sum(weight).over(group)
-    located = buckets.withColumns(
-        {
-            "value_count": count,
-            "value_mean": F.sum("_sum").over(group) / count,
-            "_first_rank": _rows_before(group.orderBy("_bucket")),
-        }
-    )
+    totals = {"value_count": count, "value_mean": F.sum("_sum").over(group) / count}
     positions = {name: (F.col("value_count") - 1) * float(p) for name, p in quantiles.items()}
-    wanted = located.where(reduce(or_, map(_is_next_to, positions.values())))
+    is_wanted = reduce(or_, map(_is_next_to, positions.values()))
 
-    opened = null_safe_join(values, wanted.drop("_weight", "_sum"), [*by, "_bucket"])
-    in_bucket = _rows_before(Window.partitionBy(*by, "_bucket").orderBy(exact))
+    opened = materialize(_open_buckets(values, by, totals, is_wanted))
+    while not opened.where(F.col("_distinct") > max_sorted).isEmpty():
+        part = F.floor(F.try_divide(exact - low, F.col("_high") - low) * _PARTS)
+        finer = _open_buckets(opened.withColumn("_bucket", part), [*by, *totals], {}, is_wanted)
+        opened = replace_table(opened, finer)
+
+    in_bucket = _rows_before(group.orderBy(exact))
     return (
         opened.withColumn("_first_rank", F.col("_first_rank") + in_bucket)
         .groupBy(*by, "value_count")
@@ -69,6 +70,26 @@ def exact_quantiles(
     )
 
 
+def _open_buckets(
+    values: DataFrame, by: Sequence[str], totals: Mapping[str, Column], is_wanted: Column
+) -> DataFrame:
+    """The values in wanted buckets, with the bucket's ``_first_rank`` for the parent's."""
+    weight, exact, parent = F.col("_weight"), F.col("_value"), [*by, "_first_rank"]
+    key = F.struct(*parent, "_bucket").alias("_key")
+    buckets = values.groupBy(*parent, "_bucket").agg(
+        F.sum(weight).alias("_weight"),
+        F.sum(weight * exact).alias("_sum"),
+        F.count("*").alias("_distinct"),
+        F.min(exact).alias("_low"),
+        F.max(exact).alias("_high"),
+    )
+    first_rank = F.col("_first_rank") + _rows_before(Window.partitionBy(*parent).orderBy("_bucket"))
+    located = buckets.withColumns({**totals, "_key": key, "_first_rank": first_rank})
+    wanted = located.where(is_wanted).drop("_weight", "_sum", "_bucket")
+    keyed = values.select(key, exact, weight)
+    return keyed.join(wanted, "_key").drop("_key")
+
+
 def summarize(
     rows: DataFrame,
     value: str,
