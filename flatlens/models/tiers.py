@@ -1,61 +1,83 @@
-"""Three tiers of a single score: K-Means in one dimension, solved rather than iterated.
+"""Three tiers of a single score: K-Means in one dimension, by branch and bound.
 
-In one dimension clusters are intervals, so the best three follow from trying all pairs of cuts
-between the score's levels. Spark reduces the rows to those levels; only these are collected.
+In one dimension clusters are intervals, so a clustering is two cuts. Spark sums the rows up by
+bucket. Cutting at bucket edges gives a clustering, and leaving out the two buckets that are cut
+gives a lower bound for all cuts inside them. Buckets whose bound leaves room for a better
+clustering are divided and summed up again, until none does.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.functions.numbers import magnitude_bucket
+# The sum of squares is proven to be at most this share above the least possible.
+TOLERANCE = 0.01
 
-MAX_EXACT_LEVELS = 5000
+_DIVIDED_AT_ONCE = 16
+_PARTS = 16
 
-# Beyond that, scores are pooled by their distance from the median, to 1.6 % of that distance.
-# Doubles can fill fewer than 200,000 such buckets.
-_POOLING_RESOLUTION = 64
 
+def with_tiers(rows: DataFrame, score: str) -> DataFrame:
+    """Add ``tier``, from 0 by rising score, and ``tier_mean`` to stored rows with a score."""
+    edges = np.array([-np.inf, 0.0, np.inf])
+    while True:
+        buckets = _summarize(rows, score, edges)
+        cuts, promising = _best_cuts(buckets)
+        if not len(promising):
+            break
+        divided = buckets.iloc[promising[:_DIVIDED_AT_ONCE]]
+        edges = np.union1d(edges, np.linspace(divided.low, divided.high, _PARTS + 1))
 
-def with_tiers(rows: DataFrame, score: str, max_levels: int = MAX_EXACT_LEVELS) -> DataFrame:
-    """Add ``tier``, from 0 by rising score, and ``tier_mean`` to rows with a non-null score."""
-    levels = _levels(rows, score, F.col(score)).take(max_levels + 1)
-    if len(levels) > max_levels:
-        median = rows.agg(F.percentile_approx(score, 0.5)).first()[0]
-        bucket = magnitude_bucket(F.col(score) - median, _POOLING_RESOLUTION)
-        levels = _levels(rows, score, bucket).collect()
-    levels.sort(key=lambda level: level.lowest)
-
-    cuts = _best_cuts(levels)
-    tiers = [levels[start:end] for start, end in zip([0, *cuts], [*cuts, len(levels)]) if levels]
-    means = [sum(x.total for x in tier) / sum(x.weight for x in tier) for tier in tiers]
-    tier = sum(((F.col(score) >= levels[cut].lowest).cast("int") for cut in cuts), F.lit(0))
+    tiers = buckets.groupby(np.searchsorted(cuts, buckets.index, "right"))
+    means = (tiers.total.sum() / tiers.weight.sum()).tolist()
+    tier = sum(((F.col(score) >= low).cast("int") for low in buckets.low[cuts].tolist()), F.lit(0))
     tier_mean = F.get(F.lit(means).cast("array<double>"), tier)
     return rows.withColumns({"tier": tier, "tier_mean": tier_mean})
 
 
-def _levels(rows: DataFrame, score: str, level: Column) -> DataFrame:
-    return rows.groupBy(level).agg(
-        F.min(score).alias("lowest"), F.count("*").alias("weight"), F.sum(score).alias("total")
+def _summarize(rows: DataFrame, score: str, edges: np.ndarray) -> pd.DataFrame:
+    """The extent, size, sum and inner sum of squares of each filled bucket, in rising order."""
+    bucketizer = Bucketizer(splits=edges.tolist(), inputCol="value", outputCol="bucket")
+    placed = bucketizer.transform(rows.select((F.col(score) + 0.0).alias("value")))
+    summary = placed.groupBy("bucket").agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("weight"),
+        F.sum("value").alias("total"),
+        (F.var_pop("value") * F.count("*")).alias("squares"),
     )
+    return summary.toArrow().sort_by("bucket").to_pandas()
 
 
-def _best_cuts(levels: list[Row]) -> list[int]:
-    """The indexes of the levels that open the second and the third tier."""
-    size = len(levels)
-    if size <= 3:
-        return list(range(1, size))
-    weights = np.cumsum([0, *(level.weight for level in levels)])
-    totals = np.cumsum([0.0, *(level.total for level in levels)])
-    totals -= weights * (totals[-1] / weights[-1])
+def _best_cuts(buckets: pd.DataFrame) -> tuple[list[int], np.ndarray]:
+    """The buckets that best open the later tiers, and those worth dividing, the likeliest first."""
+    size, is_divisible = len(buckets), (buckets.high > buckets.low).to_numpy()
+    if size < 3:
+        return list(range(1, size)), np.flatnonzero(is_divisible)
+    costs = _interval_costs(buckets)
+    first, second = np.triu_indices(size)
+    at_edges = costs[0, first] + costs[first, second] + costs[second, size]
+    at_edges[(first == 0) | (first == second)] = np.inf
+    best = at_edges.argmin()
 
-    def explained(start, end):
-        """What a tier takes off the total sum of squares."""
-        return (totals[end] - totals[start]) ** 2 / (weights[end] - weights[start])
+    resumed = np.arange(size) + is_divisible
+    inside = costs[0, first] + costs[resumed[first], second] + costs[resumed[second], size]
+    bounds = np.full(size, np.inf)
+    np.minimum.at(bounds, first, inside)
+    np.minimum.at(bounds, second, inside)
+    promising = np.flatnonzero(is_divisible & (bounds * (1 + TOLERANCE) < at_edges[best]))
+    return [first[best], second[best]], promising[bounds[promising].argsort()]
 
-    def best_after(first: int) -> tuple[float, int, int]:
-        seconds = np.arange(first + 1, size)
-        gains = explained(0, first) + explained(first, seconds) + explained(seconds, size)
-        return gains.max(), first, int(seconds[gains.argmax()])
 
-    return list(max(map(best_after, range(1, size - 1)))[1:])
+def _interval_costs(buckets: pd.DataFrame) -> np.ndarray:
+    """The sum of squares of a tier from each bucket up to, but without, each later one."""
+    weights, squares = buckets.weight.to_numpy(), buckets.squares.to_numpy()
+    means = buckets.total.to_numpy() / weights
+    costs = np.zeros((len(buckets) + 1, len(buckets) + 1))
+    for start in range(len(buckets)):
+        own, gaps = weights[start:], means[start:] - means[start]
+        about_start = np.cumsum(squares[start:] + own * gaps**2)
+        costs[start, start + 1 :] = about_start - np.cumsum(own * gaps) ** 2 / np.cumsum(own)
+    return costs
