@@ -52,6 +52,10 @@ class StoredSegments:
         nearest = F.expr(f"inline(array(array_min(array({options}))))")
         return scaled.select("*", nearest).withColumn("distance", F.sqrt("_square")).drop("_square")
 
+    def label(self, cleaned: DataFrame) -> DataFrame:
+        """Add only ``cluster_id`` to listings that are not scaled yet."""
+        return self.assign(self.scaling.transform(cleaned)).select(*cleaned.columns, "cluster_id")
+
     def refine(self, scaled: DataFrame, max_iterations: int = MAX_ITERATIONS) -> "Refinement":
         """Move each centre to the mean of its points until they settle; one without points stays.
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens.models.scaling import NumericScaling
 from flatlens.models.split import split_priced, train_rows
@@ -10,15 +11,22 @@ from flatlens.models.stored_segments import StoredSegments
 from flatlens.operators.amenities import with_amenity_score
 from flatlens.operators.cleaning import priced
 from flatlens.operators.duplicates import SAME_OFFER, distinct_offers
+from flatlens.operators.market import listings_by_district
 from flatlens.plans import stages
 from flatlens.recommend.candidates import candidate_figures
 from flatlens.recommend.engine import Buyer, recommend, recommend_to
+from flatlens.recommend.reach import segment_reach
 from flatlens.recommend.scoring import SCORE_COLUMNS, TOP_COUNT
 from flatlens.recommend.unmatched import explain_unmatched
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
 
 
+def _stored_segments(spark: SparkSession, data_dir: str) -> StoredSegments:
+    scaling = NumericScaling.fit(train_rows(split_priced(stages.cleaned_listings(spark, data_dir))))
+    return StoredSegments.of(load(spark, data_dir, "segment_centers"), scaling)
+
+
 def recommend_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -54,9 +62,7 @@ def recommend_with_segments(
     cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
     enriched = with_amenity_score(cleaned, load(spark, data_dir, "neighborhood_amenities"))
     profiles = load(spark, data_dir, "buyer_profiles")
-    scaling = NumericScaling.fit(train_rows(split_priced(cleaned)))
-    stored = StoredSegments.of(load(spark, data_dir, "segment_centers"), scaling)
-    offers = stored.assign(scaling.transform(enriched))
+    offers = _stored_segments(spark, data_dir).label(enriched)
     return stages.save_recommendations(offers, cleaned, profiles, output).select(
         "profile_id", "score_rank", "id", "listing_id", "cluster_id", *SCORE_COLUMNS
     )
@@ -98,6 +104,54 @@ def recommend_single_buyer(
     )
 
 
+def recommend_buyer_full_score(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    budget_vnd: float = 3e9,
+    target_bedrooms: int = 2,
+    target_area_m2: float = 65.0,
+    preferred_cluster: int | None = 0,
+    districts: Sequence[str] = (),
+    busiest_districts: int = 2,
+    count: int = TOP_COUNT,
+) -> DataFrame:
+    """Answer one buyer's search with the full score: price, size, segment and amenities.
+
+    Without ``districts``, searches the ``busiest_districts``, or anywhere if that is 0. Saves
+    ``recommendations`` with all listing columns and the score's parts.
+    """
+    if not districts and busiest_districts:
+        ranking = listings_by_district(stages.cleaned_listings(spark, data_dir))
+        busiest = ranking.where(F.col("count_rank") <= busiest_districts).select("district_clean")
+        districts = [name for (name,) in busiest.collect()]
+    buyer = Buyer(budget_vnd, target_bedrooms, target_area_m2, districts, preferred_cluster)
+    enriched = priced(stages.enriched_listings(spark, data_dir))
+    best = recommend_to(buyer, _stored_segments(spark, data_dir).label(enriched), count)
+    saved = OutputFolder(spark, output_dir).table("recommendations", best)
+    return saved.select(
+        "score_rank",
+        "id",
+        "listing_id",
+        "district_clean",
+        "ward",
+        "total_price",
+        "area_m2",
+        "bedrooms",
+        "amenity_score",
+        "cluster_id",
+        *SCORE_COLUMNS,
+    )
+
+
+def preferred_segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell buyers whether their preferred segment holds a candidate, and else which one does."""
+    stored = _stored_segments(spark, data_dir)
+    offers = stored.label(priced(stages.cleaned_listings(spark, data_dir)))
+    return segment_reach(offers, load(spark, data_dir, "buyer_profiles"), stored.centers)
+
+
 def profile_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every buyer how many listings pass their hard filters, and in what price range."""
     profiles = load(spark, data_dir, "buyer_profiles")
