@@ -4,15 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flatlens.operators.amenities import with_amenity_score
+from flatlens.operators.amenities import WARD, ward_means, with_amenity_score
 from flatlens.operators.cleaning import clean, drop_log, with_decision
 from flatlens.operators.grouping import latest_per_key
-from flatlens.schemas import LISTINGS, TEXT
+from flatlens.operators.joins import lookup_join
+from flatlens.operators.membership import key_filter
+from flatlens.schemas import DOUBLE, LISTINGS, LONG, TEXT, struct_of
+from flatlens.sources.tables import local_table
 from flatlens.sources.versioned import AppendTable, KeyedTable
 
 _STORED = StructType([*LISTINGS, StructField("change_type", TEXT)])
 _EXPORT_VERSION = 0
 
+# What a refresh builds on: the score of each ward and, in a row of its own, the last merge.
+_BASIS = struct_of(district_clean=TEXT, ward=TEXT, amenity_score=DOUBLE, last_merge=LONG)
+
+# Means of the same ratings can differ by this share when they are summed in another order.
+_ROUNDING = 1e-13
+
 
 def latest_crawl(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """The most recently crawled row of each advert; ties go to the larger ``id``."""
@@ -38,7 +47,8 @@ class ListingStore:
         """Store the delivered rows that are newer than what is stored.
 
         At the same crawl time a delivery beats the export, and the larger id wins between
-        deliveries. That order is total, so repeats, order and batching make no difference.
+        deliveries. That order is total, so repeats, order and batching make no difference. A
+        delivery with nothing new writes nothing.
         """
         versions = self.table.versions()
         if not versions:
@@ -50,28 +60,50 @@ class ListingStore:
         is_newer = F.col("_stored").isNull() | (_precedence(F.lit(True)) > F.col("_stored"))
         winners = latest_crawl(delivery).join(stored, "listing_id", "left").where(is_newer)
         relation = F.when(change != "inserted", "updated").otherwise("inserted")
-        self.table.commit(versions[-1] + 1, winners.withColumn("change_type", relation))
+        if not delivery.join(stored, "listing_id", "left").where(is_newer).isEmpty():
+            self.table.commit(versions[-1] + 1, winners.withColumn("change_type", relation))
 
     def refresh_cleaned(self, amenities: DataFrame) -> DataFrame:
-        """Apply the merges that the cleaned, enriched table has not seen, and return that table.
+        """Make the cleaned, enriched table equal a full rebuild, and return it.
 
-        An advert whose new version breaks a rule is removed and logged.
+        Only adverts that were merged since the last refresh, or whose ward's score has changed, are
+        written. One whose new version breaks a rule is removed and logged. Each refresh first
+        records what it builds on, so an interrupted one is finished before the next begins.
         """
-
-        def enriched(rows: DataFrame) -> DataFrame:
-            return with_amenity_score(clean(rows.drop("change_type")), amenities)
-
         export = self.table.rows_of(_EXPORT_VERSION)
-        cleaned = KeyedTable(
-            self.spark, f"{self.folder}/cleaned_listings", enriched(export).schema, ["listing_id"]
-        )
+        schema = _enriched(export, amenities).schema
+        cleaned = KeyedTable(self.spark, f"{self.folder}/cleaned_listings", schema, ["listing_id"])
         log = AppendTable(self.spark, f"{self.folder}/cleaning_log", drop_log(export).schema)
-        for version in sorted(set(self.table.versions()) - set(cleaned.versions())):
-            merged = self.table.rows_of(version)
-            log.commit(version, drop_log(merged))
-            cleaned.commit(version, enriched(merged), replacing=merged)
+        for merge in sorted(set(self.table.versions()) - set(log.versions())):
+            log.commit(merge, drop_log(self.table.rows_of(merge)))
+
+        bases = AppendTable(self.spark, f"{self.folder}/refresh_bases", _BASIS)
+        marker = local_table(self.spark, [(None, None, None, self.table.versions()[-1])], _BASIS)
+        current = marker.unionByName(ward_means(amenities, "amenity_score"), True)
+        recorded = bases.versions()
+        if not recorded or _differ(bases.rows_of(recorded[-1]), current):
+            bases.commit(max([*recorded, *cleaned.versions()], default=-1) + 1, current)
+
+        for refresh in sorted(set(bases.versions()) - set(cleaned.versions())):
+            basis = bases.rows_of(refresh)
+            if refresh - 1 in bases.versions():
+                outdated = self._outdated(bases.rows_of(refresh - 1), basis)
+            else:
+                outdated = self.table.read(_last_merge(basis))
+            cleaned.commit(refresh, _enriched(outdated, basis), replacing=outdated)
         return cleaned.read()
 
+    def _outdated(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The stored adverts whose cleaned row differs between two bases."""
+        first, last = _last_merge(before) + 1, _last_merge(after)
+        merged = self.table.newest_of(range(first, last + 1))
+        wards, ward = _changed_wards(before, after), F.xxhash64(*WARD).alias("ward_hash")
+        if wards.isEmpty():
+            return merged
+        suspected = self.table.read(last).where(key_filter(wards.select(ward))(ward))
+        rated = lookup_join(suspected, wards, WARD, spread_by="id", how="left_semi")
+        return merged.unionByName(rated.join(merged, "listing_id", "left_anti"))
+
     def cleaned_changes(self, amenities: DataFrame) -> DataFrame:
         """What the deliveries did to each advert of the cleaned table, compared with the export."""
 
@@ -99,3 +131,26 @@ class ListingStore:
 
 def _precedence(is_delivered: Column) -> Column:
     return F.struct("crawled_at", is_delivered.alias("is_delivered"), "id")
+
+
+def _enriched(stored: DataFrame, amenities: DataFrame) -> DataFrame:
+    return with_amenity_score(clean(stored.drop("change_type")), amenities)
+
+
+def _last_merge(basis: DataFrame) -> int:
+    return basis.dropna(subset="last_merge").first().last_merge
+
+
+def _changed_wards(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The wards whose score was added, removed or changed."""
+    old, new = F.col("old"), F.col("new")
+    earlier, later = (
+        basis.select(*WARD, F.col("amenity_score").alias(name)).dropna()
+        for name, basis in (("old", before), ("new", after))
+    )
+    is_same = F.coalesce(F.abs(old - new) <= _ROUNDING * F.abs(old), F.lit(False))
+    return earlier.join(later, WARD, "full").where(~is_same).select(*WARD)
+
+
+def _differ(before: DataFrame, after: DataFrame) -> bool:
+    return _last_merge(before) != _last_merge(after) or not _changed_wards(before, after).isEmpty()

@@ -41,7 +41,7 @@ def refresh_cleaned_listings(
 ) -> DataFrame:
     """Update the cleaned table from new crawls; tell what was added, replaced, removed or rejected.
 
-    Keeps ``stored_listings``, ``cleaned_listings`` and ``cleaning_log``.
+    Keeps ``stored_listings``, ``cleaned_listings``, ``cleaning_log`` and ``refresh_bases``.
     """
     amenities = load(spark, data_dir, "neighborhood_amenities")
     store = _merged_store(spark, data_dir, output_dir)

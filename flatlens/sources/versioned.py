@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlens.operators.membership import with_keys
 from flatlens.schemas import BOOLEAN, LONG, struct_of, with_absent_columns
 from flatlens.sources import storage
 from flatlens.sources.tables import local_table
@@ -19,10 +20,23 @@ _BOOKKEEPING = struct_of(_version=LONG, _is_removal=BOOLEAN)
 
 
 class _Commits:
-    """A folder of numbered Parquet folders."""
+    """Numbered Parquet folders, sorted by ``order`` and with Bloom filters on ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.path, self.schema, self._order = spark, path, schema, order
+        self._options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
+        }
+        self._created: list[storage.OwnFolder] = []
 
     def complete(self, up_to: int | None = None) -> list[int]:
         markers = storage.matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
@@ -31,9 +45,18 @@ class _Commits:
 
     def write(self, version: int, rows: DataFrame) -> None:
         folder = self._folder(version)
-        if not storage.exists(self.spark, f"{folder}/_SUCCESS"):
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if storage.exists(self.spark, f"{folder}/_SUCCESS"):
+            return
+        if not storage.exists(self.spark, folder):
+            self._created.append(storage.OwnFolder(self.spark, folder))
+        ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+        writer = ordered.select(*self.schema.names).write.options(**self._options)
+        writer.parquet(folder, mode="overwrite")
+
+    def expire(self, keep: int) -> None:
+        """Remove the folders that this object created, all but the newest ``keep``."""
+        while len(self._created) > keep:
+            self._created.pop(0).remove()
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         if not versions:
@@ -54,9 +77,17 @@ class AppendTable:
         """Add ``rows``, unless this version has been committed before."""
         self._commits.write(version, rows)
 
+    def versions(self) -> list[int]:
+        """The committed versions, oldest first."""
+        return self._commits.complete()
+
+    def rows_of(self, version: int) -> DataFrame:
+        """The rows that one commit added."""
+        return self._commits.read([version])
+
     def read(self) -> DataFrame:
         """All committed rows."""
-        return self._commits.read(self._commits.complete())
+        return self._commits.read(self.versions())
 
 
 class KeyedTable:
@@ -64,7 +95,9 @@ class KeyedTable:
 
     A commit writes only its changes, so its cost does not grow with the table. Every
     ``compact_after`` commits the table is also written whole, which bounds what a read must merge.
-    Nothing is ever deleted: expiring older folders is left to the storage's retention policy.
+    A run keeps the last two whole copies that it wrote; expiring those of earlier runs is left to
+    the storage's retention policy. Files are sorted by ``order``, by default the keys, and have
+    Bloom filters on the keys, so that reads can skip most of them by either.
     """
 
     def __init__(
@@ -74,10 +107,12 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_after: int = 16,
+        order: Sequence[str] = (),
     ) -> None:
         self.schema, self.keys, self.compact_after = schema, list(keys), compact_after
-        self._changes = _Commits(spark, f"{path}/changes", StructType([*schema, *_BOOKKEEPING]))
-        self._snapshots = _Commits(spark, f"{path}/snapshots", schema)
+        logged, layout = StructType([*schema, *_BOOKKEEPING]), (keys, order or keys)
+        self._changes = _Commits(spark, f"{path}/changes", logged, *layout)
+        self._snapshots = _Commits(spark, f"{path}/snapshots", schema, *layout)
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
@@ -92,6 +127,7 @@ class KeyedTable:
         self._changes.write(version, changes.withColumn("_version", F.lit(version).cast(LONG)))
         if len(self._layers(version)[1]) >= self.compact_after:
             self._snapshots.write(version, self.read(version))
+            self._snapshots.expire(keep=2)
 
     def rows_of(self, version: int) -> DataFrame:
         """The rows that one commit put in."""
@@ -106,11 +142,18 @@ class KeyedTable:
             base, later = self._live(self._changes.read(later[:1])), later[1:]
         if not later:
             return base
-        changes = self._changes.read(later)
+        untouched = base.join(self._changes.read(later), self.keys, "left_anti")
+        return self.newest_of(later).unionByName(untouched)
+
+    def newest_of(self, versions: Sequence[int]) -> DataFrame:
+        """What these commits, taken together, put in."""
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        untouched = base.join(changes, self.keys, "left_anti")
-        return self._live(newest).unionByName(untouched)
+        aged = self._changes.read(versions).withColumn("_age", age)
+        return self._live(aged.where(F.col("_age") == 1).drop("_age"))
+
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows with the keys of the stored ``wanted``, for a table with one key column."""
+        return with_keys(self.read(as_of), wanted.select(*self.keys))
 
     def _layers(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the commits made since."""

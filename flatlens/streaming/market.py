@@ -12,7 +12,7 @@ from flatlens.operators.amenities import with_amenity_score
 from flatlens.operators.cleaning import with_decision
 from flatlens.operators.market import MIN_RANKED_LISTINGS
 from flatlens.operators.recrawls import latest_crawl
-from flatlens.recommend.candidates import candidate_figures
+from flatlens.recommend.candidates import candidate_figures, within_reach
 from flatlens.recommend.engine import recommend
 from flatlens.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct_of
 from flatlens.sources.outputs import OutputFolder
@@ -24,6 +24,8 @@ from flatlens.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
 # Prices are summed as decimals, so that withdrawing one leaves no rounding residue behind.
 _EXACT = DecimalType(38, 9)
 
+_BY_PRICE = ["total_price"]
+
 _DISTRICT_PRICES = struct_of(
     district_clean=TEXT, listing_count=LONG, mean_price=DOUBLE, is_ranked=BOOLEAN, price_sum=_EXACT
 )
@@ -67,10 +69,10 @@ def stream_district_prices(
 
     def save_batch(version: int, changed: DataFrame) -> None:
         counted = changed.dropna(subset=["district_clean", "price_per_m2"])
-        replaced = adverts.read(version - 1).join(changed, "listing_id", "left_semi")
-        moves = entries(counted, 1).union(entries(replaced, -1))
+        replaced = adverts.lookup(changed, as_of=version - 1)
+        moves = materialize(entries(counted, 1).union(entries(replaced, -1)))
         touched = moves.select("district_clean").distinct()
-        before = districts.read(version - 1).join(touched, "district_clean", "left_semi")
+        before = districts.lookup(touched, as_of=version - 1)
         count, total = F.sum("listing_count"), F.sum("price_sum")
         after = (
             moves.union(before.select(*moves.columns))
@@ -98,9 +100,9 @@ def stream_recommendations(
 ) -> DataFrame:
     """Keep every buyer's five best newly crawled listings current as adverts arrive and change.
 
-    Only buyers for whom a new or a replaced version is a candidate are ranked again. Keeps
-    ``recommendations``, and the ``offers`` that they are chosen from, under
-    ``live_recommendations``.
+    Only buyers for whom a new or a replaced version is a candidate are ranked again, and only
+    against the offers in their districts and price ranges. Keeps ``recommendations``, and the
+    ``offers`` that they are chosen from, under ``live_recommendations``.
     """
     output = OutputFolder(spark, output_dir).subfolder("live_recommendations")
     amenities = load(spark, data_dir, "neighborhood_amenities")
@@ -111,17 +113,23 @@ def stream_recommendations(
     def as_offers(versions: DataFrame) -> DataFrame:
         return with_amenity_score(versions.dropna(subset=["price_per_m2"]), amenities)
 
-    offers = KeyedTable(spark, f"{output.path}/offers", as_offers(latest).schema, ["listing_id"])
+    offers = KeyedTable(
+        spark, f"{output.path}/offers", as_offers(latest).schema, ["listing_id"], order=_BY_PRICE
+    )
     lists = KeyedTable(spark, f"{output.path}/recommendations", _RECOMMENDATIONS, ["profile_id"])
 
     def save_batch(version: int, changed: DataFrame) -> None:
         offers.commit(version, as_offers(changed), replacing=changed)
-        affected = profiles
-        if version > 0:
-            replaced = offers.read(version - 1).join(changed, "listing_id", "left_semi")
-            reached = candidate_figures(offers.rows_of(version).unionByName(replaced), profiles)
-            affected = materialize(profiles.join(reached, "profile_id", "left_semi"))
-        lists.commit(version, recommend(offers.read(version), affected), replacing=affected)
+        moved = offers.rows_of(version)
+        if version == offers.versions()[0]:
+            lists.commit(version, recommend(moved, profiles))
+            return
+        moved = moved.unionByName(offers.lookup(changed, as_of=version - 1))
+        reached = candidate_figures(moved, profiles)
+        affected = materialize(profiles.join(reached, "profile_id", "left_semi"))
+        if not affected.isEmpty():
+            nearby = within_reach(offers.read(version), affected)
+            lists.commit(version, recommend(nearby, affected), replacing=affected)
 
     catch_up(latest, output, save_batch)
     return lists.read()

@@ -58,14 +58,18 @@ def catch_up(
     """Pass each micro-batch's new or changed rows to ``save_batch`` until no input is left.
 
     After a stop the last batch comes again under the same number, so ``save_batch`` should commit
-    to versioned tables. Offsets and state are kept beside them, in ``output``.
+    to versioned tables. Offsets and state are kept beside them, in ``output``. Batches that change
+    nothing are skipped, and a batch's scratch tables are deleted when it ends.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch up front commits its state exactly once, however often it is then
         # read, and also when every table already has this version and nothing reads it.
-        with storage.materialized(batch) as rows:
-            save_batch(batch_id, rows)
+        # It is read back outside the query's own session, in which adaptive execution is off.
+        with storage.scratch_scope():
+            rows = storage.materialize(batch, reader=stream.sparkSession)
+            if not rows.isEmpty():
+                save_batch(batch_id, rows)
 
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
