@@ -1,17 +1,21 @@
 """The command line: ``python -m flatlens JOB DATA_DIR [options]``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from flatlens.catalog import JOBS
 from flatlens.session import build_session
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's parameter if it is a number or text, or a sequence of these."""
+    """Offer a parameter that is a number or text, a sequence of these, or a group of settings."""
+    if dataclasses.is_dataclass(parameter.annotation):
+        for setting in inspect.signature(parameter.annotation).parameters.values():
+            _add_option(parser, setting)
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind in (str, int, float):
         parser.add_argument(
@@ -39,6 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_arguments(job: Callable, options: dict) -> dict:
+    """The parsed options, with single settings gathered into the groups that the job takes."""
+    arguments = dict(options)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if dataclasses.is_dataclass(group := parameter.annotation):
+            arguments[name] = group(*(arguments.pop(f.name) for f in dataclasses.fields(group)))
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
@@ -46,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("flatlens").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **options)
+    result = job(spark, **job_arguments(job, options))
     if result_path:
         result.write.parquet(result_path)
         result = spark.read.parquet(result_path)

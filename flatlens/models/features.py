@@ -1,53 +1,90 @@
 """The feature preparation that price models and segments share."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from flatlens.models.scaling import NUMERIC_FEATURES, NumericFeature, NumericScaling
-from flatlens.models.split import TEST_SHARE, split_priced, train_rows
+from flatlens.models.split import FOLD_COUNT, SEED, TEST_SHARE, split_priced, train_rows
 from flatlens.models.vocabulary import INDEX_COLUMNS, MIN_CATEGORY_ROWS, Vocabulary
 from flatlens.operators.cleaning import clean
 from flatlens.parallel import concurrently
 from flatlens.schemas import INT, TEXT, struct_of
 from flatlens.sources.outputs import OutputFolder
-from flatlens.sources.storage import materialize
+from flatlens.sources.storage import materialize, materialized
 from flatlens.sources.tables import local_table, read_document
 
 MODEL_INPUTS = (*NUMERIC_FEATURES, *INDEX_COLUMNS)
 
-# MLlib sends a weight per feature to every executor: 8 MB per model or centre at this limit.
-MAX_IN_MEMORY_FEATURES = 1_000_000
+
+@dataclass(frozen=True)
+class Inputs:
+    """The columns of the cleaned listings that a model sees."""
+
+    numeric: Sequence[str] = NUMERIC_FEATURES
+    categorical: Sequence[str] = tuple(INDEX_COLUMNS)
+
+    @property
+    def columns(self) -> list[str]:
+        """All inputs, each once."""
+        return list(dict.fromkeys([*self.numeric, *self.categorical]))
+
+    def check(self, cleaned: DataFrame) -> None:
+        """Refuse inputs that ``cleaned`` lacks or that give the target away."""
+        numbers = {f.name for f in cleaned.schema if isinstance(f.dataType, NumericType)}
+        faults = {
+            "unknown": set(self.columns) - set(cleaned.columns),
+            "not numeric": set(self.numeric) - numbers,
+            "the target": {"price_per_m2"} & set(self.columns),
+        }
+        for fault, names in faults.items():
+            if names:
+                raise ValueError(f"Model inputs that are {fault}: {', '.join(sorted(names))}")
+        if not self.columns:
+            raise ValueError("A model needs at least one input")
+
+
+def entry(feature_index: int, value: Column) -> Column:
+    """One more element for ``FeaturePreparation.entries``."""
+    return F.struct(F.lit(feature_index).alias("feature_index"), value.alias("value"))
 
 
 @dataclass(frozen=True)
 class FeaturePreparation:
-    """How to fill, scale and index the twelve model inputs, as learned from training rows."""
+    """How to fill, scale and index the model inputs, as learned from training rows."""
 
     scaling: NumericScaling
     vocabulary: Vocabulary
 
     @classmethod
     def fit(
-        cls, train: DataFrame, min_category_rows: int = MIN_CATEGORY_ROWS
+        cls, train: DataFrame, min_category_rows: int = MIN_CATEGORY_ROWS, inputs: Inputs = Inputs()
     ) -> "FeaturePreparation":
         """Learn from cleaned listings. An absent input column counts as all null."""
+        numeric, categorical = tuple(inputs.numeric), tuple(inputs.categorical)
         parts = [
-            lambda: NumericScaling.fit(train),
-            lambda: Vocabulary.fit(train, len(NUMERIC_FEATURES), min_category_rows),
+            lambda: NumericScaling.fit(train, numeric),
+            lambda: Vocabulary.fit(train, len(numeric), min_category_rows, categorical),
         ]
         return cls(*concurrently(train.sparkSession, parts))
 
+    @property
+    def index_columns(self) -> list[str]:
+        """The columns that hold the feature index of each categorical input."""
+        return self.vocabulary.index_columns
+
     @property
     def columns(self) -> list[str]:
         """The names of the columns that ``encode`` adds."""
-        return [*self.scaling.columns, *INDEX_COLUMNS.values()]
+        return [*self.scaling.columns, *self.index_columns]
 
     def encode(self, cleaned: DataFrame) -> DataFrame:
-        """Add the nine ``z_`` columns and the three index columns."""
+        """Add a ``z_`` column for each numeric input and an index column for each other."""
         return self.scaling.transform(self.vocabulary.transform(cleaned))
 
     def encode_once(self, inputs: DataFrame) -> DataFrame:
@@ -60,11 +97,6 @@ class FeaturePreparation:
         last_index = self.vocabulary.categories.agg(F.max("feature_index")).first()[0]
         return len(self.scaling.features) if last_index is None else last_index + 1
 
-    @property
-    def fits_in_memory(self) -> bool:
-        """Whether a model with a weight per feature is small enough to send to every executor."""
-        return self.feature_count <= MAX_IN_MEMORY_FEATURES
-
     def entries(self) -> Column:
         """An encoded row's vector as an array of ``feature_index`` and ``value``; the rest is 0."""
         indexes, values = self._sparse_parts()
@@ -84,7 +116,8 @@ class FeaturePreparation:
         return encoded.withColumn("features", parsed.vector)
 
     def _sparse_parts(self) -> tuple[Column, Column]:
-        numbers, seen = self.scaling.columns, F.array_compact(F.array(*INDEX_COLUMNS.values()))
+        numbers = self.scaling.columns
+        seen = F.array_compact(F.array(*self.index_columns).cast("array<int>"))
         ones = F.array_repeat(F.lit(1.0), F.array_size(seen))
         return F.concat(F.lit(list(range(len(numbers)))), seen), F.concat(F.array(*numbers), ones)
 
@@ -96,22 +129,24 @@ class FeaturePreparation:
             [(index, f.name, f.name, "numeric") for index, f in enumerate(self.scaling.features)],
             struct_of(feature_index=INT, feature_name=TEXT, source_column=TEXT, kind=TEXT),
         )
-        one_column = indicators.where(F.col("source_column") == "direction_clean")
+        one_column = indicators.where(F.col("source_column").isin(*self.vocabulary.columns[:1]))
         all_rows = one_column.agg(F.zeroifnull(F.sum("train_rows"))).scalar()
         covering_all = {"category": F.lit(None).cast(TEXT), "train_rows": all_rows}
         return numeric.withColumns(covering_all).unionByName(indicators)
 
     def save(self, folder: OutputFolder) -> None:
         """Write the preparation into a folder of its own."""
-        folder.document("scaling", {"features": list(map(asdict, self.scaling.features))})
+        features = list(map(asdict, self.scaling.features))
+        folder.document("scaling", {"features": features, "categorical": self.vocabulary.columns})
         folder.table("categories", self.vocabulary.categories)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeaturePreparation":
         """Read what ``save`` wrote."""
-        saved = read_document(spark, f"{path}/scaling.json")["features"]
-        scaling = NumericScaling(tuple(NumericFeature(**feature) for feature in saved))
-        return cls(scaling, Vocabulary(spark.read.parquet(f"{path}/categories.parquet")))
+        saved = read_document(spark, f"{path}/scaling.json")
+        scaling = NumericScaling(tuple(NumericFeature(**feature) for feature in saved["features"]))
+        categories = spark.read.parquet(f"{path}/categories.parquet")
+        return cls(scaling, Vocabulary(categories, tuple(saved.get("categorical", INDEX_COLUMNS))))
 
 
 @dataclass(frozen=True)
@@ -120,6 +155,7 @@ class FeatureMatrix:
 
     rows: DataFrame
     preparation: FeaturePreparation
+    fold_count: int = FOLD_COUNT
 
     @classmethod
     def build(
@@ -127,17 +163,26 @@ class FeatureMatrix:
         cleaned: DataFrame,
         test_share: float = TEST_SHARE,
         min_category_rows: int = MIN_CATEGORY_ROWS,
+        *,
+        inputs: Inputs = Inputs(),
+        seed: int = SEED,
+        fold_count: int = FOLD_COUNT,
     ) -> "FeatureMatrix":
-        """Encode once into a narrow table, which every fit then reads instead of the listings."""
-        inputs = model_inputs(cleaned, test_share)
-        preparation = FeaturePreparation.fit(train_rows(inputs), min_category_rows)
-        return cls(preparation.encode_once(inputs), preparation)
+        """Read the listings once, into a narrow encoded table that every fit then starts from."""
+        split = split_priced(cleaned, test_share, seed, fold_count)
+        with materialized(_narrowed(split, inputs)) as rows:
+            preparation = FeaturePreparation.fit(train_rows(rows), min_category_rows, inputs)
+            return cls(preparation.encode_once(rows), preparation, fold_count)
 
 
 def model_inputs(cleaned: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """The priced listings with their split, cut down to what models need."""
-    target = ["price_per_m2", "split", "fold"]
-    return split_priced(cleaned, test_share).select("id", "listing_id", *target, *MODEL_INPUTS)
+    return _narrowed(split_priced(cleaned, test_share), Inputs())
+
+
+def _narrowed(split: DataFrame, inputs: Inputs) -> DataFrame:
+    names = ["id", "listing_id", "price_per_m2", "split", "fold", *inputs.columns]
+    return split.select(*dict.fromkeys(names))
 
 
 def delivered_inputs(deliveries: DataFrame) -> DataFrame:

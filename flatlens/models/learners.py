@@ -1,29 +1,26 @@
 """The learners behind the price models.
 
-Each has the same four methods. ``fit`` learns the ``label`` column of encoded listings, giving a
-constant ``Median`` where there is nothing else to learn. ``transform`` adds the estimate as
-``prediction``. ``save`` and ``load`` keep the fit in a folder.
+Each has the same four methods. ``fit`` learns the label of a training set. ``transform`` adds the
+estimate to encoded listings as ``prediction``. ``save`` and ``load`` keep the fit in a folder.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.models import wide
 from flatlens.models.features import FeaturePreparation
+from flatlens.models.forest import SUBTREE_ROWS, Binning, GrownForest, Growth
+from flatlens.models.linear import least_squares
 from flatlens.models.split import SEED
-from flatlens.models.training import spread_evenly
-from flatlens.models.vocabulary import INDEX_COLUMNS
+from flatlens.models.training import CategoryEffects, TrainingSet
 from flatlens.models.weights import WeightTable
-from flatlens.operators.joins import lookup_join
 from flatlens.operators.quantiles import exact_quantiles
-from flatlens.operators.statistics import varies
 from flatlens.sources.outputs import OutputFolder
-from flatlens.sources.storage import checkpoint, materialize
+from flatlens.sources.storage import checkpoint
 from flatlens.sources.tables import read_document
 
 
@@ -34,8 +31,8 @@ class Median:
     value: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "Median":
-        found = exact_quantiles(train, "label", {"median": 0.5}).select("median").collect()
+    def fit(cls, training: TrainingSet) -> "Median":
+        found = exact_quantiles(training.rows, "label", {"median": 0.5}).select("median").collect()
         return cls(found[0].median if found else None)
 
     def transform(self, encoded: DataFrame) -> DataFrame:
@@ -53,35 +50,11 @@ class Median:
 class LeastSquares:
     """A linear model of the full feature vector, with an intercept."""
 
-    # Up to this width one pass that sums a dense Gram matrix beats some fifty of L-BFGS.
-    MAX_DIRECT_FEATURES = 1500
-
-    # The indicators of a column always sum to one, so the exact solution is not unique. A ridge
-    # this far below the label's spread picks the smallest one without changing the fit.
-    TIE_BREAKING_RIDGE = 1e-9
-
-    # The fit takes few passes, so smaller tasks pay off than for trees.
-    MIN_TASK_ROWS = 5_000
-
     weights: WeightTable
 
     @classmethod
-    def fit(cls, train: DataFrame, preparation: FeaturePreparation) -> "Learner":
-        labels = _label_summary(train)
-        if not labels.vary:
-            return Median(labels.mean)
-        if not preparation.fits_in_memory:
-            return cls(wide.least_squares(train, preparation))
-        is_narrow = preparation.feature_count <= cls.MAX_DIRECT_FEATURES
-        regression = LinearRegression(
-            solver="normal" if is_narrow else "l-bfgs",
-            regParam=cls.TIE_BREAKING_RIDGE * labels.spread,
-            maxIter=1000,
-            tol=1e-8,
-        )
-        vectors = preparation.with_vectors(spread_evenly(train, labels.rows, cls.MIN_TASK_ROWS))
-        model = regression.fit(checkpoint(vectors.select("features", "label")))
-        return cls(WeightTable.of(model.intercept, model.coefficients.toArray(), preparation))
+    def fit(cls, training: TrainingSet) -> "LeastSquares":
+        return cls(least_squares(training.rows, training.preparation, training.labels))
 
     def transform(self, encoded: DataFrame) -> DataFrame:
         outputs = self.weights.apply(encoded, "prediction")
@@ -97,109 +70,83 @@ class LeastSquares:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the two tree ensembles.
-
-    Every further level doubles the nodes whose statistics MLlib shuffles and collects, so the
-    forest cannot grow its trees out as a single-machine one would.
-    """
+    """The two tree ensembles. Without ``forest_depth``, the forest's trees are grown out."""
 
     forest_trees: int = 200
-    forest_depth: int = 8
+    forest_depth: int | None = None
     min_leaf_rows: int = 2
+    subtree_rows: int = SUBTREE_ROWS
     boosting_trees: int = 200
     boosting_depth: int = 4
     learning_rate: float = 0.05
-    seed: int = SEED
-
-    def forest(self) -> RandomForestRegressor:
-        """Trees on bootstrap samples, with all features eligible at each split."""
-        return RandomForestRegressor(
-            numTrees=self.forest_trees,
-            maxDepth=self.forest_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+    tree_seed: int = SEED
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees on bootstrap samples, with all inputs eligible at each split."""
+
+    model: GrownForest
+    effects: CategoryEffects
 
-    def boosting(self) -> GBTRegressor:
-        """Gradient boosting on the squared error."""
-        return GBTRegressor(
-            maxIter=self.boosting_trees,
-            maxDepth=self.boosting_depth,
-            stepSize=self.learning_rate,
-            seed=self.seed,
+    @classmethod
+    def fit(cls, training: TrainingSet, settings: TreeSettings) -> "Forest":
+        (effects, table), labels = training.for_trees(), training.labels
+        binning = Binning.fit(table, effects.inputs, labels.low, labels.high)
+        growth = Growth(
+            settings.forest_trees,
+            settings.forest_depth,
+            settings.min_leaf_rows,
+            settings.tree_seed,
+            settings.subtree_rows,
         )
+        return cls(GrownForest.fit(table, labels.rows, binning, growth), effects)
 
+    def transform(self, encoded: DataFrame) -> DataFrame:
+        return self.model.transform(self.effects.attach(encoded)).drop(*self.effects.added)
 
-@dataclass(frozen=True)
-class Trees:
-    """A tree ensemble over the nine numbers and, for each category, its mean label.
+    def save(self, folder: OutputFolder) -> None:
+        self.model.save(folder)
+        self.effects.save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, preparation: FeaturePreparation) -> "Forest":
+        return cls(GrownForest.load(spark, path), CategoryEffects.load(spark, path, preparation))
 
-    Ordering categories by their mean label is how a regression tree splits them anyway. Doing it
-    up front, in a table, leaves the trees twelve features however many projects there are. The
-    means belong to the model: they are learned from the rows that it is fitted on and no others.
-    """
 
-    # A category's mean is shrunk as if it had this many more rows at the overall mean.
-    PRIOR_ROWS = 5
+@dataclass(frozen=True)
+class BoostedTrees:
+    """MLlib's gradient boosting on the squared error."""
 
     model: PipelineModel
-    effects: DataFrame
-    preparation: FeaturePreparation
+    effects: CategoryEffects
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        preparation: FeaturePreparation,
-        ensemble: RandomForestRegressor | GBTRegressor,
-    ) -> "Learner":
-        labels = _label_summary(train)
-        if not labels.vary:
-            return Median(labels.mean)
-        effect = F.sum(F.col("label") - labels.mean) / (F.count("*") + cls.PRIOR_ROWS)
-        indexes = F.explode(F.array(*INDEX_COLUMNS.values())).alias("feature_index")
-        effects = materialize(
-            train.select("label", indexes).groupBy("feature_index").agg(effect.alias("effect"))
+    def fit(cls, training: TrainingSet, settings: TreeSettings) -> "BoostedTrees":
+        effects, table = training.for_trees()
+        assembler = VectorAssembler(inputCols=effects.inputs, outputCol="features")
+        boosting = GBTRegressor(
+            maxIter=settings.boosting_trees,
+            maxDepth=settings.boosting_depth,
+            stepSize=settings.learning_rate,
+            seed=settings.tree_seed,
         )
-        vectors = cls._with_vectors(train, effects, preparation)
-        table = checkpoint(spread_evenly(vectors, labels.rows).select("features", "label"))
-        return cls(Pipeline(stages=[ensemble]).fit(table), effects, preparation)
-
-    @staticmethod
-    def _with_vectors(
-        encoded: DataFrame, effects: DataFrame, preparation: FeaturePreparation
-    ) -> DataFrame:
-        added = {column: f"_{column}_effect" for column in INDEX_COLUMNS.values()}
-        for column, name in added.items():
-            encoded = lookup_join(encoded, effects.toDF(column, name), [column], spread_by="id")
-        inputs = [*preparation.scaling.columns, *added.values()]
-        filled = encoded.fillna(0.0, list(added.values()))
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return assembler.transform(filled).drop(*added.values())
+        # Each of the fit's many jobs ships the plan of its input, so that plan should be tiny.
+        vectors = checkpoint(assembler.transform(table).select("features", "label"))
+        return cls(PipelineModel([assembler, boosting.fit(vectors)]), effects)
 
     def transform(self, encoded: DataFrame) -> DataFrame:
-        vectors = self._with_vectors(encoded, self.effects, self.preparation)
-        return self.model.transform(vectors).drop("features")
+        predicted = self.model.transform(self.effects.attach(encoded))
+        return predicted.drop("features", *self.effects.added)
 
     def save(self, folder: OutputFolder) -> None:
         self.model.write().overwrite().save(f"{folder.path}/trees")
-        folder.table("category_effects", self.effects)
+        self.effects.save(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, preparation: FeaturePreparation) -> "Trees":
-        effects = spark.read.parquet(f"{path}/category_effects.parquet")
-        return cls(PipelineModel.load(f"{path}/trees"), effects, preparation)
-
-
-Learner = Median | LeastSquares | Trees
+    def load(cls, spark: SparkSession, path: str, preparation: FeaturePreparation) -> "Learner":
+        effects = CategoryEffects.load(spark, path, preparation)
+        return cls(PipelineModel.load(f"{path}/trees"), effects)
 
 
-def _label_summary(train: DataFrame) -> Row:
-    return train.agg(
-        F.count("*").alias("rows"),
-        F.avg("label").alias("mean"),
-        F.stddev_pop("label").alias("spread"),
-        varies("label").alias("vary"),
-    ).first()
+Learner = Median | LeastSquares | Forest | BoostedTrees

@@ -6,9 +6,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.functions.prices import log_price
 from flatlens.models.features import FeaturePreparation
-from flatlens.models.learners import Learner, LeastSquares, Median, Trees, TreeSettings
+from flatlens.models.learners import (
+    BoostedTrees,
+    Forest,
+    Learner,
+    LeastSquares,
+    Median,
+    TreeSettings,
+)
+from flatlens.models.training import TrainingSet
 from flatlens.sources import storage
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import read_document
@@ -39,18 +46,21 @@ class PriceRegressor:
 
     def fit(self, train: DataFrame, preparation: FeaturePreparation | None = None) -> "PriceModel":
         """Fit to priced rows encoded by ``preparation``, which only the baseline can do without."""
-        price = F.col("price_per_m2")
-        labelled = train.withColumn("label", log_price(price) if self.log_target else price)
+        return self.fit_to(TrainingSet(train, preparation, self.log_target))
+
+    def fit_to(self, training: TrainingSet) -> "PriceModel":
+        """Fit to a training set that other models may share. Equal labels give a constant."""
         if self.name == "dummy":
-            learner = Median.fit(labelled)
-        elif preparation is None:
+            learner = Median.fit(training)
+        elif training.preparation is None:
             raise ValueError(f"The {self.name} model needs a feature preparation")
+        elif training.labels.low == training.labels.high:
+            learner = Median(training.labels.low)
         elif self.name == "linear":
-            learner = LeastSquares.fit(labelled, preparation)
+            learner = LeastSquares.fit(training)
         else:
-            ensemble = self.trees.forest() if self.name == "rf" else self.trees.boosting()
-            learner = Trees.fit(labelled, preparation, ensemble)
-        return PriceModel(learner, self.log_target, preparation)
+            learner = (Forest if self.name == "rf" else BoostedTrees).fit(training, self.trees)
+        return PriceModel(learner, training.log_target, training.preparation)
 
     def prepare_and_fit(self, train: DataFrame) -> "PriceModel":
         """Fit to priced model inputs, first learning the feature preparation from them too."""

@@ -69,6 +69,8 @@ class NumericScaling:
     @classmethod
     def fit(cls, train: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> "NumericScaling":
         """Learn from the training rows. MLlib's ``Imputer`` would only approximate the medians."""
+        if not names:
+            return cls(())
         columns = _with_features(train, names).select(*(F.col(n).cast("double") for n in names))
         summaries = summarize(
             columns.unpivot([], list(names), "name", "value"),

@@ -11,7 +11,12 @@ TEST_SHARE = 0.2
 FOLD_COUNT = 5
 
 
-def split_priced(cleaned: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_priced(
+    cleaned: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    fold_count: int = FOLD_COUNT,
+) -> DataFrame:
     """The priced listings with ``log_price``, ``split`` and, for train rows, ``fold``.
 
     Both follow from a hash of the advert id alone. Copies of an advert so never straddle the
@@ -19,6 +24,8 @@ def split_priced(cleaned: DataFrame, test_share: float = TEST_SHARE, seed: int =
     """
     if not 0 <= test_share < 1:
         raise ValueError(f"test_share must be at least 0 and below 1, not {test_share}")
+    if fold_count < 2:
+        raise ValueError(f"fold_count must be at least 2, not {fold_count}")
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("listing_id").cast("string")))
     draw = F.col("_draw")
     is_test = draw < test_share * 2**32
@@ -29,7 +36,7 @@ def split_priced(cleaned: DataFrame, test_share: float = TEST_SHARE, seed: int =
             {
                 "log_price": log_price(F.col("price_per_m2")),
                 "split": F.when(is_test, "test").otherwise("train"),
-                "fold": F.when(~is_test, draw % FOLD_COUNT).cast("int"),
+                "fold": F.when(~is_test, draw % fold_count).cast("int"),
             }
         )
         .drop("_draw")

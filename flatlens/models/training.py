@@ -1,20 +1,118 @@
-"""Laying out training rows for MLlib's iterative learners."""
+"""Laying out training rows, and what several learners derive from the same ones."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
+from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from flatlens.functions.prices import log_price
+from flatlens.models.features import FeaturePreparation
+from flatlens.operators.joins import lookup_join
+from flatlens.sources.outputs import OutputFolder
+from flatlens.sources.storage import checkpoint, materialize
 
 # In a fit of hundreds of short jobs, a task with fewer rows costs more to schedule than it saves.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 2_000_000
 
+# Tasks stay small until there are this many, and grow to ``MAX_TASK_ROWS`` before more are added.
+_SMALL_TASKS = 256
+
 
 def spread_evenly(rows: DataFrame, row_count: int, min_rows: int = MIN_TASK_ROWS) -> DataFrame:
-    """The rows in equal partitions, and in an order that depends on ``id`` alone.
+    """The rows in equal partitions. Their number and order follow from the data alone.
 
-    Bootstrap samples and K-Means starts are drawn by a row's position, so a fixed layout makes
-    them repeatable, also when a lost partition is computed again.
+    MLlib samples by a row's position, so a fixed layout makes its fits the same on every cluster,
+    also when a lost partition is computed again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, ceil(row_count / min_rows)), ceil(row_count / MAX_TASK_ROWS))
+    tasks = max(1, min(_SMALL_TASKS, ceil(row_count / min_rows)), ceil(row_count / MAX_TASK_ROWS))
     return rows.repartition(tasks, "id").sortWithinPartitions("id")
+
+
+@dataclass(frozen=True)
+class CategoryEffects:
+    """Each category's mean label, less the overall mean, which trees see in place of indicators.
+
+    Ordering categories by their mean label is how a regression tree splits them anyway. Doing it
+    up front, in a table, leaves the trees one input per column however many projects there are.
+    The means are learned from the rows that the trees are fitted on and no others.
+    """
+
+    # A category's mean is shrunk as if it had this many more rows at the overall mean.
+    PRIOR_ROWS = 5
+
+    table: DataFrame
+    preparation: FeaturePreparation
+
+    @classmethod
+    def fit(cls, training: "TrainingSet") -> "CategoryEffects":
+        """Learn the effects, rounded so that the order of summation leaves no trace."""
+        effect = F.sum(F.col("label") - training.labels.mean) / (F.count("*") + cls.PRIOR_ROWS)
+        indexes = F.array(*training.preparation.index_columns).cast("array<int>")
+        uses = training.rows.select("label", F.explode(indexes).alias("feature_index"))
+        rounded = effect.cast("float").cast("double").alias("effect")
+        return cls(materialize(uses.groupBy("feature_index").agg(rounded)), training.preparation)
+
+    @property
+    def added(self) -> list[str]:
+        """The names of the columns that ``attach`` adds."""
+        return [f"_{column}_effect" for column in self.preparation.index_columns]
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that trees split on."""
+        return [*self.preparation.scaling.columns, *self.added]
+
+    def attach(self, encoded: DataFrame) -> DataFrame:
+        """Add the effect of each category; that of an unseen one is 0."""
+        for column, name in zip(self.preparation.index_columns, self.added):
+            encoded = lookup_join(encoded, self.table.toDF(column, name), [column], spread_by="id")
+        return encoded.fillna(0.0, self.added)
+
+    def save(self, folder: OutputFolder) -> None:
+        """Write the effects into a model's folder."""
+        folder.table("category_effects", self.table)
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, preparation: FeaturePreparation
+    ) -> "CategoryEffects":
+        """Read what ``save`` wrote."""
+        return cls(spark.read.parquet(f"{path}/category_effects.parquet"), preparation)
+
+
+class TrainingSet:
+    """Priced rows with their ``label``. What is derived from them is shared by concurrent fits."""
+
+    def __init__(
+        self, rows: DataFrame, preparation: FeaturePreparation | None, log_target: bool
+    ) -> None:
+        price = F.col("price_per_m2")
+        self.rows = rows.withColumn("label", log_price(price) if log_target else price)
+        self.preparation, self.log_target, self._lock = preparation, log_target, RLock()
+
+    @property
+    def labels(self) -> Row:
+        """The number of ``rows`` and their label's ``mean``, ``spread``, ``low`` and ``high``."""
+        with self._lock:
+            return self._labels
+
+    def for_trees(self) -> tuple[CategoryEffects, DataFrame]:
+        """The category effects, and a stored table of ``id``, ``label`` and the trees' inputs."""
+        with self._lock:
+            return self._tree_table
+
+    @cached_property
+    def _labels(self) -> Row:
+        figures = {"mean": F.avg, "spread": F.stddev_pop, "low": F.min, "high": F.max}
+        summaries = (figure("label").alias(name) for name, figure in figures.items())
+        return self.rows.agg(F.count("*").alias("rows"), *summaries).first()
+
+    @cached_property
+    def _tree_table(self) -> tuple[CategoryEffects, DataFrame]:
+        effects = CategoryEffects.fit(self)
+        rows = effects.attach(self.rows).select("id", "label", *effects.inputs)
+        return effects, checkpoint(spread_evenly(rows, self.labels.rows))

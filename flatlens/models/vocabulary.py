@@ -1,9 +1,10 @@
-"""Indicator features for district, direction and project.
+"""Indicator features for categorical columns, by default district, direction and project.
 
 Districts and projects grow with the market, so the vocabulary is a table that listings are joined
 to. It is never collected, as MLlib's ``StringIndexer`` would do.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.ranking import with_rank
-from flatlens.schemas import TEXT, struct_of, with_absent_columns
+from flatlens.schemas import INT, LONG, TEXT, struct_of, with_absent_columns
 from flatlens.sources.storage import materialize
+from flatlens.sources.tables import local_table
 
 # Each categorical feature, in vector order, and the column that its feature index is put in.
 INDEX_COLUMNS = {
@@ -24,9 +26,13 @@ INDEX_COLUMNS = {
 MISSING = "missing"
 MIN_CATEGORY_ROWS = 10
 
+_CATEGORIES = struct_of(
+    source_column=TEXT, category=TEXT, train_rows=LONG, kind=TEXT, feature_index=INT
+)
 
-def _with_categories(rows: DataFrame) -> DataFrame:
-    return with_absent_columns(rows, struct_of(**dict.fromkeys(INDEX_COLUMNS, TEXT)))
+
+def _with_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_absent_columns(rows, struct_of(**dict.fromkeys(columns, TEXT)))
 
 
 @dataclass(frozen=True)
@@ -37,16 +43,29 @@ class Vocabulary:
     """
 
     categories: DataFrame
+    columns: Sequence[str] = tuple(INDEX_COLUMNS)
+
+    @property
+    def index_columns(self) -> list[str]:
+        """The names of the columns that ``transform`` adds."""
+        return [INDEX_COLUMNS.get(name, f"{name}_code_index") for name in self.columns]
 
     @classmethod
     def fit(
-        cls, train: DataFrame, first_index: int, min_rows: int = MIN_CATEGORY_ROWS
+        cls,
+        train: DataFrame,
+        first_index: int,
+        min_rows: int = MIN_CATEGORY_ROWS,
+        columns: Sequence[str] = tuple(INDEX_COLUMNS),
     ) -> "Vocabulary":
         """Number the features from ``first_index``: by column, then by name, the pool last."""
+        if not columns:
+            return cls(local_table(train.sparkSession, [], _CATEGORIES), columns)
         is_frequent = F.col("train_rows") >= min_rows
         counts = materialize(
-            _with_categories(train)
-            .unpivot([], list(INDEX_COLUMNS), "source_column", "category")
+            _with_categories(train, columns)
+            .select(*(F.col(name).cast(TEXT) for name in columns))
+            .unpivot([], list(columns), "source_column", "category")
             .fillna(MISSING)
             .groupBy("source_column", "category")
             .agg(F.count("*").alias("train_rows"))
@@ -54,24 +73,25 @@ class Vocabulary:
         )
         pools = counts.where(~is_frequent).select("source_column", "kind").distinct()
         features = counts.where(is_frequent).unionByName(pools, allowMissingColumns=True)
-        column_no = F.array_position(F.lit(list(INDEX_COLUMNS)), F.col("source_column"))
+        column_no = F.array_position(F.lit(list(columns)), F.col("source_column"))
         numbered = with_rank(features, [column_no, "kind", "category"], "feature_index").withColumn(
             "feature_index", F.col("feature_index") + (first_index - 1)
         )
         is_pool = F.col("kind") == "infrequent"
-        # At most one row for each of the three columns.
+        # At most one row for each column.
         pool_indexes = F.broadcast(numbered.where(is_pool).select("source_column", "feature_index"))
         pooled = counts.where(is_pool).join(pool_indexes, "source_column")
-        return cls(materialize(numbered.where(~is_pool).unionByName(pooled)))
+        return cls(materialize(numbered.where(~is_pool).unionByName(pooled)), columns)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the three index columns. A category that no training row had gets null."""
-        rows = _with_categories(rows)
-        for source, target in INDEX_COLUMNS.items():
+        """Add the index columns. A category that no training row had gets null."""
+        rows = _with_categories(rows, self.columns)
+        for source, target in zip(self.columns, self.index_columns):
             indexes = self.categories.where(F.col("source_column") == source).select(
                 F.col("category").alias("_category"), F.col("feature_index").alias(target)
             )
-            filled = rows.withColumn("_category", F.coalesce(source, F.lit(MISSING)))
+            category = F.coalesce(F.col(source).cast(TEXT), F.lit(MISSING))
+            filled = rows.withColumn("_category", category)
             rows = lookup_join(filled, indexes, ["_category"], spread_by="id")
         return rows.drop("_category")
 

@@ -1,18 +1,13 @@
 """Model weights as a table, so that applying a model needs neither vectors nor a broadcast."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from flatlens.models.features import FeaturePreparation
-from flatlens.models.vocabulary import INDEX_COLUMNS
 from flatlens.operators.joins import lookup_join
-from flatlens.schemas import DOUBLE, INT, struct_of
-from flatlens.sources.tables import local_table
 
 # The index of the constant feature, whose weight is the intercept.
 INTERCEPT = -1
@@ -25,16 +20,6 @@ class WeightTable:
     table: DataFrame
     preparation: FeaturePreparation
 
-    @classmethod
-    def of(
-        cls, intercept: float, weights: Sequence[float], preparation: FeaturePreparation
-    ) -> "WeightTable":
-        """A single function whose weights are at hand."""
-        rows = [(index, [weight]) for index, weight in enumerate([intercept, *weights], INTERCEPT)]
-        spark = preparation.vocabulary.categories.sparkSession
-        schema = struct_of(feature_index=INT, weights=ArrayType(DOUBLE))
-        return cls(local_table(spark, rows, schema), preparation)
-
     @cached_property
     def _dense_weights(self) -> dict[int, list[float]]:
         """The weights of the intercept and of the numbers, which every row needs."""
@@ -44,15 +29,20 @@ class WeightTable:
     def apply(self, encoded: DataFrame, name: str) -> DataFrame:
         """Add the array of the functions' values."""
         numbers, dense = self.preparation.scaling.columns, self._dense_weights
-        joined = {column: f"_{column}_weights" for column in INDEX_COLUMNS.values()}
+        joined = {column: f"_{column}_weights" for column in self.preparation.index_columns}
         for column, weights in joined.items():
             lookup = self.table.toDF(column, weights)
             encoded = lookup_join(encoded, lookup, [column], spread_by="id")
 
         def value(function: int, intercept: float) -> Column:
-            terms = [F.col(z) * dense[i][function] for i, z in enumerate(numbers) if i in dense]
-            terms += [F.zeroifnull(F.col(weights)[function]) for weights in joined.values()]
-            return sum(terms, F.lit(intercept))
+            terms = [f"`{z}` * {dense[i][function]}D" for i, z in enumerate(numbers) if i in dense]
+            terms += [f"coalesce(`{weights}`[{function}], 0D)" for weights in joined.values()]
+            return F.expr(" + ".join([f"{intercept}D", *terms]))
 
         values = F.array(*(value(*function) for function in enumerate(dense[INTERCEPT])))
         return encoded.withColumn(name, values).drop(*joined.values())
+
+    def with_smallest(self, encoded: DataFrame, name: str) -> DataFrame:
+        """Add the number, from 0, of the function with the smallest value."""
+        smallest = F.array_position(name, F.array_min(name)) - 1
+        return self.apply(encoded, name).withColumn(name, smallest)

@@ -49,14 +49,9 @@ def build_ward_amenities(
 
     Saves ``neighborhood_amenities`` and ``districts_without_map_data`` as CSV.
     """
-    wards = amenities.advertised_wards(load(spark, data_dir, "listings", listings_path))
+    listings = load(spark, data_dir, "listings", listings_path)
     map_elements = load(spark, data_dir, "map_elements", map_elements_path)
-    built = materialize(amenities.ward_amenities(wards, map_elements))
-    unmapped = built.where(~F.col("has_map_data")).groupBy("district_clean")
-    table, output = built.drop("has_map_data"), OutputFolder(spark, output_dir)
-    output.csv("neighborhood_amenities", table)
-    output.csv("districts_without_map_data", unmapped.agg(F.count("*").alias("ward_count")))
-    return table
+    return stages.save_ward_amenities(listings, map_elements, OutputFolder(spark, output_dir))
 
 
 def map_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +99,4 @@ def amenity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_amenity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group districts into three market tiers by their amenity score."""
     scores = amenities.district_scores(_amenity_table(spark, data_dir))
-    return with_tiers(scores.drop("ward_count").dropna(), "mean_score")
+    return with_tiers(materialize(scores.drop("ward_count").dropna()), "mean_score")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators.cleaning import with_decision
+from flatlens.parallel import concurrently
 from flatlens.plans import stages
 from flatlens.schemas import TABLES
 from flatlens.sources import csv_exports, workbooks
 from flatlens.sources.deliveries import read_files
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.storage import materialize
-from flatlens.sources.tables import table_path
+from flatlens.sources.tables import load, table_path
 
 _SHOWN = (
     "listing_id",
@@ -44,6 +45,12 @@ def _take_in(files: DataFrame, output: OutputFolder) -> DataFrame:
     return csv_exports.loaded_records(parsed)
 
 
+def _take_in_workbooks(files: DataFrame, output: OutputFolder) -> DataFrame:
+    parsed = materialize(workbooks.parse_workbooks(files))
+    output.table("failed_files", workbooks.failed_files(parsed))
+    return workbooks.loaded_rows(parsed)
+
+
 def load_listing_files(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +81,51 @@ def load_listing_workbooks(
     """
     output = OutputFolder(spark, output_dir)
     files = _exports(spark, data_dir, "listing_workbooks", exports_dir)
-    parsed = materialize(workbooks.parse_workbooks(files))
-    output.table("failed_files", workbooks.failed_files(parsed))
-    loaded = output.table("loaded_listings", workbooks.loaded_rows(parsed))
+    loaded = output.table("loaded_listings", _take_in_workbooks(files, output))
     return loaded.select(*workbooks.ROW_KEY, *_SHOWN)
 
 
+def prepare_market_from_sources(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    exports_dir: str | None = None,
+    map_elements_path: str | None = None,
+    logs_dir: str | None = None,
+) -> DataFrame:
+    """Go from spreadsheet exports and map objects to ward amenities and enriched listings.
+
+    Saves ``neighborhood_amenities``, ``districts_without_map_data``, ``cleaned_listings``,
+    ``enriched_listings`` and ``enrichment_report``; and ``cleaning_log``, ``error_summary`` and
+    ``failed_files`` under ``logs_dir``. A rerun replaces each.
+    """
+    files = _exports(spark, data_dir, "listing_workbooks", exports_dir)
+    map_elements = load(spark, data_dir, "map_elements", map_elements_path)
+    output = OutputFolder(spark, output_dir)
+    logs = OutputFolder(spark, logs_dir or f"{output.path}/logs")
+    loaded = _take_in_workbooks(files, logs)
+    steps = [
+        lambda: stages.save_ward_amenities(loaded, map_elements, output),
+        lambda: stages.save_cleaned(loaded, output, logs, row_key=workbooks.ROW_KEY),
+    ]
+    amenities, (cleaned, _) = concurrently(spark, steps)
+    return stages.save_enriched(cleaned, amenities, output).select(
+        *workbooks.ROW_KEY,
+        "listing_id",
+        "district_clean",
+        "ward",
+        "area_m2",
+        "bedrooms",
+        "total_price",
+        "price_per_m2",
+        "direction_clean",
+        "furnishing_label",
+        "legal_label",
+        "amenity_score",
+    )
+
+
 def clean_listing_files(
     spark: SparkSession,
     data_dir: str,

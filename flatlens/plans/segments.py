@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from flatlens.models import segments
 from flatlens.models.features import FeatureMatrix
 from flatlens.models.scaling import NumericScaling
-from flatlens.models.segments import K_RANGE, Segmentation
+from flatlens.models.segments import K_RANGE, Segmentation, SegmentModel
 from flatlens.models.silhouette import MIN_TASK_POINTS, silhouettes
-from flatlens.models.split import split_priced, train_rows
+from flatlens.models.split import SEED, split_priced, train_rows
 from flatlens.models.stored_segments import StoredSegments
 from flatlens.models.training import spread_evenly
+from flatlens.operators.cleaning import clean
 from flatlens.plans import stages
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.storage import checkpoint
@@ -25,31 +26,60 @@ def segment_listings(
     output_dir: str | None = None,
     *,
     k_range: Sequence[int] = K_RANGE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Find market segments, choosing their number by silhouette, and label every priced listing.
 
     Saves ``clustered_listings`` and ``segment_scores``.
     """
     cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
-    segmentation = Segmentation.build(FeatureMatrix.build(cleaned), k_range)
+    segmentation = Segmentation.build(FeatureMatrix.build(cleaned), k_range, seed=seed)
     output.document("segment_scores", segmentation.report())
-    clustered = stages.save_clustered(cleaned, segmentation, output)
+    clustered = stages.save_clustered(split_priced(cleaned), segmentation, output)
     return stages.chosen_segments(clustered, segmentation)
 
 
+def segment_recrawled_listings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k_range: Sequence[int] = K_RANGE,
+    seed: int = SEED,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Label stored and newly crawled listings with saved market segments, without fitting again.
+
+    Without ``model_dir``, first learns the segments from the stored listings and saves them as
+    ``segment_model``. Saves the recrawls, with all columns, as ``clustered_recrawls``.
+    """
+    cleaned, output = stages.cleaned_listings(spark, data_dir), OutputFolder(spark, output_dir)
+    records = clean(load(spark, data_dir, "listing_recrawls")).dropDuplicates(["id"])
+    if model_dir is None:
+        folder = output.subfolder("segment_model")
+        Segmentation.build(FeatureMatrix.build(cleaned), k_range, seed=seed).model().save(folder)
+        model_dir = folder.path
+    model = SegmentModel.load(spark, model_dir)
+    recrawls = output.table("clustered_recrawls", model.label(records))
+    columns = ["id", "listing_id", "cluster_id", F.lit(model.k).alias("k")]
+    stored = model.label(split_priced(cleaned)).select(F.col("split").alias("origin"), *columns)
+    return stored.union(recrawls.select(F.lit("recrawl"), *columns))
+
+
 def choose_segment_count(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     k_range: Sequence[int] = K_RANGE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Try three to six market segments and pick the number with the best silhouette.
 
     Saves ``segment_labels`` and ``segment_scores``.
     """
     matrix = FeatureMatrix.build(stages.cleaned_listings(spark, data_dir))
-    segmentation = Segmentation.build(matrix, k_range)
+    segmentation = Segmentation.build(matrix, k_range, seed=seed)
     return stages.save_segment_scores(segmentation, OutputFolder(spark, output_dir))
 
 

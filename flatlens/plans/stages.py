@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.functions.rules import OUTLIER_RULES, Rule
-from flatlens.models.evaluation import Leaderboard, with_errors, worst
+from flatlens.models.evaluation import with_errors, worst
 from flatlens.models.features import FeatureMatrix, model_inputs
 from flatlens.models.learners import TreeSettings
 from flatlens.models.pricing import PriceModel, PriceRegressor
 from flatlens.models.segments import Segmentation
-from flatlens.models.split import FOLD_COUNT, SEED, holdout_rows, train_rows
+from flatlens.models.split import holdout_rows, train_rows
 from flatlens.operators import cleaning
-from flatlens.operators.amenities import with_amenity_score
+from flatlens.operators.amenities import advertised_wards, ward_amenities, with_amenity_score
 from flatlens.parallel import concurrently
 from flatlens.recommend.engine import recommend, with_details
 from flatlens.sources.outputs import OutputFolder
@@ -54,6 +54,18 @@ def save_cleaned(
     return cleaned, log
 
 
+def save_ward_amenities(
+    listings: DataFrame, map_elements: DataFrame, output: OutputFolder
+) -> DataFrame:
+    """Save the amenity table for the wards of raw listings, and the districts without map data."""
+    built = materialize(ward_amenities(advertised_wards(listings), map_elements))
+    unmapped = built.where(~F.col("has_map_data")).groupBy("district_clean")
+    table = built.drop("has_map_data")
+    output.csv("neighborhood_amenities", table)
+    output.csv("districts_without_map_data", unmapped.agg(F.count("*").alias("ward_count")))
+    return table
+
+
 def save_enriched(cleaned: DataFrame, amenities: DataFrame, output: OutputFolder) -> DataFrame:
     """Save the listings with their amenity score, and how many of them got one."""
     enriched = output.table("enriched_listings", with_amenity_score(cleaned, amenities))
@@ -68,13 +80,12 @@ def save_model(regressor: PriceRegressor, cleaned: DataFrame, folder: OutputFold
     regressor.prepare_and_fit(train_rows(model_inputs(cleaned))).save(folder)
 
 
-def model_metrics(leaderboard: Leaderboard, test_share: float, trees: TreeSettings) -> dict:
-    """The leaderboard and the settings behind it, for a metrics file."""
-    split = {"seed": SEED, "test_share": test_share, "folds": FOLD_COUNT}
-    return {
-        "settings": {**split, "log_target": True, "trees": asdict(trees)},
-        "models": leaderboard.entries,
-    }
+def model_metrics(
+    entries: list[dict], trees: TreeSettings, *, test_share: float, fold_count: int, seed: int
+) -> dict:
+    """The figures of some models and the settings behind them, for a metrics file."""
+    split = {"seed": seed, "test_share": test_share, "folds": fold_count}
+    return {"settings": {**split, "log_target": True, "trees": asdict(trees)}, "models": entries}
 
 
 def save_test_errors(model: PriceModel, matrix: FeatureMatrix, output: OutputFolder) -> DataFrame:
@@ -108,12 +119,10 @@ def save_segment_scores(segmentation: Segmentation, output: OutputFolder) -> Dat
     return segmentation.scores
 
 
-def save_clustered(
-    listings: DataFrame, segmentation: Segmentation, output: OutputFolder
-) -> DataFrame:
-    """Save the priced listings with their ``split`` and ``cluster_id`` in the chosen segments."""
-    labels = segmentation.rows(segmentation.chosen.k).select("id", "split", "cluster_id")
-    return output.table("clustered_listings", listings.join(labels, "id"))
+def save_clustered(split: DataFrame, segmentation: Segmentation, output: OutputFolder) -> DataFrame:
+    """Save the rows of ``split_priced`` with their ``cluster_id`` in the chosen segments."""
+    listings = split.drop("log_price", "fold")
+    return output.table("clustered_listings", segmentation.model().label(listings))
 
 
 def chosen_segments(clustered: DataFrame, segmentation: Segmentation) -> DataFrame:
