@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from flatlens.llm.documents import texts_of
-from flatlens.llm.tokenizing import Vocabulary, WordMemo
+from flatlens.llm.tokenizing import Vocabulary
+from flatlens.llm.word_memo import WordMemo
 from flatlens.llm.words import Parts
 from flatlens.operators.batches import map_slices, sums
 

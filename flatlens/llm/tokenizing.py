@@ -1,22 +1,24 @@
 """Encoding texts with public vocabularies, once per distinct word instead of once per use."""
 
 import os
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from flatlens.llm.words import Parts
-from flatlens.operators.batches import offsets_of
+from flatlens.llm.word_memo import Tokens, WordMemo
+from flatlens.llm.words import Parts, bytes_of
 
-MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 130
+_SPACE, _OTHER, _LETTER, _NEVER = range(4)
+_CLOSING_MARKS = b"!#$%&*,.:;?"
+
+# Accented Latin, Greek and Cyrillic.
+_TWO_BYTE_ALPHABETS = range(0xC0, 0x500)
 
 # White space outside ASCII, which tokenizers may join to an ASCII space that follows it.
 _WIDE_SPACES = (
@@ -48,47 +50,6 @@ class Vocabulary:
         return cls(name, Path(folder, name).read_bytes())
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """Lists of 32-bit numbers: that of text ``n`` is ``ids[offsets[n]:offsets[n + 1]]``."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-
-    def ended_by(self, end_id: int) -> "Tokens":
-        """The same lists, each with ``end_id`` appended."""
-        ids = np.insert(self.ids, self.offsets[1:], end_id)
-        return Tokens(ids, self.offsets + np.arange(len(self.offsets)))
-
-
-class WordMemo:
-    """Remembers the numbers that a function gives each word, and starts afresh when full."""
-
-    def __init__(
-        self,
-        compute: Callable[[list[str]], Sequence[Sequence[int]]],
-        max_bytes: int = MEMO_BYTES,
-    ) -> None:
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
-
-    def apply(self, words: Parts) -> Tokens:
-        """For each text, the numbers of its words laid end to end."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(packed) if value is None]
-        computed = self._compute([distinct[place] for place in missing]) if missing else []
-        for place, numbers in zip(missing, computed, strict=True):
-            word = distinct[place]
-            packed[place] = self._known[word] = np.array(numbers, "<i4").tobytes()
-            self._bytes += len(word) + len(packed[place]) + _ENTRY_OVERHEAD
-        data, ends = _bytes_of(pa.array(packed, pa.large_binary()).take(words.codes))
-        return Tokens(data.view("<i4"), ends[words.offsets] // 4)
-
-
 class JsonEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -101,8 +62,10 @@ class JsonEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_each)
-        by_word = self._memo.apply(_spaced_words(pa.array([_PROBE]))).ids.tolist()
-        self._split = _spaced_words if [by_word] == self._encode_each([_PROBE]) else _whole_texts
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " and ".join(token.content for token in added) + " after"
+        by_word = self._memo.apply(_spaced_words(pa.array([probe]))).ids.tolist()
+        self._split = _spaced_words if [by_word] == self._encode_each([probe]) else _whole_texts
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The ids of texts that are not null."""
@@ -142,25 +105,26 @@ def encoder(vocabulary: Vocabulary) -> JsonEncoder | PieceEncoder:
     return kind(vocabulary.content)
 
 
-def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, and where each value begins."""
-    values = values.cast(pa.large_binary())
-    _, bounds, data = values.buffers()
-    offsets = offsets_of(pc.binary_length(values).to_numpy())
-    if not offsets[-1]:
-        return np.zeros(0, np.uint8), offsets
-    first = np.frombuffer(bounds, np.int64, 1, 8 * values.offset)[0]
-    return np.frombuffer(data, np.uint8, offsets[-1], first), offsets
+@cache
+def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
+    """What kind of character two bytes end, and the least kind that allows a cut before a byte."""
+    endings, needs = np.full((256, 256), _OTHER, np.uint8), np.full(256, _NEVER, np.uint8)
+    endings[:, : 0x20 + 1], endings[:, list(ascii_letters.encode())] = _SPACE, _LETTER
+    for letter in filter(str.isalpha, map(chr, _TWO_BYTE_ALPHABETS)):
+        endings[tuple(letter.encode())] = _LETTER
+    for space in map(chr, _WIDE_SPACES):
+        endings[tuple(space.encode()[-2:])] = _SPACE
+    needs[list(b" \n")], needs[list(_CLOSING_MARKS)] = _OTHER, _LETTER
+    return endings.ravel(), needs
 
 
 def _spaced_words(texts: pa.Array) -> Parts:
-    """Cut texts wherever a space or line feed follows something other than white space."""
-    data, offsets = _bytes_of(texts)
-    gaps = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
-    last_two = data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1]
-    wide_endings = [int.from_bytes(chr(space).encode()[-2:], "big") for space in _WIDE_SPACES]
+    """Cut texts before the first space or line feed of a run, and before a mark after a letter."""
+    (data, offsets), (endings, needs) = bytes_of(texts), _cut_tables()
+    gaps = np.flatnonzero(data[2:] <= max(_CLOSING_MARKS))
+    last_two = data.take(gaps).astype(np.intp) << 8 | data[1:].take(gaps)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~np.isin(last_two, wide_endings)]] = True
+    is_cut[gaps + 2] = endings.take(last_two) >= needs.take(data[2:].take(gaps))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

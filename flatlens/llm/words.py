@@ -37,6 +37,17 @@ def _code_points(texts: pa.Array, separator: str = "") -> tuple[np.ndarray, np.n
     return points, offsets_of([len(text) + len(separator) for text in strings])
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and where each value begins."""
+    values = values.cast(pa.large_binary())
+    _, bounds, data = values.buffers()
+    offsets = offsets_of(pc.binary_length(values).to_numpy())
+    if not offsets[-1]:
+        return np.zeros(0, np.uint8), offsets
+    first = np.frombuffer(bounds, np.int64, 1, 8 * values.offset)[0]
+    return np.frombuffer(data, np.uint8, offsets[-1], first), offsets
+
+
 def class_counts(texts: pa.Array, patterns: tuple[str, ...]) -> np.ndarray:
     """A row per text that counts its characters by first matching pattern, then all others."""
     points, offsets = _code_points(texts)

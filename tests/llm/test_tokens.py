@@ -14,12 +14,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from flatlens.llm import queries, token_store
 from flatlens.llm.token_counts import WORD_START, ScoredTrie, UnigramModel, count_tokens
-from flatlens.llm.tokenizing import JsonEncoder, Vocabulary, WordMemo
+from flatlens.llm.tokenizing import JsonEncoder, Vocabulary
+from flatlens.llm.word_memo import WordMemo
 from flatlens.llm.words import Parts
 from tests.llm.corpus import documents, identified, prose, with_odd_rows
 from tests.support import tuples
 
-TRICKY_TEXTS = st.lists(st.text(" \n\r\t\xa0\u2003\x85\x1c'sdaéà\u0301Σ1.漢", max_size=14))
+TRICKY_TEXTS = st.lists(st.text(" \n\r\t\xa0\u2003\x85\x1c'sdaéà\u0301Σ1.,!×漢", max_size=14))
 
 
 def lists_of(tokens):
@@ -49,11 +50,12 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 
 def test_a_full_memo_starts_afresh():
     asked = []
-    memo = WordMemo(lambda words: [asked.append(word) or [len(word)] for word in words], 300)
-    for text in ("a bb a", "bb ccc", "a"):
+    memo = WordMemo(lambda words: [asked.append(word) or [len(word)] for word in words], 2)
+    long = "x" * 24
+    for text in ("a bb a", "bb ccc", "a ccc", long, f"{long}y {long}", "d e f", "d"):
         found = memo.apply(Parts.words(pa.array([text])))
         assert lists_of(found) == [list(map(len, text.split()))]
-    assert asked == ["a", "bb", "ccc", "a"]
+    assert asked == ["a", "bb", "ccc", "a", long, f"{long}y", "d", "e", "f", "d"]
 
 
 def likeliest_count(model: UnigramModel, word: str) -> int:
