@@ -58,7 +58,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_odd_rows(texts: Sequence[str | None] = ()) -> list[tuple[int | None, str | None]]:
-    """The texts and the odd ones, numbered from 0; then the first again, and a row without an id."""
+    """The texts and the odd ones, numbered from 0, the first again, and a row without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return [*rows, rows[0], (None, "a text that belongs to no document")]
 

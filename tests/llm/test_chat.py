@@ -18,7 +18,11 @@ SPOKEN = [{"speaker": {"role": role}, "utterance": text} for role, text in PAIR]
 
 CASES = [
     ({"messages": MESSAGES}, "messages", PAIR),
-    ({"meta": {"tags": [1]}, "system": "S", "messages": MESSAGES}, "messages", [("system", "S"), *PAIR]),
+    (
+        {"meta": {"tags": [1]}, "system": "S", "messages": MESSAGES},
+        "messages",
+        [("system", "S"), *PAIR],
+    ),
     (
         {"messages": [{"role": "user", "content": [{"text": "H"}, {"text": "i"}]}, {"role": None}]},
         "messages",
@@ -57,8 +61,9 @@ def test_each_layout_becomes_the_same_turns(spark):
 
 
 def test_a_fingerprint_depends_on_paths_but_not_on_order_or_values(spark):
-    texts = ['{"a": [{"b": 1}, {"c": 2}], "d": 3}', '{"d": "", "a": [{"c": null, "b": 0}]}', '{"d": 1}']
-    catalogue = schema_catalogue(records(spark, texts), {"own": [Fields("user", "a[].b")]})
+    texts = ['{"a": [{"b": 1}, {"c": 2}], "d": 3}', '{"d": "", "a": [{"c": null, "b": 0}]}']
+    layouts = {"own": [Fields("user", "a[].b")]}
+    catalogue = schema_catalogue(records(spark, [*texts, '{"d": 1}']), layouts)
     found = tuples(catalogue, "paths", "n_records", "layout")
     assert found == [(["a[].b", "a[].c", "d"], 2, "own"), (["d"], 1, None)]
 
@@ -73,7 +78,7 @@ def test_the_template_marks_turns_and_masks_only_replies(spark):
 
 def test_any_text_is_read_back_unchanged_without_python(spark):
     draw = random.Random(1)
-    parts = ["\\", "[", "<", "/", "INST]", "[INST]", "[/INST]", "</s>", "s>", "[/ROLE]", "[END]", "$0", "\n"]
+    parts = [*"\\[</\n", "INST]", "[INST]", "[/INST]", "</s>", "s>", "[/ROLE]", "[END]", "$0"]
 
     def hostile():
         return "".join(draw.choices(parts, k=draw.randrange(6)))

@@ -9,7 +9,7 @@ import pytest
 from flatlens.llm.benchmark_index import HammingIndex, WindowVotes
 from flatlens.llm.decontamination import contamination_report, drop_contaminated, find_contamination
 from flatlens.llm.words import FoldedWords
-from tests.llm.corpus import documents, identified, prose, table, with_odd_rows, words
+from tests.llm.corpus import documents, identified, prose, table, with_odd_rows
 from tests.support import tuples
 
 BENCHMARK = "item_id long, text string"
@@ -98,7 +98,8 @@ def benchmark_table(spark, items):
 def test_matches_equal_comparing_every_text_with_every_item(
     spark, rows, items, benchmark_table, expected, block_words
 ):
-    found = tuples(find_contamination(documents(spark, rows), benchmark_table, block_words=block_words))
+    docs = documents(spark, rows)
+    found = tuples(find_contamination(docs, benchmark_table, block_words=block_words))
     assert [(n, item, round(share, 6)) for n, item, _, _, share in found] == expected
     assert {n for n, *_ in found} == set(range(73))
     assert all(rows[n][1][start:end] + "." == items[n] for n, _, start, end, _ in found if n < 70)
@@ -118,4 +119,5 @@ def test_contaminated_documents_are_reported_and_dropped(spark, rows, benchmark_
 
 def test_empty_tables_give_no_matches(spark, benchmark_table):
     assert find_contamination(documents(spark, []), benchmark_table).isEmpty()
-    assert drop_contaminated(documents(spark, [(1, None)]), table(spark, [], BENCHMARK)).count() == 1
+    kept = drop_contaminated(documents(spark, [(1, None)]), table(spark, [], BENCHMARK))
+    assert kept.count() == 1

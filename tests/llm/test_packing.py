@@ -83,7 +83,8 @@ def test_sequences_hold_all_ids_of_all_documents(spark):
 def test_other_columns_are_carried_whatever_their_names(spark):
     schema = f"{PIECES}, rank string, size string, row string, offset string"
     pieces = table(spark, [(1, 0, 3, *"abcd"), (None, None, 5, *"efgh")], schema)
-    assert tuples(pack_pieces(pieces, 8)) == [(1, 0, 3, *"abc", 0, 5), (None, None, 5, *"efg", 0, 0)]
+    placed = tuples(pack_pieces(pieces, 8))
+    assert placed == [(1, 0, 3, *"abc", 0, 5), (None, None, 5, *"efg", 0, 0)]
 
 
 def test_no_pieces_need_no_sequences_and_impossible_ones_are_refused(spark):

@@ -51,7 +51,8 @@ def test_token_measures_equal_the_tokenizer(spark, vocabulary):
         figures = sum(map(len, own)) / size, sum(map(pieces.is_byte, ids)) / size, float(entropy)
         expected.append((doc_id, len(ids), *figures))
     names = "doc_id", "n_tokens", "chars_per_token", "byte_fallback_share", "token_entropy"
-    assert_same_rows(tuples(measure_fertility(documents(spark, rows), vocabulary), *names), expected)
+    measures = measure_fertility(documents(spark, rows), vocabulary)
+    assert_same_rows(tuples(measures, *names), expected)
 
 
 def test_a_byte_level_vocabulary_falls_back_to_parts_of_characters(spark):

@@ -102,7 +102,8 @@ def test_stored_ids_equal_the_tokenizer(spark, vocabulary, tmp_path, configured)
         stored = token_store.read_tokens(spark, path)
         manifest = tuples(token_store.token_manifest(stored))
 
-    plain, (doc_ids, texts) = Tokenizer.from_buffer(vocabulary.content), zip(*sorted(identified(rows)))
+    plain = Tokenizer.from_buffer(vocabulary.content)
+    doc_ids, texts = zip(*sorted(identified(rows)))
     ids = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
     sizes, checksums = list(map(len, ids)), [zlib.crc32(np.array(own, "<u4")) for own in ids]
     assert manifest == list(zip(doc_ids, accumulate(sizes, initial=0), sizes, checksums))
