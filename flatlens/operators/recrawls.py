@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from flatlens.functions.places import normalize_district
 from flatlens.operators.amenities import WARD, ward_means, with_amenity_score
 from flatlens.operators.cleaning import clean, drop_log, with_decision
 from flatlens.operators.grouping import latest_per_key
@@ -100,9 +101,10 @@ class ListingStore:
         wards, ward = _changed_wards(before, after), F.xxhash64(*WARD).alias("ward_hash")
         if wards.isEmpty():
             return merged
-        suspected = self.table.read(last).where(key_filter(wards.select(ward))(ward))
+        placed = self.table.read(last).withColumn("district_clean", normalize_district("district"))
+        suspected = placed.where(key_filter(wards.select(ward))(ward))
         rated = lookup_join(suspected, wards, WARD, spread_by="id", how="left_semi")
-        return merged.unionByName(rated.join(merged, "listing_id", "left_anti"))
+        return merged.union(rated.join(merged, "listing_id", "left_anti").select(*merged.columns))
 
     def cleaned_changes(self, amenities: DataFrame) -> DataFrame:
         """What the deliveries did to each advert of the cleaned table, compared with the export."""

@@ -19,9 +19,9 @@ def dense_features(encoded: pd.DataFrame, preparation: FeaturePreparation) -> np
     return vectors
 
 
-def prepare(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+def prepare(train: pd.DataFrame, rows: pd.DataFrame, numbers=NUMERIC_FEATURES) -> np.ndarray:
     """Unscaled features of ``rows``, filled and pooled as ``train`` suggests."""
-    numbers = list(NUMERIC_FEATURES)
+    numbers = list(numbers)
     columns = [rows[numbers].fillna(train[numbers].median()).fillna(0).to_numpy()]
     for name in INDEX_COLUMNS:
         counts, values = train[name].fillna("missing").value_counts(), rows[name].fillna("missing")

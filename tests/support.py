@@ -24,6 +24,8 @@ FEW_TREES = TreeSettings(forest_trees=5, forest_depth=5, boosting_trees=3)
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -65,7 +67,11 @@ def deliver(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> No
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    earlier = [file.stat().st_mtime for file in folder.iterdir()]
+    pq.write_table(table, file := folder / f"part-{len(earlier):03d}.parquet")
+    if earlier:
+        # Streams take files in the order of their times, which must therefore differ.
+        os.utime(file, (max(earlier) + 1,) * 2)
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
@@ -80,10 +86,12 @@ def read_text(folder: Path) -> str:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
 
-def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
+def run_sql(
+    statement: str, data_dir: str, tables: Iterable[str] = tuple(TABLES)
+) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)
@@ -117,6 +125,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a DataFrame and list the columns and the number of rows of each of its shuffles."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), written))
+        children = node.children()
+        pending += [children.apply(number) for number in range(children.size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return found
+
+
 def _sort_key(row: Sequence) -> tuple:
     def key(value):
         return value is None, float(f"{value:.9g}") if isinstance(value, float) else value

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from flatlens.operators.components import component_roots
 from flatlens.operators.joins import lookup_join
+from flatlens.operators.membership import might_hold, with_keys, without_keys
 from flatlens.operators.quantiles import exact_quantiles
-from flatlens.operators.ranking import top_rows_per_group, with_rank
+from flatlens.operators.ranking import top_rows_per_group, with_offset, with_rank
 from flatlens.schemas import DOUBLE, LONG, TEXT, struct_of
 from flatlens.sources.tables import local_table
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.support import assert_same_rows, final_plan, shuffled_rows, tuples
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +46,29 @@ def test_quantiles_equal_numpy(spark, configured, resolution):
     assert_same_rows(found, expected)
 
 
+def test_values_that_all_share_a_bucket_are_divided_before_they_are_sorted(spark):
+    draw = np.random.default_rng(2)
+    values = 1e9 + np.concatenate([draw.uniform(0, 1e5, 100), 5e4 + draw.uniform(0, 1, 5000)])
+    table = local_table(spark, zip(values), struct_of(x=DOUBLE))
+    found = exact_quantiles(table, "x", {"q1": 0.25, "median": 0.5}, max_sorted=50)
+    assert found.first()[2:] == pytest.approx(np.quantile(values, [0.25, 0.5]), rel=1e-15)
+    assert max(size for _, size in shuffled_rows(found)) <= 4 * 50
+
+
+def test_offsets_run_through_many_partitions(spark, configured):
+    with configured(AS_ON_A_CLUSTER):
+        found = tuples(with_offset(spark.range(300), ["id"], "id", "before"))
+    assert found == [(n, n * (n - 1) // 2) for n in range(300)]
+
+
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_rows_are_picked_by_key_exactly(spark, count):
+    rows, keys = spark.range(50_000), spark.range(0, 7 * count, 7)
+    assert count <= rows.where(might_hold(keys, "id")).count() <= count + 500
+    assert tuples(with_keys(rows, keys)) == tuples(keys)
+    assert without_keys(rows, keys).count() == 50_000 - count
+
+
 def test_ranks_run_through_many_partitions(spark, configured):
     rows = spark.range(1000).withColumn("score", F.greatest(F.col("id") % 7, F.lit(4)))
     with configured(AS_ON_A_CLUSTER):
@@ -86,6 +110,16 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(skewed_joi
     assert max(sizes) < 15_000
 
 
+@pytest.mark.parametrize("tasks", [8, 48])
+def test_without_adaptive_execution_salts_follow_the_tasks(skewed_join, configured, tasks):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with configured(AS_ON_A_CLUSTER | fixed):
+        found = skewed_join().groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count"))
+        _, sizes, matches = zip(*found.collect())
+    assert (sum(sizes), sum(matches)) == (60_000, 60_000 - 29)
+    assert max(sizes) < 3.5 * 60_000 / tasks
+
+
 def test_adaptive_execution_can_split_a_hot_key_without_salts(skewed_join, configured):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -1,7 +1,8 @@
 import pytest
 
-from flatlens.__main__ import build_parser, main
+from flatlens.__main__ import build_parser, job_arguments, main
 from flatlens.catalog import JOBS
+from flatlens.models.learners import TreeSettings
 from tests.support import tuples
 
 
@@ -12,6 +13,12 @@ def test_job_parameters_become_options(spark, data_dir, tmp_path, capsys):
     assert "score_total" in capsys.readouterr().out
 
 
+def test_tree_settings_become_options():
+    options = build_parser().parse_args(["forest_price_model", "data", "--forest-depth", "12"])
+    arguments = job_arguments(JOBS[options.job], vars(options))
+    assert arguments["trees"] == TreeSettings(forest_depth=12) and "forest_depth" not in arguments
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["--help"])

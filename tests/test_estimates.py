@@ -61,11 +61,21 @@ def test_amenity_tiers_are_the_best_three_groups(spark, data_dir):
     assert spread == pytest.approx(least_spread(tiers.mean_score))
 
 
-def test_tiers_of_pooled_scores_are_nearly_the_best(spark):
-    scores = 1000 + np.random.default_rng(3).lognormal(0, 1, 120)
-    rows = local_table(spark, zip(scores), struct_of(score=DOUBLE))
-    tiers = with_tiers(rows, "score", max_levels=10).toPandas()
-    assert ((tiers.score - tiers.tier_mean) ** 2).sum() <= 1.01 * least_spread(scores)
+def tier_spread(spark, scores) -> float:
+    tiers = with_tiers(local_table(spark, zip(scores), struct_of(score=DOUBLE)), "score").toPandas()
+    return ((tiers.score - tiers.tier_mean) ** 2).sum()
+
+
+@pytest.mark.parametrize("outliers", [[], [-1e12]], ids=["plain", "with an outlier"])
+def test_tiers_of_many_scores_are_nearly_the_best(spark, outliers):
+    scores = np.append(1000 + np.random.default_rng(3).lognormal(0, 1, 120), outliers)
+    assert tier_spread(spark, scores) <= 1.01 * least_spread(scores)
+
+
+def test_two_close_groups_far_from_the_rest_are_told_apart(spark):
+    run = np.arange(2600) / 100
+    scores = np.concatenate([np.full(6000, 5.0), 20_050 + run, 20_150 + run])
+    assert tier_spread(spark, scores) == pytest.approx(2 * len(run) * run.var())
 
 
 @pytest.mark.parametrize(

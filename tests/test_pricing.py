@@ -1,13 +1,16 @@
+import hashlib
 import json
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flatlens.models.features import delivered_inputs, model_inputs
-from flatlens.models.learners import LeastSquares
 from flatlens.models.pricing import MODEL_NAMES, PriceModel, PriceRegressor
 from flatlens.models.split import holdout_rows, train_rows
+from flatlens.operators.cleaning import priced
+from flatlens.parallel import concurrently
 from flatlens.plans import pricing
 from flatlens.plans.stages import cleaned_listings
 from flatlens.sources.outputs import OutputFolder
@@ -33,6 +36,7 @@ def runs(run_jobs):
         linear_price_model={},
         linear_cross_validation={},
         log_target_comparison={},
+        price_model_experiment={},
         score_recrawled_listings={},
         forest_price_model=small,
         boosted_price_model=small,
@@ -69,12 +73,6 @@ def test_linear_model_is_the_least_squares_fit(runs, rows, assert_least_squares)
     assert_least_squares(predicted, rows, rows[rows.split == "train"])
 
 
-def test_the_solver_for_wide_vectors_agrees(matrix, rows, assert_least_squares, monkeypatch):
-    monkeypatch.setattr(LeastSquares, "MAX_DIRECT_FEATURES", 0)
-    model = PriceRegressor().fit(train_rows(matrix.rows), matrix.preparation)
-    assert_least_squares(model.predict(matrix.rows).toPandas(), rows, rows[rows.split == "train"])
-
-
 def test_each_fold_is_predicted_by_the_others(spark, runs, rows, assert_least_squares):
     result, output = runs["linear_cross_validation"].result()
     predicted = result.toPandas()
@@ -109,6 +107,56 @@ def test_features_can_be_learned_anew_for_each_fold(spark, tmp_path):
         assert report[f"fold_{fold}"][1:] == pytest.approx((len(held_out), *scores), rel=1e-5)
 
 
+def test_an_experiment_follows_its_own_inputs_folds_and_seed(spark, data_dir, runs):
+    result, output = runs["price_model_experiment"].result()
+    listings = priced(cleaned_listings(spark, data_dir)).toPandas().set_index("id")
+    found = result.toPandas().set_index("id").loc[listings.index]
+    draws = listings.listing_id.map(lambda n: int(hashlib.md5(b"0:%d" % n).hexdigest()[:8], 16))
+    folds = (draws % 3).where(draws >= 0.2 * 2**32, -1)
+    assert (found.fold.fillna(-1) == folds).all() and ((found.split == "test") == (folds < 0)).all()
+
+    features = prepare(listings[folds >= 0], listings, ["area_m2", "bedrooms"])
+    assert set(found.feature_count) == {features.any(axis=0).sum()}
+    for fold, part in found.groupby(folds):
+        rest = (folds >= 0) & (folds != fold)
+        target = np.log1p(listings.price_per_m2[rest])
+        exact, is_unique = least_squares(features[rest], target, features[folds == fold])
+        assert np.allclose(part.predicted_price[is_unique], np.expm1(exact[is_unique]), rtol=1e-4)
+        scores = regression_metrics(part.price_per_m2, part.predicted_price)
+        assert np.allclose(part[["mae", "rmse", "r2"]], scores)
+    saved = json.loads(read_text(output / "metrics.json"))
+    assert (saved["settings"]["folds"], saved["settings"]["seed"]) == (3, 0)
+    assert saved["models"][0]["cv_mae_std"] == pytest.approx(found.mae[folds >= 0].unique().std())
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"model_name": "rf", "numeric": ["latitude"], "categorical": []},
+        {"model_name": "linear", "numeric": [], "categorical": ["apartment_type", "ward"]},
+    ],
+    ids=["only numbers", "only categories"],
+)
+def test_an_experiment_takes_any_columns(spark, data_dir, rows, options):
+    settings = {"fold_count": 2, "trees": FEW_TREES, **options}
+    found = pricing.price_model_experiment(spark, data_dir, **settings)
+    assert np.isfinite(found.toPandas().predicted_price).sum() == len(rows)
+
+
+@pytest.mark.parametrize(
+    "options, message",
+    [
+        ({"numeric": ["floor"]}, "unknown: floor"),
+        ({"numeric": ["ward"]}, "not numeric: ward"),
+        ({"numeric": ["price_per_m2"]}, "the target"),
+        ({"fold_count": 1}, "fold_count"),
+    ],
+)
+def test_an_experiment_checks_its_settings(spark, data_dir, options, message):
+    with pytest.raises(ValueError, match=message):
+        pricing.price_model_experiment(spark, data_dir, **options)
+
+
 def test_both_targets_are_fitted_by_least_squares(spark, runs, rows, assert_least_squares):
     result, output = runs["log_target_comparison"].result()
     predicted = result.toPandas()
@@ -179,6 +227,20 @@ def test_every_model_beats_the_baseline(spark, tmp_path):
     assert metrics["settings"]["trees"]["forest_trees"] == FEW_TREES.forest_trees
 
 
+def test_the_full_ensembles_beat_the_baseline_by_a_tenth(spark):
+    jobs = (pricing.forest_price_model, pricing.boosted_price_model)
+    results = concurrently(spark, [partial(job, spark, sample_dir("sf0.01")) for job in jobs])
+    forest, boosted = (result.toPandas() for result in results)
+    train_prices = forest.price_per_m2[forest.split == "train"]
+    baseline = np.expm1(np.log1p(train_prices).median())
+    for found in (forest, boosted):
+        test = found[found.split == "test"]
+        errors = (test.price_per_m2 - guess for guess in (test.predicted_price, baseline))
+        own_error, baseline_error = (error.abs().mean() for error in errors)
+        assert own_error <= 0.9 * baseline_error
+    assert forest.predicted_price.between(train_prices.min(), train_prices.max()).all()
+
+
 @pytest.mark.parametrize("name", ["forest_price_model", "boosted_price_model"])
 def test_trees_give_equal_features_equal_predictions(runs, matrix, rows, name):
     result, _ = runs[name].result()

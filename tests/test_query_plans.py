@@ -5,7 +5,14 @@ import re
 import pytest
 
 from flatlens.catalog import JOBS
-from tests.support import final_plan
+from flatlens.operators import quantiles
+from flatlens.recommend.engine import with_details
+from flatlens.recommend.scoring import SCORE_COLUMNS
+from flatlens.sources.storage import materialize
+from flatlens.sources.tables import load
+from tests.support import final_plan, shuffled_rows
+
+SCORES = [f"0D AS {name}" for name in SCORE_COLUMNS]
 
 
 def test_a_statistic_reads_only_the_columns_that_it_needs(spark, data_dir, configured):
@@ -16,10 +23,19 @@ def test_a_statistic_reads_only_the_columns_that_it_needs(spark, data_dir, confi
     assert "GreaterThanOrEqual(total_price,100000000)" in plan
 
 
-def test_exact_quantiles_scan_their_input_once(spark, data_dir):
+def test_exact_quantiles_scan_their_input_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(quantiles, "materialize", lambda rows: rows)
     assert final_plan(JOBS["price_by_attribute"](spark, data_dir)).count("FileScan") == 1
 
 
+def test_listings_that_nobody_is_offered_are_not_shuffled(spark, data_dir, configured):
+    listings, profiles = (load(spark, data_dir, name) for name in ("listings", "buyer_profiles"))
+    winners = materialize(profiles.limit(3).selectExpr("profile_id", "1L AS id", *SCORES))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = shuffled_rows(with_details(winners, listings, profiles))
+    assert max(size for columns, size in sizes if "description" in columns) < 10
+
+
 def test_a_single_search_is_pushed_down_and_not_shuffled(spark, data_dir, configured):
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(JOBS["recommend_single_buyer"](spark, data_dir))

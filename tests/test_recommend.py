@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from flatlens.operators.cleaning import clean
@@ -10,7 +11,7 @@ from flatlens.recommend.shortlist import descend, shortlist
 from flatlens.schemas import DOUBLE, LISTINGS, LONG, TEXT, struct_of
 from flatlens.sources.storage import materialize
 from flatlens.sources.tables import local_table
-from tests.support import assert_same_rows, frame, listing, profile, tuples
+from tests.support import assert_same_rows, frame, listing, profile, shuffled_rows, tuples
 
 OFFERS = struct_of(
     id=LONG,
@@ -113,6 +114,22 @@ def test_candidate_figures_equal_counting_every_candidate(market, offers, buyers
     assert_same_rows(tuples(candidate_figures(*market)), expected)
 
 
+def test_distinct_prices_in_one_block_are_counted_without_being_shuffled(spark):
+    prices = 3_000_000_000 + 100 * np.arange(100_000)
+    table = spark.range(len(prices), numPartitions=2).selectExpr(
+        "3000000000 + 100 * id AS total_price",
+        "'Hot' AS district_clean",
+        "2D AS bedrooms",
+        "1D AS amenity_score",
+    )
+    budgets = [3e9, 2.501e9, 2.5042e9, 3.755e9]
+    buyers = [profile(n, budget_vnd=budget) for n, budget in enumerate(budgets)]
+    figures = candidate_figures(table, frame(spark, "buyer_profiles", buyers))
+    passing = (prices[(0.8 * budget <= prices) & (prices <= 1.2 * budget)] for budget in budgets)
+    assert tuples(figures) == [(n, len(p), p[0], p[-1], 1.0) for n, p in enumerate(passing)]
+    assert max(size for _, size in shuffled_rows(figures)) < 0.05 * len(prices)
+
+
 def test_only_a_small_part_of_the_candidates_is_scored(market):
     table, profiles = market
     distinct = table.where("id % 10 > 0")

@@ -6,7 +6,7 @@ from flatlens.operators.recrawls import ListingStore
 from flatlens.plans.recrawls import refresh_cleaned_listings, upsert_recrawled_listings
 from flatlens.schemas import LISTINGS
 from flatlens.sources.tables import load
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, listing, tuples
 
 
 def test_order_batching_and_repeats_of_deliveries_change_nothing(spark, data_dir, tmp_path):
@@ -20,7 +20,7 @@ def test_order_batching_and_repeats_of_deliveries_change_nothing(spark, data_dir
 
     for job in (upsert_recrawled_listings, refresh_cleaned_listings):
         assert_matches_sql(job(spark, data_dir, str(tmp_path)), job.__name__, data_dir)
-        assert store.table.rows_of(store.table.versions()[-1]).isEmpty()
+        assert store.table.versions() == [0, 1, 2]
 
     rebuilt = with_amenity_score(clean(store.table.read().select(*LISTINGS.names)), amenities)
     assert tuples(store.refresh_cleaned(amenities), *rebuilt.columns) == tuples(rebuilt)
@@ -28,6 +28,25 @@ def test_order_batching_and_repeats_of_deliveries_change_nothing(spark, data_dir
     assert tuples(log.where("listing_id = 9002"), "id", "original_value") == [(8002, 5.0)]
 
 
+def test_a_refresh_follows_ward_scores_and_writes_only_what_changed(spark, tmp_path):
+    def refresh(**scores):
+        rows = [dict(district_clean="North", ward=w, amenity_score=s) for w, s in scores.items()]
+        found = store.refresh_cleaned(frame(spark, "neighborhood_amenities", rows))
+        assert tuples(found, "ward", "amenity_score") == [(w, scores.get(w)) for w in "abcd"]
+        return sorted(tmp_path.glob("cleaned_listings/changes/*"))
+
+    store = ListingStore(spark, str(tmp_path))
+    store.start_from(frame(spark, "listings", [listing(n, ward=w) for n, w in enumerate("abcd")]))
+    refresh(a=1.0, b=2.0, d=4.0)
+    commits = refresh(a=9.0, c=3.0, d=4.0)
+    assert tuples(spark.read.parquet(str(commits[1])).select("ward").dropna()) == list(zip("abc"))
+    assert refresh(a=9.0, c=3.0, d=4.0) == commits
+
+    # As if the last refresh had stopped just before its commit was complete.
+    (commits[1] / "_SUCCESS").unlink()
+    assert len(refresh(a=9.0, d=5.0)) == 3
+
+
 def test_a_store_must_be_started_before_merging(spark, data_dir, tmp_path):
     with pytest.raises(RuntimeError, match="Start the store"):
         ListingStore(spark, str(tmp_path)).merge(load(spark, data_dir, "listing_recrawls"))

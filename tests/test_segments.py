@@ -5,21 +5,23 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from flatlens.models.features import FeatureMatrix
-from flatlens.models.segments import Segmentation
+from flatlens.models.features import FeatureMatrix, delivered_inputs
+from flatlens.models.segments import Segmentation, SegmentModel
 from flatlens.models.silhouette import silhouettes
 from flatlens.models.stored_segments import StoredSegments
 from flatlens.operators.cleaning import clean
+from flatlens.plans.segments import segment_recrawled_listings
 from flatlens.sources.tables import load
 from tests.brute_force import dense_features, nearest, point_silhouettes
-from tests.support import assert_same_rows, frame, listing, read_text, tuples
+from tests.support import assert_same_rows, final_plan, frame, listing, read_text, tuples
 
 
 @pytest.fixture(scope="module")
 def runs(run_jobs):
     return run_jobs(
-        choose_segment_count={"k_range": (3, 4)},
-        segment_listings={"k_range": (3, 3)},
+        choose_segment_count={},
+        segment_listings={},
+        segment_recrawled_listings={},
         fit_segment_centers={},
         assign_stored_segments={},
         segment_silhouette={},
@@ -47,7 +49,7 @@ def test_scores_describe_the_saved_labels(spark, runs, features, standardized):
     result, output = runs["choose_segment_count"].result()
     scores = result.collect()
     saved = spark.read.parquet(f"{output}/segment_labels.parquet").toPandas().set_index("id")
-    assert [score.k for score in scores] == [3, 4]
+    assert [score.k for score in scores] == [3, 4, 5, 6]
     for score in scores:
         labels = saved.cluster_id[saved.k == score.k]
         points, sizes = standardized.loc[labels.index], labels.value_counts()
@@ -65,10 +67,43 @@ def test_listings_go_to_the_nearest_train_mean(runs, rows, standardized):
     found = result.toPandas().set_index("id")
     labels = found.cluster_id[rows.index]
     means = standardized[rows.split == "train"].groupby(labels).mean()
-    assert len(found) == len(rows) and set(found.k) == {3}
+    best = runs["choose_segment_count"].result()[0].where("is_chosen").first()
+    assert len(found) == len(rows) and set(found.k) == {best.k} == {len(means)}
+    assert np.allclose(found.silhouette, best.silhouette)
     assert (nearest(standardized.to_numpy(), means.to_numpy()) == labels).all()
 
 
+def test_recrawls_are_labelled_by_the_saved_segments(spark, data_dir, runs, matrix, rows, features):
+    result, output = runs["segment_recrawled_listings"].result()
+    found = result.toPandas().set_index(["origin", "id"]).cluster_id
+    records = delivered_inputs(load(spark, data_dir, "listing_recrawls"))
+    records = matrix.preparation.encode(records).toPandas().set_index("id")
+    train = features[rows.split == "train"]
+    scale = train.std(ddof=0).replace(0, 1).to_numpy()
+    means = train.groupby(found["train"]).mean().to_numpy()
+    expected = nearest(dense_features(records, matrix.preparation) / scale, means / scale)
+    assert len(found) == len(rows) + len(records)
+    assert (found["recrawl"][records.index] == expected).all()
+
+    again = segment_recrawled_listings(spark, data_dir, model_dir=f"{output}/segment_model")
+    assert tuples(again) == tuples(result)
+    with pytest.raises(FileNotFoundError, match="No fitted segment model"):
+        segment_recrawled_listings(spark, data_dir, model_dir=f"{output}/absent")
+
+
+def test_wide_listings_are_labelled_as_they_are_scanned(spark, data_dir, runs, configured):
+    _, output = runs["segment_recrawled_listings"].result()
+    for run in runs.values():
+        run.result()
+    model = SegmentModel.load(spark, f"{output}/segment_model")
+    cleaned = clean(load(spark, data_dir, "listings"))
+    scanned = model.label(cleaned)
+    assert "hashpartitioning" not in final_plan(scanned)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = tuples(model.label(cleaned), "id", "cluster_id")
+    assert joined == tuples(scanned, "id", "cluster_id")
+
+
 def test_centers_and_means_are_those_of_the_saved_labels(spark, runs, rows, features):
     result, output = runs["fit_segment_centers"].result()
     found = result.toPandas()
@@ -99,11 +134,25 @@ def test_few_distinct_listings_each_form_a_segment(spark):
     assert sizes == [(3, 1), (3, 1), (3, 58), (4, 1), (4, 1), (4, 58)]
 
 
-def estimate(spark, points, labels, **options):
-    table = {f"x{axis}": points[:, axis] for axis in range(points.shape[1])}
+def estimate(spark, points, labels, indexes=(), **options):
+    numbers = {f"x{axis}": values for axis, values in enumerate(points.T)}
+    categories = {f"c{axis}": values for axis, values in enumerate(indexes)}
     labelled = {"id": range(len(points)), "labelling": np.zeros(len(points), "int32")}
-    rows = spark.createDataFrame(pa.table({**table, **labelled, "cluster_id": labels}))
-    return {row.cluster_id: row.silhouette for row in silhouettes(rows, table, **options).collect()}
+    rows = spark.createDataFrame(pa.table(numbers | categories | labelled | {"cluster_id": labels}))
+    found = silhouettes(rows, numbers, categories, **options).collect()
+    return {row.cluster_id: row.silhouette for row in found}
+
+
+def test_too_small_a_panel_grows_until_the_tolerance_is_met(spark):
+    draw, labels = np.random.default_rng(5), np.repeat([0, 1], 1500)
+    points = draw.normal(0, 0.05, (3000, 1))
+    indexes = np.where(draw.random((3, 3000)) < 0.7, labels, draw.integers(0, 4, (3, 3000)))
+    exact = point_silhouettes(np.hstack([points, *np.eye(4)[indexes]]), labels)
+    expected = {None: exact.mean(), **{label: exact[labels == label].mean() for label in (0, 1)}}
+    rough = estimate(spark, points, labels, indexes, first_panel=1, tolerance=1)
+    grown = estimate(spark, points, labels, indexes, first_panel=100)
+    assert rough != pytest.approx(expected, abs=0.01)
+    assert grown == pytest.approx(expected, abs=0.01)
 
 
 def test_silhouette_estimate_survives_copies_outliers_and_lopsided_clusters(spark):

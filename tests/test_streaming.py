@@ -10,9 +10,10 @@ from flatlens.catalog import JOBS
 from flatlens.models.features import delivered_inputs
 from flatlens.models.stored_segments import StoredSegments
 from flatlens.plans import intake, pricing
+from flatlens.sources import storage
 from flatlens.sources.outputs import OutputFolder
 from flatlens.sources.tables import load
-from flatlens.streaming import records, runner
+from flatlens.streaming import market, records, runner
 from tests.awkward import awkward_tables
 from tests.support import (
     CRAWLED,
@@ -69,6 +70,28 @@ def test_a_replaced_version_is_withdrawn(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, data_dir, files_per_batch=1), name, data_dir)
 
 
+def test_a_small_batch_ranks_only_nearby_offers_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    adverts = [listing(n, district=f"D{n % 20}", area_m2=50.0 + n / 100) for n in range(1000)]
+    buyers = [profile(n, preferred_districts=[f"D{n}"]) for n in range(20)]
+    data_dir = write_tables(tmp_path, listing_recrawls=adverts, buyer_profiles=buyers)
+    for batch in ([listing(2000, district="D3")], [listing(2001, district="Unwanted")], []):
+        deliver(tmp_path, "listing_recrawls", batch)
+    rank, sizes = market.recommend, []
+
+    def counted(offers, profiles):
+        sizes.append((offers.count(), profiles.count()))
+        return rank(offers, profiles)
+
+    def scratch_tables():
+        return set(storage.matching_paths(spark, f"{storage.shared_folder(spark)}/*-scratch-*"))
+
+    monkeypatch.setattr(market, "recommend", counted)
+    before = scratch_tables()
+    found = market.stream_recommendations(spark, data_dir, files_per_batch=1)
+    assert_matches_sql(found, "stream_recommendations", data_dir)
+    assert sizes == [(1000, 20), (51, 1)] and scratch_tables() <= before
+
+
 def test_every_record_is_kept_or_logged_once(spark, tmp_path):
     first = [listing(1), listing(2, bedrooms=11.0)]
     data_dir = write_tables(tmp_path, listing_recrawls=first)

@@ -56,6 +56,14 @@ def test_listings_from_csv_get_ids_and_name_their_absent_columns(spark, tmp_path
     assert "district" in listings.first().absent_columns
 
 
+def test_renumbered_listings_keep_their_exported_id(spark, tmp_path, caplog):
+    path = tmp_path / "export.csv"
+    path.write_text("id,area_m2\n9,62\n9,61\n,60\n")
+    found = tuples(read_listings(spark, str(path)), "id", "source_id", "area_m2")
+    assert found == [(1, 9, 62.0), (2, 9, 61.0), (3, None, 60.0)]
+    assert "2 of 3 rows" in caplog.text
+
+
 def test_listings_with_malformed_records_are_refused(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("id\n1,2\n")
@@ -123,6 +131,24 @@ def test_keyed_commits_replace_and_remove_across_compactions(spark, tmp_path):
     assert len(list(tmp_path.glob("snapshots/*"))) == 1
 
 
+def test_a_run_removes_only_the_superseded_snapshots_that_it_wrote(spark, tmp_path):
+    for versions in (range(2), range(2, 6)):
+        table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=1)
+        for version in versions:
+            table.commit(version, local_table(spark, [(version % 2, str(version))], PAIRS))
+    assert sorted(int(path.name) for path in tmp_path.glob("snapshots/*")) == [0, 1, 4, 5]
+    assert tuples(table.read(3)) == [(0, "2"), (1, "3")]
+
+
+def test_a_lookup_skips_most_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.commit(0, spark.range(80_000).repartition(8).selectExpr("id AS key", "'a' AS text"))
+    found = table.lookup(local_table(spark, [(40_000, None)], PAIRS))
+    assert found.collect() == [(40_000, "a")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.commit(0, local_table(spark, [(1, "a")], PAIRS))

@@ -1,22 +1,17 @@
-"""The table-based models that take over when the vocabulary outgrows memory."""
+"""Models give the same results when their weights outgrow memory, and on any number of tasks."""
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from flatlens.models import features, kmeans, learners
+from flatlens.models import kmeans, linear
+from flatlens.models.features import FeatureMatrix
 from flatlens.models.pricing import PriceModel, PriceRegressor
 from flatlens.operators.cleaning import clean
 from flatlens.sources.outputs import OutputFolder
 from tests.brute_force import dense_features, least_squares, nearest
-from tests.support import frame, listing
-
-
-@pytest.fixture(autouse=True)
-def tiny_memory(monkeypatch):
-    monkeypatch.setattr(features, "MAX_IN_MEMORY_FEATURES", 0)
-    monkeypatch.delattr(learners, "LinearRegression")
-    monkeypatch.delattr(kmeans, "KMeans")
+from tests.support import FEW_TREES, assert_same_rows, frame, listing, tuples
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +26,12 @@ def matrix(spark):
         )
         for n in range(80)
     ]
-    return features.FeatureMatrix.build(clean(frame(spark, "listings", flats)), test_share=0)
+    return FeatureMatrix.build(clean(frame(spark, "listings", flats)), test_share=0)
 
 
-def test_weights_in_a_table_are_the_least_squares_fit(spark, matrix, tmp_path):
+def test_weights_in_a_table_are_the_least_squares_fit(spark, matrix, tmp_path, monkeypatch):
+    in_memory = PriceRegressor().fit(matrix.rows, matrix.preparation)
+    monkeypatch.setattr(linear, "MAX_FETCHED_PRODUCTS", 0)
     PriceRegressor().fit(matrix.rows, matrix.preparation).save(OutputFolder(spark, str(tmp_path)))
     model = PriceModel.load(spark, str(tmp_path))
     rows = model.predict(matrix.rows).toPandas()
@@ -42,11 +39,19 @@ def test_weights_in_a_table_are_the_least_squares_fit(spark, matrix, tmp_path):
     exact, _ = least_squares(vectors, np.log1p(rows.price_per_m2), vectors)
     assert np.allclose(rows.predicted_price, np.expm1(exact), rtol=1e-5)
     unseen = clean(frame(spark, "listings", [listing(1, project_name="New")]))
-    assert np.isfinite(model.value(unseen).first().predicted_price)
+    prices = [each.value(unseen).first().predicted_price for each in (model, in_memory)]
+    assert np.isfinite(prices[0]) and prices[0] == pytest.approx(prices[1])
+
+
+@pytest.mark.parametrize("limit", [0, linear.MAX_FETCHED_PRODUCTS], ids=["tables", "memory"])
+def test_a_fit_that_has_not_converged_is_an_error(matrix, monkeypatch, limit):
+    monkeypatch.setattr(linear, "MAX_FETCHED_PRODUCTS", limit)
+    monkeypatch.setattr(linear, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        PriceRegressor().fit(matrix.rows, matrix.preparation)
 
 
-def test_centers_in_a_table_are_a_settled_k_means(matrix):
-    segmenter = kmeans.Segmenter.fit(matrix.rows, matrix.preparation, counts=[2, 3], starts=1)
+def assert_settled(segmenter, matrix):
     rows = segmenter.label(matrix.rows).toPandas()
     vectors = pd.DataFrame(dense_features(rows, matrix.preparation))
     points = vectors / vectors.std(ddof=0).replace(0, 1)
@@ -55,3 +60,45 @@ def test_centers_in_a_table_are_a_settled_k_means(matrix):
         means = points.groupby(labels).mean().to_numpy()
         assert len(means) == k and (nearest(points.to_numpy(), means) == labels).all()
         assert inertia == pytest.approx(((points - means[labels]) ** 2).sum().sum())
+    return dict(zip(rows.id, rows.clusters))
+
+
+def test_centers_in_a_table_and_in_many_tasks_are_the_same_settled_k_means(matrix, monkeypatch):
+    def labels():
+        segmenter = kmeans.Segmenter.fit(matrix.rows, matrix.preparation, counts=[2, 3], starts=1)
+        return assert_settled(segmenter, matrix)
+
+    in_memory = labels()
+    monkeypatch.setattr(kmeans, "MAX_BROADCAST_SUMS", 0)
+    monkeypatch.setattr(kmeans, "_MIN_TASK_POINTS", 25)
+    assert labels() == in_memory
+
+
+def test_a_center_without_points_is_drawn_again(matrix, monkeypatch):
+    draw, draws = kmeans._Space._draw, []
+
+    def second_seed_is_far_away(space, centres, attempts):
+        draws.append(seeds := draw(space, centres, attempts).to_pydict())
+        if len(draws) == 2:
+            area = seeds["feature_index"].index(0)
+            seeds["total"][area] = seeds["scaled"][area] = 1000.0
+        return pa.table(seeds, centres.fetched.schema)
+
+    monkeypatch.setattr(kmeans._Space, "_draw", second_seed_is_far_away)
+    assert_settled(kmeans.Segmenter.fit(matrix.rows, matrix.preparation, [2], starts=1), matrix)
+    assert len(draws) == 3
+
+
+@pytest.mark.parametrize("name", ["rf", "gbr"])
+def test_ensembles_do_not_depend_on_the_parallelism(matrix, configured, name):
+    def predictions(tasks):
+        settings = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with configured(settings):
+            rows = matrix.rows.repartition(tasks)
+            model = PriceRegressor(name, trees=FEW_TREES).fit(rows, matrix.preparation)
+            return tuples(model.predict(rows), "id", "predicted_price")
+
+    assert_same_rows(predictions(1), predictions(7))

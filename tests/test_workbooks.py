@@ -4,10 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from flatlens.plans.intake import load_listing_workbooks
+from flatlens.plans.intake import load_listing_workbooks, prepare_market_from_sources
 from flatlens.schemas import LISTINGS
 from flatlens.sources.listings import read_listings
-from tests.support import tuples, write_tables
+from tests.support import read_text, tuples, write_tables
 
 SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -102,3 +102,36 @@ def test_workbooks_may_come_as_a_folder_or_a_file(spark, tmp_path):
     assert tuples(listings, "id", "area_m2") == [(1, 61.5), (2, 70.0), (3, None)]
     with pytest.raises(FileNotFoundError):
         load_listing_workbooks(spark, "unused", exports_dir=f"{tmp_path}/absent")
+
+
+def test_a_market_is_prepared_from_workbooks_and_map_objects(spark, tmp_path):
+    sheet = [
+        ("district", "ward", "area_m2", "total_price"),
+        (" North ", "First", "50", "2000000000"),
+        ("Unmapped", "First", "50", ""),
+        ("North", "", "50", "1000000000"),
+        ("North", "Second", "5", "1000000000"),
+    ]
+    rows = "".join(
+        f"<row>{''.join(text(f'{column}{number}', v) for column, v in zip('ABCD', row) if v)}</row>"
+        for number, row in enumerate(sheet, 1)
+    )
+    # The second file is damaged on purpose.
+    files = [
+        {"workbook_id": number, "file_name": "crawl.xlsx", "content": content}
+        for number, content in enumerate([workbook(rows), b"cut off"])
+    ]
+    tags = [{"k": "amenity", "v": "school"}]
+    school = {"element_id": 1, "element_type": "node", "district": "North", "tags": tags}
+    data_dir = write_tables(tmp_path / "in", listing_workbooks=files, map_elements=[school] * 2)
+
+    found = prepare_market_from_sources(spark, data_dir, f"{tmp_path}/out")
+    assert tuples(found, "row_no", "district_clean", "price_per_m2", "amenity_score") == [
+        (2, "North", 4e7, 1.3),
+        (3, "Unmapped", None, 1.0),
+        (4, "North", 2e7, None),
+    ]
+    logs = f"{tmp_path}/out/logs"
+    assert tuples(spark.read.parquet(f"{logs}/cleaning_log.parquet"), "row_no") == [(5,)]
+    assert tuples(spark.read.parquet(f"{logs}/failed_files.parquet"), "workbook_id") == [(1,)]
+    assert "North,Second" in read_text(tmp_path / "out/neighborhood_amenities.csv")
