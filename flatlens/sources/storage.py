@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -132,14 +132,23 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release, at the end of the ``with`` block, all tables that were materialized in it."""
-    tables: list[DataFrame] = []
-    outer = _open_scope.set(tables)
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, at the end of the ``with`` block, all tables that were materialized in it.
+
+    Gives a function like ``materialize`` for results that are to outlast the block.
+    """
+    outer, tables = _open_scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        outer.append(table := materialize(rows))
+        tables.remove(table)
+        return table
+
+    previous = _open_scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
-        _open_scope.reset(outer)
+        _open_scope.reset(previous)
         for table in tables:
             release(table)
 
