@@ -14,7 +14,7 @@ from flatlens.llm.packing_plan import Run, plan_packing
 from flatlens.llm.tokenizing import Vocabulary, encoder
 from flatlens.operators.batches import map_slices, offsets_of, ranges
 from flatlens.operators.ranking import with_rank
-from flatlens.sources.storage import materialized
+from flatlens.sources.storage import materialize
 from flatlens.sources.tables import local_table
 
 _SLOTS = "size long, first_rank long, end_rank long, first_sequence long, place long, each long"
@@ -59,16 +59,16 @@ def pack_pieces(
 
     Only the histogram of lengths leaves the cluster. The plan made from it tells where the n-th
     piece in order of length goes, and a range sort numbers the pieces, so a common length is
-    spread over many tasks.
+    spread over many tasks. The further columns take no part in that and are shuffled once.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    with materialized(pieces.select("length", F.struct("*").alias("row"))) as stored:
-        length = F.col("length")
-        valid_length = F.when(length.between(1, capacity), length)
-        histogram = dict(stored.groupBy(valid_length).count().collect())
-        if None in histogram:
-            raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-        ranked = with_rank(stored, ["length", "row.doc_id", "row.piece"], "rank", "long")
+    pieces, length = pieces.drop("sequence_id", "offset"), F.col("length")
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(serial, length, F.struct("*").alias("row")))
+    histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    keys = stored.select(length, "row.doc_id", "row.piece", "serial")
+    ranked = with_rank(keys, keys.columns, "rank", "long")
 
     runs = plan_packing(histogram, capacity, groups, int(capacity * small_share))
     slots = local_table(pieces.sparkSession, _slots(runs), StructType.fromDDL(_SLOTS))
@@ -77,8 +77,11 @@ def pack_pieces(
     sequence_id = F.col("first_sequence") + F.call_function("div", number, F.col("each"))
     offset = F.col("place") + number % F.col("each") * length
     # A plan has a few slots for each length and group, however many pieces there are.
-    placed = ranked.join(F.broadcast(slots), fills)
-    return placed.select("row.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
+    places = ranked.join(F.broadcast(slots), fills).select(
+        "serial", sequence_id.alias("sequence_id"), offset.alias("offset")
+    )
+    placed = stored.join(places.hint("shuffle_hash"), "serial")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from flatlens.operators.batches import map_slices
 from flatlens.operators.joins import hot_key_join, lookup_join
 from flatlens.operators.membership import might_hold
 from flatlens.parallel import ship_package
-from flatlens.sources.storage import materialize, materialized
+from flatlens.sources.storage import materialize, materialized, scratch_scope
 
 _TRAILING_PUNCTUATION = regex.compile(r"[\p{P}\p{S}]*[ \t]*")
 
@@ -36,13 +36,13 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     neither are repeats within one document. Case, punctuation and spacing are ignored. Places are
     code points from 0, and passages may overlap. Texts shorter than a passage have none.
     """
-    texts = texts_of(docs)
-    shared = _shared_windows(texts, repeats)
-    candidates = materialize(_agreeing_stretches(shared, repeats))
-    compared = _with_excerpts(candidates, texts, ("", "source_"))
-    verify = partial(compact_windows.verify, repeats=repeats)
-    verified = materialize(map_slices(compared, verify, PASSAGES).distinct())
-    return materialize(verified.union(_remaining_copies(shared, verified, texts, repeats)))
+    texts, verify = texts_of(docs), partial(compact_windows.verify, repeats=repeats)
+    with scratch_scope() as keep:
+        shared = _shared_windows(texts, repeats)
+        candidates = materialize(_agreeing_stretches(shared, repeats))
+        compared = _with_excerpts(candidates, texts, ("", "source_"))
+        verified = materialize(map_slices(compared, verify, PASSAGES).distinct())
+        return keep(verified.union(_remaining_copies(shared, verified, texts, repeats)))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, removed: str = "removed_chars") -> DataFrame:
