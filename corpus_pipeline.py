@@ -33,11 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and bring ``n_chars`` up to date."""
-    cut = drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return drop_repeated_passages(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

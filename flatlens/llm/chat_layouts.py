@@ -149,6 +149,17 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     )
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """``conv_id`` and ``turns`` from a table of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Rows without a turn come last, ties go by role and then text, and repeated rows stay. A null
+    role or text becomes empty. A conversation is one training text, so it has to fit in one row.
+    """
+    turn = _turn(F.col("role"), F.col("text")).alias("said")
+    entries = F.collect_list(F.struct(F.isnull("turn").alias("unplaced"), "turn", turn))
+    return rows.groupBy("conv_id").agg(F.sort_array(entries).said.alias("turns"))
+
+
 def _string(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
 

@@ -64,10 +64,17 @@ def cut_passages(docs: DataFrame, passages: DataFrame, removed: str = "removed_c
 
 
 def drop_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """``docs`` without repeated passages, and without those that so lose all their words."""
+    """``docs`` without repeated passages, and without those that so lose all their words.
+
+    If there is a column ``n_chars``, it is brought up to date for the texts that were cut.
+    """
     removed = f"removed_{uuid.uuid4().hex}"
     cut = cut_passages(docs, find_repeated_passages(docs, repeats), removed)
-    return cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop(removed)
+    is_whole = F.col(removed) == 0
+    if "n_chars" in docs.columns:
+        length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(is_whole, F.col("n_chars")).otherwise(length))
+    return cut.where(is_whole | F.col("text").rlike(r"[\p{L}\p{N}]")).drop(removed)
 
 
 def _shared_windows(texts: DataFrame, repeats: Repeats) -> DataFrame:

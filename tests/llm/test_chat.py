@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flatlens.llm.chat_layouts import TURNS, Fields, canonical_turns, schema_catalogue
+from flatlens.llm.chat_layouts import TURNS, Fields, canonical_turns, gather_turns, schema_catalogue
 from flatlens.llm.chat_template import ChatTemplate, audit_chats, format_chats
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.support import final_plan, tuples
@@ -60,6 +60,14 @@ def test_each_layout_becomes_the_same_turns(spark):
     assert [(row.layout, row.turns) for row in found] == expected
 
 
+def test_rows_are_gathered_in_a_defined_order(spark):
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", None), (1, 0, None, "a")]
+    schema = "conv_id long, turn int, role string, text string"
+    found = gather_turns(table(spark, [*rows, rows[1]], schema))
+    turns = [("", "a"), ("user", ""), ("user", "b"), ("user", "b"), ("user", "last")]
+    assert tuples(found) == [(1, turns)]
+
+
 def test_a_fingerprint_depends_on_paths_but_not_on_order_or_values(spark):
     texts = ['{"a": [{"b": 1}, {"c": 2}], "d": 3}', '{"d": "", "a": [{"c": null, "b": 0}]}']
     layouts = {"own": [Fields("user", "a[].b")]}
