@@ -7,6 +7,7 @@ bands are fences around the quartiles of each language, or of each script where
 
 from dataclasses import dataclass
 from functools import lru_cache
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -47,8 +48,9 @@ ENTROPY_TOKENS = 64
 
 _MEASURES_SCHEMA = (
     "doc_id long, lang string, script string, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, "
-    "byte_fallback_share double, token_entropy double, relative_entropy double"
+    "n_dup_lines long, n_repeat_words long, n_tokens long, tokens_per_word double, "
+    "chars_per_token double, byte_fallback_share double, token_entropy double, "
+    "relative_entropy double"
 )
 
 
@@ -67,6 +69,7 @@ LIMITS = {
     "byte_fallback_share": Limits(None, 0.9, 0.05),
     "chars_per_token": Limits(0.3, 12.0, 0.1),
     "relative_entropy": Limits(0.4, None, 0.2),
+    "tokens_per_word": Limits(1.0, inf, 0.1),
 }
 
 
@@ -118,6 +121,7 @@ def measure_fertility(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             "n_dup_lines": Parts.lines(texts).repeats(),
             "n_repeat_words": words.in_repeated_runs(REPEAT_WINDOW),
             "n_tokens": n_tokens,
+            "tokens_per_word": shares(n_tokens, words.counts()),
             "chars_per_token": shares(word_chars, n_tokens),
             "byte_fallback_share": shares(n_bytes, n_tokens),
             "token_entropy": entropy,
@@ -167,12 +171,15 @@ def judge_fertility(
     for name in LIMITS:
         quartiles = F.try_element_at(band.quartiles, F.lit(name))
         reason = reason.when(_outside(name, quartiles, rules), name)
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(
-        *measures.columns,
+        *counts,
         base_failed.alias("base_failed"),
-        band.band.alias("band"),
+        reason.isNull().alias("kept"),
         reason.alias("rejected_for"),
-    ).withColumn("kept", F.col("rejected_for").isNull())
+        band.band.alias("band"),
+        *measures.drop(*counts).columns,
+    )
 
 
 def _band_name(kind: str) -> Column:
