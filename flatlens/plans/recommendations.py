@@ -128,7 +128,11 @@ def recommend_buyer_full_score(
         districts = [name for (name,) in busiest.collect()]
     buyer = Buyer(budget_vnd, target_bedrooms, target_area_m2, districts, preferred_cluster)
     enriched = priced(stages.enriched_listings(spark, data_dir))
-    best = recommend_to(buyer, _stored_segments(spark, data_dir).label(enriched), count)
+    if load(spark, data_dir, "segment_centers").isEmpty():
+        offers = enriched.withColumn("cluster_id", F.lit(None).cast("bigint"))
+    else:
+        offers = _stored_segments(spark, data_dir).label(enriched)
+    best = recommend_to(buyer, offers, count)
     saved = OutputFolder(spark, output_dir).table("recommendations", best)
     return saved.select(
         "score_rank",
