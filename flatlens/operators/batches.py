@@ -1,6 +1,8 @@
 """Running vectorised Python over slices of bounded size, and array helpers for such code."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,24 @@ from flatlens.parallel import ship_package
 
 SLICE_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over, outside the heap, by both JVM and Python.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 * SLICE_BYTES
+
+_task_caches = []
+
+
+def kept_between_tasks(function: Callable) -> Callable:
+    """Cache a costly result in a worker process, until that works for another ``map_slices``."""
+    _task_caches.append(lru_cache(maxsize=1)(function))
+    return _task_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _work_for(step: uuid.UUID) -> None:
+    for cache in _task_caches:
+        cache.cache_clear()
+
 
 def map_slices(
     rows: DataFrame,
@@ -23,16 +43,22 @@ def map_slices(
     """Apply a function from a batch of rows to the columns of ``schema``, by name.
 
     The text and bytes in a batch come to at most ``slice_bytes`` plus one row, so the working
-    memory of a task depends on the longest row but not on the size of its partition.
+    memory of a task depends on the longest row but not on the size of its partition. Unless the
+    session limits the bytes of Arrow transfers itself, they are limited to a few slices.
     """
-    ship_package(rows.sparkSession)
+    spark, step = rows.sparkSession, uuid.uuid4()
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _work_for(step)
         for batch in batches:
             for part in _slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(dict(function(part)), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, struct)
 
