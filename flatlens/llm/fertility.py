@@ -6,7 +6,6 @@ bands are fences around the quartiles of each language, or of each script where
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from math import inf
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from flatlens.llm.documents import texts_of
 from flatlens.llm.tokenizing import Vocabulary, encoder
 from flatlens.llm.words import Parts, class_counts, value_counts
-from flatlens.operators.batches import map_slices, shares, sums
+from flatlens.operators.batches import kept_between_tasks, map_slices, shares, sums
 from flatlens.operators.joins import hot_key_join
 from flatlens.operators.quantiles import exact_quantiles
 from flatlens.sources.storage import materialize
@@ -199,6 +198,6 @@ def _outside(name: str, quartiles: Column, rules: FertilityRules) -> Column:
     return outside
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _byte_tokens(vocabulary: Vocabulary) -> np.ndarray:
     return encoder(vocabulary).byte_tokens()

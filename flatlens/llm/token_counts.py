@@ -8,7 +8,6 @@ its token count. Every task has tries of its own, so no word is ever shuffled.
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from flatlens.llm.documents import texts_of
 from flatlens.llm.tokenizing import Vocabulary
 from flatlens.llm.word_memo import WordMemo
 from flatlens.llm.words import Parts
-from flatlens.operators.batches import map_slices, sums
+from flatlens.operators.batches import kept_between_tasks, map_slices, sums
 
 WORD_START = "▁"
 
@@ -119,7 +118,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_slices(texts_of(docs), count, "doc_id long, n_pre_tokens long, n_tokens long")
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _terminal_counts(vocabulary: Vocabulary) -> WordMemo:
     """This process's store of counts, which outlives the tries that filled it."""
     model = UnigramModel.of(vocabulary)

@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache
 from pathlib import Path
 from string import ascii_letters
 
@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from flatlens.llm.word_memo import Tokens, WordMemo
 from flatlens.llm.words import Parts, bytes_of
+from flatlens.operators.batches import kept_between_tasks
 
 _SPACE, _OTHER, _LETTER, _NEVER = range(4)
 _CLOSING_MARKS = b"!#$%&*,.:;?"
@@ -98,9 +99,9 @@ class PieceEncoder:
         return np.array([pieces.is_byte(n) or pieces.is_unknown(n) for n in range(len(pieces))])
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def encoder(vocabulary: Vocabulary) -> JsonEncoder | PieceEncoder:
-    """This process's encoder, whose memory of words serves all tasks that the process runs."""
+    """This process's encoder, whose memory of words serves all its tasks of one step."""
     kind = PieceEncoder if vocabulary.name.endswith(".model") else JsonEncoder
     return kind(vocabulary.content)
 
