@@ -4,7 +4,7 @@ Labels are whole numbers, so every sum is exact and a split does not depend on h
 divided among tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -30,7 +30,7 @@ def best_splits(
     nodes = np.zeros(totals.shape[1], NODE)
     nodes["value"] = np.rint(totals[2] / totals[1])
     best_gains, left_rows = np.zeros(len(nodes)), np.zeros(len(nodes), np.int64)
-    earlier = totals.cumsum(axis=1) - totals
+    earlier, luck = totals.cumsum(axis=1) - totals, uniform_draws(totals[2])
     for feature, (cells, statistics) in enumerate(features):
         ordered = np.sort(cells << 32 | np.arange(len(cells)))
         cells = ordered >> 32
@@ -43,7 +43,7 @@ def best_splits(
 
         gains = (left[2] / left[1] - right[2] / right[1]) ** 2 * left[1] * right[1]
         gains *= np.minimum(left[0], right[0]) >= min_rows
-        gains *= (1 + _TIE_BREAK * uniform_draws(totals[2], feature))[owners]
+        gains *= (1 + _TIE_BREAK * np.modf(luck * BINS * (feature + 1) ** 2)[0])[owners]
         np.maximum.at(best_gains, owners, gains)
         winners = np.flatnonzero((gains == best_gains[owners]) & (gains > 0))
         chosen, cuts = owners[winners], ends[winners]
@@ -65,8 +65,7 @@ def grow(
         totals = np.zeros((3, len(trees)), np.int64)
         for total, values in zip(totals, statistics):
             np.add.at(total, owners, values)
-        first_cells = owners * BINS
-        nodes, _ = best_splits(totals, ((first_cells + row, statistics) for row in bins), min_rows)
+        nodes, _ = best_splits(totals, _cells(owners, len(trees), bins, statistics), min_rows)
         splits = (nodes["left"] > 0) & (len(levels) < depths[trees])
         children, size = 2 * (splits.cumsum() - 1), size + len(trees)
         nodes["left"] = np.where(splits, size + children, 0)
@@ -85,6 +84,23 @@ def grow(
     return np.split(nodes[order], np.bincount(trees).cumsum()[:-1])
 
 
+def _cells(
+    owners: np.ndarray, nodes: int, bins: np.ndarray, statistics: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each feature's cells: summed up where a table of them is cheaper than sorting the rows."""
+    summands = [None, *statistics[1:].astype(float)]
+    for own in bins:
+        width = int(own.max()) + 1
+        if nodes * width > 4 * len(owners):
+            yield owners * BINS + own, statistics
+            continue
+        keys = owners * width + own
+        tables = [np.bincount(keys, values) for values in summands]
+        filled = np.flatnonzero(tables[0] > 0)
+        summed = np.array([table.take(filled) for table in tables], np.int64)
+        yield filled + filled // width * (BINS - width), summed
+
+
 def descend(nodes: np.ndarray, roots: np.ndarray | int, bins: np.ndarray) -> np.ndarray:
     """The leaf that each column of ``bins`` reaches from its root."""
     features, thresholds, lefts = (nodes[name] for name in ("feature", "threshold", "left"))
