@@ -57,7 +57,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame, removed: str = "removed_c
     ordered = F.array_sort(F.collect_set(F.array("start", "end"))).alias(spans)
     suspected = might_hold(passages.select("doc_id"), "doc_id")
     touched = docs.where(suspected).join(passages.groupBy("doc_id").agg(ordered), "doc_id", "left")
-    cut = touched.withColumn(rest, F.arrow_udf(_without_spans, "string")("text", spans))
+    # Otherwise a later filter on the result gets its own copy, and with it another Python worker.
+    without_spans = F.arrow_udf(_without_spans, "string").asNondeterministic()
+    cut = touched.withColumn(rest, without_spans("text", spans))
     lost = F.coalesce(F.length("text") - F.length(rest), F.lit(0)).cast("long")
     changed = cut.withColumns({"text": F.col(rest), removed: lost}).drop(spans, rest)
     return docs.where(~suspected).withColumn(removed, F.lit(0)).unionByName(changed)

@@ -8,7 +8,7 @@ import pytest
 from flatlens.llm.compact_windows import Repeats, similar_stretches, wide_nodes
 from flatlens.llm.substrings import cut_passages, drop_repeated_passages, find_repeated_passages
 from tests.llm.corpus import documents, identified, prose, table, with_odd_rows, words
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 2**32], ids=["equal", "ties", "distinct"])
@@ -92,7 +92,7 @@ def test_only_documents_that_lose_all_words_are_dropped(spark):
     passage = prose(60, 1)
     docs = documents(spark, enumerate([passage, f"“{passage}”", f"Own words. {passage}", "", None]))
     kept = drop_repeated_passages(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and final_plan(kept).count("ArrowEvalPython") == 1
     assert tuples(kept, "doc_id", "text") == [(0, passage), (2, "Own words. "), (3, ""), (4, None)]
 
 
