@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Finding a code point means scanning all before it, so long texts are read in chunks.
+_CHUNK = 1024
+
 _DEFAULT_MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
     "user": ("[INST]", "[/INST]"),
@@ -79,8 +82,18 @@ class ChatTemplate:
 
     def trained_text(self, text: Column, loss_spans: Column) -> Column:
         """All of a formatted text that lies under its loss mask, unescaped."""
-        masked = F.transform(loss_spans, lambda span: text.substr(span.start + 1, span.length))
-        return self.unescape(F.array_join(masked, ""))
+
+        def masked(chunks: Column) -> Column:
+            def excerpt(span: Column) -> Column:
+                first, count = F.floor(span.start / _CHUNK) + 1, F.floor(span.length / _CHUNK) + 2
+                around = F.array_join(F.slice(chunks, first.cast("int"), count.cast("int")), "")
+                return around.substr(span.start % _CHUNK + 1, span.length)
+
+            return F.array_join(F.transform(loss_spans, excerpt), "")
+
+        # As a lambda's argument the text is cut only once, not once for each span.
+        cut = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0))
+        return self.unescape(F.transform(cut, masked)[0])
 
     def _controls(self) -> list[str]:
         return [self.opening, *self.other, *(m for pair in self.markers.values() for m in pair)]
