@@ -1,7 +1,6 @@
 """Running independent Spark actions side by side, and shipping task code to executors."""
 
 import io
-import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable
@@ -9,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from pathlib import Path
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from flatlens.sources.storage import scratch_file
@@ -30,13 +29,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int
         return [future.result() for future in futures]
 
 
-def ship_by_value(module_name: str) -> None:
-    """Send a module's functions along with tasks, so executors need not install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, for task code that keeps tables between its tasks."""
+    """Send this package to the executors, once, so that it need not be installed there."""
     context, root = spark.sparkContext, Path(__file__).parent
     with _shipping:
         if context.applicationId in _supplied_applications:
