@@ -7,7 +7,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ _task_caches = []
 
 
 def kept_between_tasks(function: Callable) -> Callable:
-    """Cache a costly result in a worker process, until that works for another ``map_slices``."""
+    """Cache a costly result in a worker process, until that works for another step of a job."""
     _task_caches.append(lru_cache(maxsize=1)(function))
     return _task_caches[-1]
 
@@ -46,11 +47,7 @@ def map_slices(
     memory of a task depends on the longest row but not on the size of its partition. Unless the
     session limits the bytes of Arrow transfers itself, they are limited to a few slices.
     """
-    spark, step = rows.sparkSession, uuid.uuid4()
-    ship_package(spark)
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
-    struct = StructType.fromDDL(schema)
+    step, struct = _new_step(rows.sparkSession), StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +60,31 @@ def map_slices(
     return rows.mapInArrow(apply, struct)
 
 
+def measure_slices(
+    spark: SparkSession,
+    values: Column,
+    function: Callable[[pa.Array], np.ndarray],
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Like ``map_slices``, for one double per value. A row's other columns never leave the JVM."""
+    step = _new_step(spark)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        _work_for(step)
+        parts = _slices(pa.record_batch({"values": batch}), slice_bytes)
+        return pa.array(np.concatenate([np.zeros(0), *(function(part[0]) for part in parts)]))
+
+    # Otherwise each use of the result may get its own copy, and with it another Python worker.
+    return F.arrow_udf(apply, "double").asNondeterministic()(values)
+
+
+def _new_step(spark: SparkSession) -> uuid.UUID:
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return uuid.uuid4()
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:

@@ -13,25 +13,32 @@ MAX_FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
+# A filter that passes a greater share of other values saves less than it costs.
+_MAX_PASSING_SHARE = 0.9
+
 # Up to this many keys are named in the plan, where they reach Parquet's indexes.
 MAX_LISTED_KEYS = 256
 
 
-def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+def key_filter(keys: DataFrame, max_words: int = MAX_FILTER_WORDS) -> Callable[[Column], Column]:
     """A test that holds for all values in the one column of ``keys``, and for few others.
 
-    It probes a blocked Bloom filter of at most 16 MB, which is built at once. That lets through
-    under 1 % of other values for up to eight million keys and more beyond, so an exact step has to
-    follow.
+    It probes a blocked Bloom filter of at most ``max_words``, a power of two, which is built at
+    once. The default 16 MB let through under 1 % of other values for up to eight million keys and
+    more beyond, so an exact step has to follow. A full filter becomes the constant true, for which
+    Spark drops the probes, and any scan for the rows that fail them.
     """
     key = keys.schema[0]
-    slot, mask = _probe(F.col(key.name), MAX_FILTER_WORDS)
+    slot, mask = _probe(F.col(key.name), max_words)
     filled = keys.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits")).toArrow()
     # The share of empty words tells the number of distinct keys, and so how far to fold the filter.
-    distinct = -MAX_FILTER_WORDS * math.log1p(-filled.num_rows / (MAX_FILTER_WORDS + 1))
-    size = min(1 << int(distinct / _KEYS_PER_WORD).bit_length(), MAX_FILTER_WORDS)
+    distinct = -max_words * math.log1p(-filled.num_rows / (max_words + 1))
+    size = min(1 << int(distinct / _KEYS_PER_WORD).bit_length(), max_words)
     words = np.zeros(size, np.int64)
     np.bitwise_or.at(words, filled["slot"].to_numpy() % size, filled["bits"].to_numpy())
+    set_shares = np.bitwise_count(words.view(np.uint64)) / 64
+    if np.mean(set_shares**_BITS_PER_KEY) > _MAX_PASSING_SHARE:
+        return lambda value: F.lit(True)
     row = pa.table({"words": pa.ListArray.from_arrays([0, size], words)})
     bitmap = keys.sparkSession.createDataFrame(row).scalar()
 
@@ -56,10 +63,10 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where(might_hold(keys, key)).join(keys, key, "left_semi").select(*rows.columns)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Anti-join on the one column of the stored ``keys``; only suspected rows are shuffled."""
     (key,) = keys.columns
-    suspected = might_hold(keys, key)
+    suspected = key_filter(keys, max_words)(F.col(key))
     return rows.where(~suspected).unionByName(rows.where(suspected).join(keys, key, "left_anti"))
 
 

@@ -19,7 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flatlens.operators.batches import measure_slices
 from flatlens.operators.components import component_roots
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.membership import might_hold, with_keys, without_keys
@@ -69,6 +70,19 @@ def test_rows_are_picked_by_key_exactly(spark, count):
     assert without_keys(rows, keys).count() == 50_000 - count
 
 
+def test_keys_that_fill_the_filter_cost_no_second_scan(spark):
+    rows, keys = spark.range(50_000), spark.range(3, 50_000)
+    rest = without_keys(rows, keys, max_words=16)
+    assert tuples(rest) == [(0,), (1,), (2,)]
+    assert final_plan(rest).count("Range (0, 50000") == 1
+
+
+def test_values_are_measured_in_bounded_slices(spark):
+    rows = spark.range(0, 7, 1, 1).withColumn("text", F.lit("four"))
+    sizes = measure_slices(spark, F.col("text"), lambda texts: np.full(len(texts), len(texts)), 12)
+    assert tuples(rows.select("id", sizes)) == list(enumerate([3.0] * 6 + [1.0]))
+
+
 def test_ranks_run_through_many_partitions(spark, configured):
     rows = spark.range(1000).withColumn("score", F.greatest(F.col("id") % 7, F.lit(4)))
     with configured(AS_ON_A_CLUSTER):
