@@ -5,6 +5,7 @@ shared disk, HDFS or an object store.
 """
 
 import base64
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -28,6 +29,7 @@ from flatlens.parallel import ship_package
 from flatlens.sources import storage
 
 SUFFIX = ".warc.zst"
+MIN_SPLIT_BYTES = 64 << 20
 
 RECORDS = pa.schema(
     {
@@ -49,22 +51,31 @@ RECORDS = pa.schema(
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BUFFER_BYTES = 4 << 20
 _ROW_OVERHEAD = 500
+_SPLITS = "path string, start long, end long"
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    min_split_bytes: int = MIN_SPLIT_BYTES,
 ) -> DataFrame:
     """One row, with the columns of ``RECORDS``, per record of the archives at ``path``.
 
     Frames, mandatory headers, lengths and digests are validated. A fault stops the job, or without
-    ``strict`` becomes a row with an ``error``; reading then goes on after a bad record, but not
-    after a broken frame. A revisit has an empty ``payload``, and the size and digest of the payload
-    that it stands for. ``page_id`` and ``refers_to`` are null in other writers' archives.
+    ``strict`` becomes a row with an ``error``; reading then goes on with the next frame, unless the
+    damage hides where that begins. A revisit has an empty ``payload``, and the size and digest of
+    the payload that it stands for. ``page_id`` and ``refers_to`` are null in other writers' files.
+
+    An archive larger than both ``min_split_bytes`` and half a core's share of all bytes is divided
+    between frames and read by several tasks. The rows are the same either way.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    read = partial(_read_files, strict=strict, max_record_bytes=max_record_bytes)
-    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(RECORDS))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    files = listed.selectExpr("_metadata.file_path AS path", "0L AS start", "length AS end")
+    read = partial(_read_splits, strict=strict, max_record_bytes=max_record_bytes)
+    return _balanced(files, min_split_bytes).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def write_archives(
@@ -162,15 +173,37 @@ def _format_page(page: dict, folder: str, date: str) -> bytes:
     return warc_format.format_record(fields, f"{http}\r\n\r\n".encode() + payload)
 
 
-def _read_files(
+def _balanced(files: DataFrame, min_split_bytes: int) -> DataFrame:
+    """Ranges of bytes that cover the files, with a partition for each part of an oversized one."""
+    total, largest = files.agg(F.sum("end"), F.max("end")).fillna(0).first()
+    share = max(min_split_bytes, total // (2 * files.sparkSession.sparkContext.defaultParallelism))
+    if largest <= share:
+        return files
+    oversized, divide = F.col("end") > share, partial(_divide_files, split_bytes=share)
+    parts = storage.materialize(files.where(oversized).mapInArrow(divide, _SPLITS))
+    return parts.repartitionByRange(parts.count(), "path", "start").union(files.where(~oversized))
+
+
+def _divide_files(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        starts = [0]
+        with _open(file["path"]) as stream:
+            for boundary in FrameReader(stream).boundaries():
+                if boundary - starts[-1] >= split_bytes:
+                    starts.append(boundary)
+        ends = [*starts[1:], file["end"]]
+        yield pa.record_batch({"path": [file["path"]] * len(starts), "start": starts, "end": ends})
+
+
+def _read_splits(
     batches: Iterator[pa.RecordBatch], strict: bool, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path in (path for batch in batches for path in batch[0].to_pylist()):
-        for row in _read_file(path, max_record_bytes):
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        for row in _read_split(**split, max_record_bytes=max_record_bytes):
             if strict and "error" in row:
-                raise ArchiveError(f"{path} at byte {row['offset']}: {row['error']}")
-            rows.append({"path": path, **row})
+                raise ArchiveError(f"{split['path']} at byte {row['offset']}: {row['error']}")
+            rows.append({"path": split["path"], **row})
             size += len(row.get("payload", b"")) + _ROW_OVERHEAD
             if size > _BUFFER_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
@@ -178,15 +211,23 @@ def _read_files(
     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-def _read_file(path: str, max_record_bytes: int) -> Iterator[dict]:
+def _read_split(path: str, start: int, end: int, max_record_bytes: int) -> Iterator[dict]:
+    with _open(path) as stream:
+        frames = FrameReader(stream, max_record_bytes, start, end)
+        while True:
+            try:
+                for frame in frames:
+                    yield {"offset": frames.offset, **_describe(frame)}
+                return
+            except ArchiveError as error:
+                yield {"offset": frames.offset, "error": str(error)}
+                if not frames.recover():
+                    return
+
+
+def _open(path: str) -> io.BufferedReader:
     file_system, name = FileSystem.from_uri(path)
-    with file_system.open_input_stream(name, None, _BUFFER_BYTES) as stream:
-        frames = FrameReader(stream, max_record_bytes)
-        try:
-            for frame in frames:
-                yield {"offset": frames.offset, **_describe(frame)}
-        except ArchiveError as error:
-            yield {"offset": frames.offset, "error": str(error)}
+    return io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES)
 
 
 def _describe(frame: bytes) -> dict:

@@ -8,7 +8,9 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from itertools import chain
+from math import inf
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -21,6 +23,12 @@ _SKIPPABLE_HEADER = struct.Struct("<II")
 _MAX_DICTIONARY_BYTES = 8 << 20
 _READ_BYTES = 1 << 13
 
+# The layout of a Zstandard frame, from RFC 8878.
+_MAX_FRAME_HEADER_BYTES = 18
+_BLOCK_HEADER_BYTES = 3
+_CHECKSUM_BYTES = 4
+_REPEATED_BYTE_BLOCK = 1
+
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 _MIN_TRAINING_RECORDS = 16
@@ -71,34 +79,85 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes]) -> None:
         stream.write(compressor.compress(record))
 
 
-class FrameReader:
-    """Decodes an archive one frame at a time. ``offset`` is where the current frame begins."""
+@contextmanager
+def _as_archive_errors() -> Iterator[None]:
+    try:
+        yield
+    except zstandard.ZstdError as error:
+        raise ArchiveError(f"the frame cannot be decoded: {error}") from error
+
 
-    def __init__(self, stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> None:
+class FrameReader:
+    """Decodes an archive one frame at a time. ``offset`` is where the current frame begins.
+
+    Only the frames that begin from ``start``, which must be one of ``boundaries``, and before
+    ``end`` are read, with the dictionary from the head of the archive.
+    """
+
+    def __init__(
+        self,
+        stream: BinaryIO,
+        max_record_bytes: int = MAX_RECORD_BYTES,
+        start: int = 0,
+        end: float = inf,
+    ) -> None:
         self._stream, self._max_record_bytes = stream, max_record_bytes
+        self._start, self._end = start, end
+        self._decompressor = zstandard.ZstdDecompressor()
         self._ahead, self._position = b"", 0
         self.offset = 0
 
     def __iter__(self) -> Iterator[bytes]:
         """The content of each frame that is not skippable. Raises ``ArchiveError`` at damage."""
-        decompressor = zstandard.ZstdDecompressor()
-        try:
-            while head := self._peek(4):
-                self.offset, magic = self._position, int.from_bytes(head, "little")
-                if magic == _DICTIONARY_MAGIC:
-                    decompressor = zstandard.ZstdDecompressor(self._dictionary())
-                elif magic in _SKIPPABLE_MAGICS:
-                    self._take(self._skippable_size(self._max_record_bytes))
-                elif head == zstandard.FRAME_HEADER:
-                    yield self._decode(decompressor, self._max_record_bytes)
-                else:
-                    raise ArchiveError("no Zstandard frame begins here")
-        except zstandard.ZstdError as error:
-            raise ArchiveError(f"the frame cannot be decoded: {error}") from error
+        with _as_archive_errors():
+            while self._reach_frame():
+                yield self._decode(self._decompressor, self._max_record_bytes)
+
+    def boundaries(self) -> Iterator[int]:
+        """Where those frames begin, as far as their block headers tell; none is decompressed."""
+        with suppress(ArchiveError), _as_archive_errors():
+            while self._reach_frame():
+                yield self.offset
+                self._pass_frame()
+
+    def recover(self) -> bool:
+        """Move past the frame that raised an error. False if its end cannot be told."""
+        self._seek(self.offset)
+        with suppress(ArchiveError), _as_archive_errors():
+            if self._peek(4) == zstandard.FRAME_HEADER:
+                self._pass_frame()
+                return True
+        return False
+
+    def _reach_frame(self) -> bool:
+        """Move to the next frame with a record, if there is one before the end."""
+        while self._position < self._end and (head := self._peek(4)):
+            self.offset, magic = self._position, int.from_bytes(head, "little")
+            if magic == _DICTIONARY_MAGIC and not self.offset:
+                self._decompressor = zstandard.ZstdDecompressor(self._dictionary())
+            elif self._position < self._start:
+                self._seek(self._start)
+            elif head == zstandard.FRAME_HEADER:
+                return True
+            elif magic == _DICTIONARY_MAGIC:
+                raise ArchiveError("a dictionary is allowed only at the start")
+            elif magic in _SKIPPABLE_MAGICS:
+                self._take(self._skippable_size(MAX_RECORD_BYTES))
+            else:
+                raise ArchiveError("no Zstandard frame begins here")
+        return False
+
+    def _pass_frame(self) -> None:
+        head = self._peek(_MAX_FRAME_HEADER_BYTES)
+        has_checksum, is_last = zstandard.get_frame_parameters(head).has_checksum, False
+        self._take(zstandard.frame_header_size(head))
+        while not is_last:
+            block = int.from_bytes(self._take(_BLOCK_HEADER_BYTES), "little")
+            is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+            self._take(1 if kind == _REPEATED_BYTE_BLOCK else size)
+        self._take(_CHECKSUM_BYTES * has_checksum)
 
     def _dictionary(self) -> zstandard.ZstdCompressionDict:
-        if self.offset:
-            raise ArchiveError("a dictionary is allowed only at the start")
         size = self._skippable_size(_MAX_DICTIONARY_BYTES)
         if self._peek(4) != zstandard.FRAME_HEADER:
             return zstandard.ZstdCompressionDict(self._take(size))
@@ -126,6 +185,10 @@ class FrameReader:
                 raise ArchiveError(f"the frame holds over {limit} bytes")
         return bytes(content)
 
+    def _seek(self, position: int) -> None:
+        self._stream.seek(position)
+        self._ahead, self._position = b"", position
+
     def _peek(self, size: int) -> bytes:
         while len(self._ahead) < size and (more := self._stream.read(max(size, _READ_BYTES))):
             self._ahead += more

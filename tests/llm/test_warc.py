@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 
 import duckdb
@@ -83,6 +84,17 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary():
         frames_of(frames)
 
 
+def test_boundaries_are_found_for_every_kind_of_block():
+    noise = random.Random(1).randbytes(300_000)
+    records = [*RECORDS, bytes(500_000), noise, noise[:999] + archive_of(RECORDS), b"x"]
+    unchecked = zstandard.ZstdCompressor(write_content_size=False).compress(b"no checksum")
+    archive = archive_of(records) + unchecked + unchecked
+    reader = FrameReader(io.BytesIO(archive))
+    starts = list(FrameReader(io.BytesIO(archive)).boundaries())
+    assert starts == [reader.offset for _ in reader] and len(starts) == len(records) + 2
+    assert frames_of(archive, start=starts[38], end=starts[43]) == records[38:43]
+
+
 # The damage below is made up for the tests.
 @pytest.mark.parametrize(
     "damage, message",
@@ -123,6 +135,20 @@ def test_damaged_records_are_refused(frame, message):
         parse_record(frame)
 
 
+def test_a_large_archive_is_read_by_many_tasks_and_past_a_damaged_frame(spark, tmp_path):
+    archive = bytearray(archive_of(RECORDS * 20))
+    starts = list(FrameReader(io.BytesIO(archive)).boundaries())
+    archive[starts[301] - 1] ^= 1
+    (tmp_path / "large file.warc.zst").write_bytes(archive + b"junk")
+    (tmp_path / "small.warc.zst").write_bytes(archive_of(RECORDS[:1]))
+
+    whole = warc.read_archives(spark, str(tmp_path), strict=False)
+    divided = warc.read_archives(spark, str(tmp_path), strict=False, min_split_bytes=1)
+    assert tuples(divided) == tuples(whole) and whole.where("error IS NULL").count() == 800
+    assert tuples(whole.where("error IS NOT NULL"), "offset") == [(starts[300],), (len(archive),)]
+    assert divided.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def test_faults_stop_the_job_or_become_rows(spark, tmp_path):
     archive = archive_of([RECORDS[0][:-2], RECORDS[1], RECORDS[2]])
     (tmp_path / "cut.warc.zst").write_bytes(archive[:-9])
