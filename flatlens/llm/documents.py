@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_text() -> Column:
+    """``text`` as a string, which is empty for null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text``, both never null, of the rows that have an id."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.select(F.col("doc_id").cast("long").alias("doc_id"), text, *more)
+    return identified.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)

@@ -3,14 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.llm.additive_model import AdditiveModel, Boosting
-from flatlens.llm.documents import texts_of
+from flatlens.llm.documents import texts_of, whole_text
 from flatlens.llm.words import Parts, class_counts
-from flatlens.operators.batches import map_slices, shares
-from flatlens.sources.storage import materialize, materialized
+from flatlens.operators.batches import map_slices, measure_slices, shares
+from flatlens.operators.membership import with_keys
+from flatlens.sources.storage import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 100_000
 DEFAULT_THRESHOLD = 0.3
@@ -50,59 +51,46 @@ def text_features(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``FEATURES`` of every row. They come from the text alone; 0 if it is empty."""
 
     def describe(batch: pa.RecordBatch) -> dict:
-        texts = batch["text"]
-        characters = class_counts(texts, tuple(_CHARACTER_SHARES.values())).T
-        words, lines = Parts.words(texts), Parts.lines(texts)
-        n_words, n_lines = words.counts(), lines.counts()
-        lengths = pc.utf8_length(words.distinct)
-        letterless = pc.invert(pc.match_substring_regex(words.distinct, r"\pL"))
-        finished = pc.match_substring_regex(lines.distinct, r"""[.?!。]["')]?\s*$""")
-        return {
-            "doc_id": batch["doc_id"],
-            **dict(zip(FEATURES, shares(characters, characters.sum(axis=0)))),
-            "n_words": n_words.astype(float),
-            "word_length": shares(words.total(lengths), n_words),
-            "short_word_share": shares(words.total(pc.less_equal(lengths, 3)), n_words),
-            "letterless_word_share": shares(words.total(letterless), n_words),
-            "repeated_word_share": shares(words.repeats(), n_words),
-            "repeated_run_share": shares(words.in_repeated_runs(5), n_words),
-            "words_per_line": shares(n_words, n_lines),
-            "repeated_line_share": shares(lines.repeats(), n_lines),
-            "finished_line_share": shares(lines.total(finished), n_lines),
-        }
+        return {"doc_id": batch["doc_id"], **_features_of(batch["text"])}
 
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in FEATURES)])
     return map_slices(texts_of(docs), describe, schema)
 
 
 def fit_quality_model(
-    features: DataFrame,
+    docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     settings: Boosting = Boosting(),
 ) -> AdditiveModel:
     """Learn ``labels.quality`` from the documents that are not held out.
 
-    At most ``max_rows`` labelled rows, those with the smallest hash of their id, are gathered for
-    the fit. Labels other than 0 and 1 are ignored, and several for one document are averaged.
+    At most ``max_rows`` labelled documents, those with the smallest hash of their id, are described
+    and gathered for the fit. Labels other than 0 and 1 are ignored, several for one document are
+    averaged, and a repeated document counts once.
     """
+    texts, doc_id = texts_of(docs), F.col("doc_id").cast("long").alias("doc_id")
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
-    targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    targets = usable.groupBy(doc_id).agg(F.avg("quality").alias("label"))
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    with materialized(features.join(targets, "doc_id")) as labelled:
+    with scratch_scope():
+        labelled = materialize(targets.join(texts.select("doc_id").distinct(), "doc_id"))
         # Far more than enough rows lie below this lot, so the others need not be ranked.
         likely = labelled.where(lot * labelled.count() < 2 * max_rows + 100)
-        sample = likely.orderBy(lot, "doc_id").limit(max_rows).toArrow()
+        chosen = materialize(likely.orderBy(lot, "doc_id").limit(max_rows))
+        features = text_features(with_keys(texts, chosen.select("doc_id")))
+        once = features.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in FEATURES))
+        sample = once.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     return AdditiveModel.fit(_inputs(sample), sample["label"].to_numpy(), settings)
 
 
-def score_features(features: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score``, the model's probability of good quality."""
+def quality_score(spark: SparkSession, model: AdditiveModel) -> Column:
+    """The model's probability that a row's ``text`` is good, computed where the row lies."""
 
-    def score(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "score": model.probabilities(_inputs(batch))}
+    def score(texts: pa.Array) -> np.ndarray:
+        return model.probabilities(_inputs(_features_of(texts)))
 
-    return map_slices(features, score, "doc_id long, score double")
+    return measure_slices(spark, whole_text(), score)
 
 
 def classify_quality(
@@ -116,11 +104,45 @@ def classify_quality(
     ``predicted`` is 1 from ``threshold`` up. Empty texts and repeated rows are scored like any
     other. Without usable labels every score is one half.
     """
-    features = materialize(text_features(docs))
-    scores = score_features(features, fit_quality_model(features, labels, max_training_rows))
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    score = quality_score(docs.sparkSession, fit_quality_model(docs, labels, max_training_rows))
+    scores = texts_of(docs).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
 
+def drop_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """The rows, with all their columns, for which ``classify_quality`` predicts 1.
 
-def _inputs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.array([rows[name].to_numpy() for name in FEATURES]).T
+    They are scored and filtered in their scan, so none is shuffled however many are rejected.
+    """
+    score = quality_score(docs.sparkSession, fit_quality_model(docs, labels, max_training_rows))
+    return docs.where(F.col("doc_id").isNotNull()).where(score >= threshold)
+
+
+def _features_of(texts: pa.Array) -> dict[str, np.ndarray]:
+    characters = class_counts(texts, tuple(_CHARACTER_SHARES.values())).T
+    words, lines = Parts.words(texts), Parts.lines(texts)
+    n_words, n_lines = words.counts(), lines.counts()
+    lengths = pc.utf8_length(words.distinct)
+    letterless = pc.invert(pc.match_substring_regex(words.distinct, r"\pL"))
+    finished = pc.match_substring_regex(lines.distinct, r"""[.?!。]["')]?\s*$""")
+    return {
+        **dict(zip(FEATURES, shares(characters, characters.sum(axis=0)))),
+        "n_words": n_words.astype(float),
+        "word_length": shares(words.total(lengths), n_words),
+        "short_word_share": shares(words.total(pc.less_equal(lengths, 3)), n_words),
+        "letterless_word_share": shares(words.total(letterless), n_words),
+        "repeated_word_share": shares(words.repeats(), n_words),
+        "repeated_run_share": shares(words.in_repeated_runs(5), n_words),
+        "words_per_line": shares(n_words, n_lines),
+        "repeated_line_share": shares(lines.repeats(), n_lines),
+        "finished_line_share": shares(lines.total(finished), n_lines),
+    }
+
+
+def _inputs(features: pa.Table | dict[str, np.ndarray]) -> np.ndarray:
+    return np.array([np.asarray(features[name]) for name in FEATURES]).T

@@ -12,10 +12,10 @@ from sentencepiece import SentencePieceProcessor
 from flatlens.llm import queries
 from flatlens.llm.additive_model import AdditiveModel, Boosting
 from flatlens.llm.fertility import judge_fertility, measure_fertility
-from flatlens.llm.quality import classify_quality
+from flatlens.llm.quality import classify_quality, drop_low_quality
 from flatlens.llm.tokenizing import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, table, with_odd_rows, words
-from tests.support import assert_same_rows, sample_dir, tuples
+from tests.support import assert_same_rows, final_plan, sample_dir, tuples
 
 LABELS = "doc_id long, quality int"
 
@@ -128,6 +128,17 @@ def test_held_out_labels_change_no_score_and_odd_rows_get_one(spark):
     assert {(n, predicted) for n, _, _, predicted in first if n < 90} == set(honest)
 
 
+def test_rejected_rows_are_dropped_in_one_scan_without_a_shuffle(spark):
+    texts = [junk(n) if n % 3 == 0 else prose(100 + n, n) for n in range(60)]
+    docs = documents(spark, with_odd_rows(texts))
+    labels = table(spark, [(n, int(n % 3 > 0)) for n in range(60)], LABELS)
+    kept, accepted = drop_low_quality(docs, labels), classify_quality(docs, labels)
+    assert tuples(kept, "doc_id") == tuples(accepted.where("predicted = 1"), "doc_id")
+    assert tuples(kept.where("doc_id < 60"), "doc_id") == [(n,) for n in range(60) if n % 3]
+    plan = final_plan(kept)
+    assert kept.dtypes == docs.dtypes and plan.count("Python") == 1 and "Exchange" not in plan
+
+
 def test_without_labels_nothing_is_rejected(spark):
     found = classify_quality(documents(spark, [(1, "text"), (2, None)]), table(spark, [], LABELS))
     assert tuples(found, "score", "predicted") == [(0.5, 1)] * 2
