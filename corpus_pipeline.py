@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 from flatlens.llm import queries
 from flatlens.llm.decontamination import drop_contaminated
 from flatlens.llm.packing import cut_pieces, pack_pieces
-from flatlens.llm.quality import classify_quality
+from flatlens.llm.quality import drop_low_quality
 from flatlens.llm.simhash import drop_near_duplicates
 from flatlens.llm.substrings import drop_repeated_passages
 from flatlens.llm.tokenizing import Vocabulary
-from flatlens.operators.membership import without_keys
-from flatlens.sources.storage import materialize
+from flatlens.sources.storage import release, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without usable labels none is rejected."""
-    scores = classify_quality(docs, queries.corpus_table(spark, sf_dir, "labels"))
-    rejected = materialize(scores.where(F.col("predicted") == 0).select("doc_id"))
-    return without_keys(docs.where(F.col("doc_id").isNotNull()), rejected)
+    return drop_low_quality(docs, queries.corpus_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is saved as Parquet and read by the next."""
+    """Apply the stages to ``documents``. Each result is saved as Parquet and read by the next.
+
+    A stage's working tables and its saved input are then released, so the shared folder never holds
+    more than one stage needs.
+    """
     docs = queries.corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            result = keep(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = result
     return docs

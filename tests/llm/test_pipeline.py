@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from flatlens.llm import queries
 from flatlens.llm.tokenizing import Vocabulary
-from flatlens.sources.storage import materialize
+from flatlens.sources.storage import matching_paths, materialize, shared_folder
 from tests.llm.corpus import documents, prose, table, words
 from tests.support import tuples
 
@@ -64,5 +64,9 @@ def test_each_stage_removes_its_cases_and_the_rest_is_packed(spark, folder):
     assert texts == CLEAN | {201: CASES[201], 202: prose(150, 202)}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_is_left(spark, tmp_path):
+    scratch = f"{shared_folder(spark)}/flatlens-scratch-*"
+    before = set(matching_paths(spark, scratch))
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+    assert len(set(matching_paths(spark, scratch)) - before) == 1
+    assert (tmp_path / "documents.parquet" / "_SUCCESS").exists()
