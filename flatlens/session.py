@@ -13,6 +13,12 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, so wide plans are better off in several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folds and iterations repeat the same plans; the default of 100 classes compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code looks up each unknown name remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every stage allocates a whole block to broadcast its tasks, and a fit has thousands of stages.
+    "spark.broadcast.blockSize": "512k",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
