@@ -7,8 +7,9 @@ See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Lang
 Memorization Evaluation" (2023).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ WINDOWS = (
     "start int, size int"
 )
 PASSAGES = "doc_id long, start long, end long, source_id long, similarity double"
-SEQUENCES = "doc_id long, content long, start long, end long"
 
 _LOW_HALF = (1 << 32) - 1
 
@@ -35,9 +35,10 @@ class Repeats:
     """What counts as a repeated passage, and how hard to look for inexact ones.
 
     A passage has at least ``min_words``, and its set of shingles a Jaccard similarity of at least
-    ``min_similarity`` with that of an earlier passage. It is a candidate if ``min_agreeing`` of
-    ``hashes`` min-hashes agree. By default that holds for 97 % of the shortest and least similar
-    pairs, and for more of all others.
+    ``min_similarity`` with that of an earlier passage. The two are compared at once if
+    ``min_agreeing`` of ``hashes`` min-hashes agree and the source is the earliest to have them. For
+    what stays uncut, one min-hash is enough, and so is an ``unbroken`` run of shingles, which an
+    edited copy keeps even if its edit changes every min-hash.
     """
 
     min_words: int = 50
@@ -56,6 +57,11 @@ class Repeats:
         """How many words the insertions in a shortest passage can shift it against its source."""
         return round(self.width * (1 - self.min_similarity))
 
+    @property
+    def unbroken(self) -> int:
+        """Half the shingles that a shortest passage must share: an edit leaves as many in a row."""
+        return max(ceil(self.width * self.min_similarity / 2), 1)
+
 
 def wide_nodes(
     hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int
@@ -86,14 +92,22 @@ def windows_of(batch: pa.RecordBatch, repeats: Repeats) -> dict:
 
     A window stands for the shortest passages that begin from ``before`` to ``after`` words ahead
     of its ``centre``. Together these take ``size`` code points from ``start``.
+
+    One further hash function gives anchors: the least shingle of every ``unbroken`` run. An
+    anchor's window stands for all shortest passages that include it.
     """
     words = FoldedWords.of(batch["text"])
     shingles = shingle_hashes(words.hashes, repeats.shingle_words)
-    bounds = words.offsets[:-1], words.offsets[1:] - repeats.shingle_words + 1
+    bounds = np.stack([words.offsets[:-1], words.offsets[1:] - repeats.shingle_words + 1])
     found = []
-    for hash_no in range(repeats.hashes):
+    for hash_no in range(repeats.hashes + 1):
         hashes = scramble(shingles + hash_no)
-        nodes = wide_nodes(hashes, *bounds, repeats.width)
+        if hash_no < repeats.hashes:
+            nodes = wide_nodes(hashes, *bounds, repeats.width)
+        else:
+            long_texts = bounds[:, bounds[1] - bounds[0] >= repeats.width]
+            nodes = wide_nodes(hashes, *long_texts, repeats.unbroken)
+            nodes[::2] = bounds[:, words.owners[nodes[1]]]
         found.append([*nodes, np.full(nodes.shape[1], hash_no), hashes[nodes[1]].view(np.int64)])
     lefts, centres, rights, hash_nos, min_hashes = np.concatenate(found, axis=1)
 
@@ -112,14 +126,17 @@ def windows_of(batch: pa.RecordBatch, repeats: Repeats) -> dict:
     }
 
 
-def verify(batch: pa.RecordBatch, repeats: Repeats) -> dict:
-    """The passages of each ``excerpt`` that really are near copies from its ``source_excerpt``."""
+def verify(batch: pa.RecordBatch, repeats: Repeats, compare: Callable) -> dict:
+    """The passages of each ``excerpt`` that really are near copies from its ``source_excerpt``.
+
+    ``compare`` finds them in the shingles of the two, as ``similar_stretches`` does.
+    """
     own, source = FoldedWords.of(batch["excerpt"]), FoldedWords.of(batch["source_excerpt"])
     rows, firsts, lasts, similarities = [], [], [], []
     for row in range(batch.num_rows):
         sides = (side.hashes[side.of_text(row)] for side in (own, source))
         shingles = [shingle_hashes(words, repeats.shingle_words) for words in sides]
-        for first, last, similarity in similar_stretches(*shingles, repeats):
+        for first, last, similarity in compare(*shingles, repeats):
             rows.append(row)
             firsts.append(own.offsets[row] + first)
             lasts.append(own.offsets[row] + last + repeats.shingle_words - 1)
@@ -163,19 +180,3 @@ def similar_stretches(
 
 def _count_distinct(values: np.ndarray) -> int:
     return 1 + np.count_nonzero(np.diff(np.sort(values)))
-
-
-def sequences_of(batch: pa.RecordBatch, repeats: Repeats) -> dict:
-    """Every shortest passage in each ``excerpt``, with a hash of its ``content``."""
-    words = FoldedWords.of(batch["excerpt"])
-    contents = shingle_hashes(words.hashes, repeats.min_words)
-    lasts = np.arange(len(contents)) + repeats.min_words - 1
-    firsts = np.flatnonzero(words.owners[: len(contents)] == words.owners[lasts])
-    rows = words.owners[firsts]
-    origins = batch["start"].to_numpy()[rows]
-    return {
-        "doc_id": batch["doc_id"].take(rows),
-        "content": contents[firsts].view(np.int64),
-        "start": origins + words.begins[firsts],
-        "end": origins + words.ends[lasts[firsts]],
-    }

@@ -3,8 +3,8 @@
 Compact windows with the same min-hash are matched with the earliest of them, so a passage in a
 million documents costs a million comparisons. Where the matches of enough hash functions overlap,
 the two excerpts are fetched and compared exactly. The earliest window may share only a part of what
-later ones have in common; such windows are opened, and the passages in them matched by content, so
-that no verbatim repeat is missed.
+later ones have in common; such groups are opened, and what is still uncut in them is compared with
+every earlier excerpt that could be its source, until it is cut or none is left.
 """
 
 import uuid
@@ -16,16 +16,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatlens.llm import compact_windows
-from flatlens.llm.compact_windows import PASSAGES, SEQUENCES, WINDOWS, Repeats
+from flatlens.llm.compact_windows import PASSAGES, WINDOWS, Repeats, similar_stretches
 from flatlens.llm.documents import texts_of
+from flatlens.llm.excerpts import PROBES, SHINGLES, probes_of, shingles_of, stretches_anywhere
 from flatlens.operators.batches import map_slices
 from flatlens.operators.joins import hot_key_join, lookup_join
 from flatlens.operators.membership import might_hold
 from flatlens.parallel import ship_package
-from flatlens.sources.storage import materialize, materialized, scratch_scope
+from flatlens.sources.storage import materialize, materialized, release, scratch_scope
 
 _TRAILING_PUNCTUATION = regex.compile(r"[\p{P}\p{S}]*[ \t]*")
 
+# Each pass over a circle takes in this many times as many of its members as the one before.
+_GROWTH = 16
+
 _join = partial(hot_key_join, spread_by="doc_id", how="inner")
 
 
@@ -36,13 +40,17 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
     neither are repeats within one document. Case, punctuation and spacing are ignored. Places are
     code points from 0, and passages may overlap. Texts shorter than a passage have none.
     """
-    texts, verify = texts_of(docs), partial(compact_windows.verify, repeats=repeats)
+    texts = texts_of(docs)
+    verify = partial(compact_windows.verify, repeats=repeats, compare=similar_stretches)
     with scratch_scope() as keep:
         shared = _shared_windows(texts, repeats)
         candidates = materialize(_agreeing_stretches(shared, repeats))
         compared = _with_excerpts(candidates, texts, ("", "source_"))
         verified = materialize(map_slices(compared, verify, PASSAGES).distinct())
-        return keep(verified.union(_remaining_copies(shared, verified, texts, repeats)))
+        stretches = materialize(_unsettled_stretches(shared, verified, repeats))
+        release(shared)
+        excerpts, copies = _collapse_equal(stretches, texts)
+        return keep(_with_remaining(verified.union(copies), excerpts, repeats))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, removed: str = "removed_chars") -> DataFrame:
@@ -103,7 +111,8 @@ def _agreeing_stretches(shared: DataFrame, repeats: Repeats) -> DataFrame:
     one hash function are disjoint, so only its latest can overlap the one that begins.
     """
     centre, source = F.col("centre"), F.col("source")
-    matches = shared.where(F.col("doc_id") > source.doc_id).select(
+    voting = shared.where(F.col("hash_no") < repeats.hashes)
+    matches = voting.where(F.col("doc_id") > source.doc_id).select(
         "doc_id",
         source.doc_id.alias("source_id"),
         "hash_no",
@@ -129,6 +138,7 @@ def _agreeing_stretches(shared: DataFrame, repeats: Repeats) -> DataFrame:
     jumps = F.abs(F.col("shift") - F.lag("shift").over(sweep)) > repeats.min_words
     return _merge_overlapping(
         votes.where(F.col("votes") >= repeats.min_agreeing),
+        ["doc_id", "source_id"],
         sweep,
         jumps,
         F.min("source_start").alias("source_start"),
@@ -136,47 +146,120 @@ def _agreeing_stretches(shared: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _remaining_copies(
-    shared: DataFrame, verified: DataFrame, texts: DataFrame, repeats: Repeats
-) -> DataFrame:
-    """The verbatim repeats in groups of windows that the verified passages do not wholly cover.
+def _unsettled_stretches(shared: DataFrame, verified: DataFrame, repeats: Repeats) -> DataFrame:
+    """The stretches that may still hold a passage or its source.
 
-    Equal passages have equal min-hashes, so the windows of one hash function hold them all.
+    A group is unsettled if the verified passages do not wholly cover its later windows. All
+    windows of such groups are opened, so one common min-hash or anchor lets two passages meet.
     """
-    start, end = F.col("start"), F.col("end")
-    windows = shared.where(F.col("hash_no") == 0).withColumn("end", start + F.col("size"))
-    spans = verified.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    def uncovered(rows: DataFrame) -> DataFrame:
-        inside = F.exists("spans", lambda span: (span.start <= start) & (end <= span.end))
-        return rows.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False)))
-
+    windows = shared.withColumn("end", F.col("start") + F.col("size"))
     later = windows.where(F.col("doc_id") > F.col("source.doc_id"))
-    unsettled = materialize(uncovered(later).select("min_hash").distinct())
+    unsettled = materialize(_uncovered(later, verified).select("min_hash").distinct())
     opened = _join(windows, unsettled, ["min_hash"])
-    excerpts = _with_excerpts(materialize(opened.select("doc_id", "start", "end")), texts, ("",))
-    split = partial(compact_windows.sequences_of, repeats=repeats)
-    sequences = materialize(map_slices(excerpts, split, SEQUENCES))
+    sweep = Window.partitionBy("doc_id").orderBy("start")
+    return _merge_overlapping(opened, ["doc_id"], sweep, F.lit(False)).drop("stretch")
+
+
+def _collapse_equal(stretches: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The excerpts of the stored ``stretches``, and as passages those that equal an earlier one."""
+    fetched = _with_excerpts(stretches, texts, ("",))
+    whole = fetched.where(F.length("excerpt") == F.col("end") - F.col("start"))
+    with materialized(whole.withColumn("content", F.xxhash64("excerpt"))) as excerpts:
+        marked = _join(excerpts, _held_across(excerpts, "content"), ["content"], how="left")
+        is_copy = F.coalesce(F.col("doc_id") > F.col("source_id"), F.lit(False))
+        similarity = F.lit(1.0).alias("similarity")
+        copies = marked.where(is_copy).select("doc_id", "start", "end", "source_id", similarity)
+        excerpt_id = F.xxhash64("doc_id", "start", "content").alias("excerpt_id")
+        others = marked.where(~is_copy).select(excerpt_id, "doc_id", "start", "end", "excerpt")
+        return materialize(others.dropDuplicates(["excerpt_id"])), materialize(copies)
+
+
+def _with_remaining(found: DataFrame, excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The passages ``found`` so far, and the others that the stored ``excerpts`` share.
+
+    An excerpt meets the earlier members of its circles in growing portions, and leaves as soon as
+    no more of it can be cut. So many near copies of one passage need a few comparisons each, while
+    an excerpt without a source meets all members.
+    """
+    probe = partial(probes_of, repeats=repeats)
+    verify = partial(compact_windows.verify, repeats=repeats, compare=stretches_anywhere)
+    fetch = partial(lookup_join, spread_by="doc_id", how="inner", salts=1)
+    sources = excerpts.select("excerpt_id", "excerpt").toDF("member_id", "source_excerpt")
+    tasks = int(excerpts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (pending, members), met = _circles(excerpts, found, repeats), 0
+    while True:
+        wanted = map_slices(_uncovered(pending, found), probe, PROBES)
+        probes = materialize(wanted.where(F.col("members") > met))
+        if probes.isEmpty():
+            return found.distinct()
+        limit = _GROWTH * max(met, 1)
+        portion = members.where((F.col("turn") >= met) & (F.col("turn") < limit))
+        pairs = _join(probes, portion, ["circle"]).where(F.col("doc_id") > F.col("source_id"))
+        pairs = pairs.select("doc_id", "excerpt_id", "source_id", "member_id").distinct()
+        # Pairs are narrow but costly, so adaptive execution would give them too few tasks.
+        pairs = pairs.repartition(tasks, "excerpt_id", "member_id")
+        own = pending.select("excerpt_id", "start", "excerpt")
+        compared = fetch(fetch(pairs, own, ["excerpt_id"]), sources, ["member_id"])
+        found, met = found.union(materialize(map_slices(compared, verify, PASSAGES))), limit
+        unfinished = probes.where(F.col("members") > met).select("excerpt_id")
+        if unfinished.isEmpty():
+            return found.distinct()
+        pending = materialize(pending.join(unfinished, "excerpt_id", "left_semi"))
+
+
+def _circles(
+    excerpts: DataFrame, found: DataFrame, repeats: Repeats
+) -> tuple[DataFrame, DataFrame]:
+    """The uncut excerpts with their shingles ``seen`` in earlier ones, and all circles' members.
+
+    A member's ``turn`` is below the size of its circle: 0 for the earliest, else set by its id.
+    """
+    split = partial(shingles_of, repeats=repeats)
+    with scratch_scope() as keep:
+        shingles = materialize(map_slices(excerpts, split, SHINGLES))
+        uses = shingles.groupBy("shingle").count()
+        recurring = materialize(uses.where(F.col("count") > 1).select("shingle"))
+        suspected = shingles.where(might_hold(recurring, "shingle"))
+        circle = F.bit_xor("excerpt_id").alias("circle"), F.count("*").alias("members")
+        circles = _held_across(suspected, "shingle", *circle)
+        held = materialize(_join(suspected, circles, ["shingle"]).drop("shingle"))
+
+        is_later = F.col("doc_id") > F.col("source_id")
+        listed = F.collect_list(F.struct("place", "circle", "members")).alias("seen")
+        seen = held.where(is_later).groupBy("excerpt_id").agg(listed)
+        turn = F.when(is_later, F.pmod("excerpt_id", "members")).otherwise(0)
+        members = held.select("circle", "doc_id", "excerpt_id", turn)
+        return (
+            keep(_uncovered(excerpts, found).drop("spans").join(seen, "excerpt_id")),
+            keep(members.toDF("circle", "source_id", "member_id", "turn").distinct()),
+        )
+
 
-    holders = sequences.groupBy("content").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
+def _held_across(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """A table of the keys that several documents have, with the earliest as ``source_id``."""
+    holders = rows.groupBy(key).agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"), *more
     )
-    sources = materialize(holders.where(F.col("latest") > F.col("source_id")).drop("latest"))
-    matched = _join(sequences, sources, ["content"])
-    copies = uncovered(matched.where(F.col("doc_id") > F.col("source_id")))
-    sweep = Window.partitionBy("doc_id", "source_id").orderBy("start")
-    merged = _merge_overlapping(copies, sweep, F.lit(False))
-    return merged.select("doc_id", "start", "end", "source_id", F.lit(1.0).alias("similarity"))
+    return materialize(holders.where(F.col("latest") > F.col("source_id")).drop("latest"))
+
+
+def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows that lie in none of the ``passages``, with their document's ordered ``spans``."""
+    start, end = F.col("start"), F.col("end")
+    ordered = F.array_sort(F.collect_set(F.struct(start, end))).alias("spans")
+    inside = F.exists("spans", lambda span: (span.start <= start) & (end <= span.end))
+    joined = rows.join(passages.groupBy("doc_id").agg(ordered), "doc_id", "left")
+    return joined.where(~F.coalesce(inside, F.lit(False)))
 
 
 def _merge_overlapping(
-    spans: DataFrame, sweep: WindowSpec, parts: Column, *more: Column
+    spans: DataFrame, keys: list[str], sweep: WindowSpec, parts: Column, *more: Column
 ) -> DataFrame:
-    """Merge the overlapping spans of a document and source, except where ``parts`` holds."""
+    """Merge the overlapping spans with equal ``keys``, except where ``parts`` holds."""
     reach = F.max("end").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", (F.col("start") > reach) | parts)
     numbered = marked.withColumn("stretch", F.count_if("opens").over(sweep))
-    stretches = numbered.groupBy("doc_id", "source_id", "stretch")
+    stretches = numbered.groupBy(*keys, "stretch")
     return stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), *more)
 
 

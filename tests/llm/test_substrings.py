@@ -1,11 +1,13 @@
 import random
 import re
 from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from flatlens.llm.compact_windows import Repeats, similar_stretches, wide_nodes
+from flatlens.llm.excerpts import needed_shingles, stretches_anywhere
 from flatlens.llm.substrings import cut_passages, drop_repeated_passages, find_repeated_passages
 from tests.llm.corpus import documents, identified, prose, table, with_odd_rows, words
 from tests.support import final_plan, tuples
@@ -77,6 +79,74 @@ def test_all_verbatim_repeats_and_only_similar_passages_are_found(spark, rows, c
     assert len(covered[1]) > 0.9 * len(" ".join(words(400, 200)))
 
 
+def repeated_words(own, earlier):
+    """The places of the words to cut, from comparing all stretches with all earlier ones."""
+
+    def shingles(text):
+        return list(zip(*(text[n:] for n in range(5))))
+
+    own, places = shingles(own), set()
+    for source in map(shingles, earlier):
+        parts = [set(source[a:b]) for a, b in combinations(range(len(source) + 1), 2)]
+        for first, last in combinations(range(len(own)), 2):
+            stretch, ends = set(own[first : last + 1]), {own[first], own[last]}
+            shares = (len(stretch & part) / len(stretch | part) for part in parts if ends <= part)
+            if last - first + 5 >= 50 and any(share >= 0.8 for share in shares):
+                places.update(range(first, last + 5))
+    return places
+
+
+def test_near_copies_are_cut_when_earlier_documents_hold_fragments(spark):
+    # The passages and their edits are made up for the test.
+    texts, expected = [], []
+    for seed in range(20):
+        passage = words(60, 500 + seed)
+        group = [passage[:40], passage[20:], passage, [*passage[:30], "changed", *passage[31:]]]
+        texts += [" ".join(own) for own in group]
+        for n, own in enumerate(group):
+            places = repeated_words(own, group[:n])
+            expected.append([word for place, word in enumerate(own) if place not in places])
+    docs = documents(spark, enumerate(texts))
+    cut = cut_passages(docs, find_repeated_passages(docs)).sort("doc_id").collect()
+    assert [len(own) for own in expected] == [40, 40, 60, 0] * 20
+    assert [row.text.split() for row in cut] == expected
+
+
+def test_a_source_is_found_behind_many_fragments_without_pairing_all_copies(spark):
+    # The passages and their edits are made up for the test.
+    texts, expected = [], set()
+    for seed, copies in ((600, 1), (601, 1000)):
+        passage = words(60, seed)
+        parts = passage[:40], passage[20:]
+        fragments = [[*part, f"own{n}"] for n in range(300) for part in parts]
+        texts += [" ".join(own) for own in [*fragments, passage]]
+        for n in range(copies):
+            texts.append(" ".join([*passage[:30], f"changed{n}", *passage[31:]]))
+            expected.add((len(texts) - 1, 0, len(texts[-1])))
+    found = tuples(find_repeated_passages(documents(spark, enumerate(texts))))
+    assert {row[:3] for row in found} == expected and len(found) < 50 * len(expected)
+
+
+def test_just_the_shingles_that_can_be_the_rarest_shared_ones_are_needed():
+    draw, repeats, places = np.random.default_rng(2), Repeats(min_words=14), np.arange(40)
+    for _ in range(100):
+        levels = np.repeat(draw.integers(0, 4, 40), draw.integers(1, 6, 40))[:40]
+        uncut, expected = np.maximum(places, draw.integers(0, 30)), set()
+        for (first, last), level in product(combinations(places, 2), (1, 2, 3)):
+            shared = levels[first : last + 1] >= level
+            is_passage = len(shared) >= repeats.width and shared[0] and shared[-1]
+            if is_passage and last >= uncut[first] and shared.mean() >= 0.8:
+                expected.update(n for n in range(first, last + 1) if levels[n] == level)
+        assert set(np.flatnonzero(needed_shingles(levels, places, uncut, repeats))) == expected
+
+
+def test_a_fragment_earlier_in_the_source_does_not_hide_the_passage():
+    passage, filler = np.split(np.random.default_rng(3).integers(0, 2**63, 156, np.uint64), [56])
+    own = np.concatenate([passage[:26], filler[:5], passage[31:]])
+    source = np.concatenate([passage[20:], filler[5:], passage])
+    assert list(stretches_anywhere(own, source, Repeats())) == [(0, 55, 51 / 61)]
+
+
 def test_cutting_merges_passages_and_takes_their_closing_punctuation(spark):
     docs = documents(spark, [(1, "🏡 keep one two three.  Rest\nfour"), (2, None), (3, "whole")])
     spans = [(1, 7, 14), (1, 11, 20), (1, 28, 32), (2, 0, 5), (9, 0, 1)]
