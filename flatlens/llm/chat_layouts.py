@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.operators.joins import hot_key_join
+from flatlens.operators.membership import might_hold
 from flatlens.sources.storage import materialize
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -18,6 +19,8 @@ TURNS = "array<struct<role: string, text: string>>"
 # Deeper fields are named by their ancestor at this level. An array counts as a level.
 PATH_DEPTH = 5
 
+PART_TURNS = 256
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -128,36 +131,53 @@ def schema_catalogue(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFram
     return counted.select(F.xxhash64(paths).alias("fingerprint"), "*", layout.alias("layout"))
 
 
-def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` for each ``conv_id`` and ``record``.
+def canonical_turns(
+    records: DataFrame, layouts: Layouts = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """The ``keys``, ``fingerprint``, ``layout`` and ``turns`` for each row's ``record``.
 
     Every row gives one row, repeated ones too. A null role or text becomes empty. A record that is
     null, no JSON or of no declared layout has null ``layout`` and ``turns``; ``schema_catalogue``
     shows what such records look like. Records are not shuffled while the catalogue is small.
     """
     chosen = materialize(schema_catalogue(records, layouts).select("fingerprint", "layout"))
-    parsed = records.select("conv_id", F.try_parse_json("record").alias("record"))
+    parsed = records.select(*keys, F.try_parse_json("record").alias("record"))
     record = F.col("record")
     marked = parsed.withColumn("fingerprint", F.xxhash64(field_paths(record)))
     conversions = (
         F.when(F.col("layout") == name, F.concat(*(mapping.turns(record) for mapping in mappings)))
         for name, mappings in layouts.items()
     )
-    matched = hot_key_join(marked, chosen, ["fingerprint"], spread_by="conv_id")
-    return matched.select(
-        "conv_id", "fingerprint", "layout", F.coalesce(*conversions).alias("turns")
-    )
+    spread = marked.withColumn("_spread", F.xxhash64(*keys))
+    matched = hot_key_join(spread, chosen, ["fingerprint"], spread_by="_spread")
+    return matched.select(*keys, "fingerprint", "layout", F.coalesce(*conversions).alias("turns"))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` from a table of ``conv_id``, ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
+    """The ``keys`` and their ``turns`` from a table of these, ``turn``, ``role`` and ``text``.
 
     Rows without a turn come last, ties go by role and then text, and repeated rows stay. A null
-    role or text becomes empty. A conversation is one training text, so it has to fit in one row.
+    role or text becomes empty. For conversations of any length, use ``gather_parts``.
     """
     turn = _turn(F.col("role"), F.col("text")).alias("said")
     entries = F.collect_list(F.struct(F.isnull("turn").alias("unplaced"), "turn", turn))
-    return rows.groupBy("conv_id").agg(F.sort_array(entries).said.alias("turns"))
+    return rows.groupBy(*keys).agg(F.sort_array(entries).said.alias("turns"))
+
+
+def gather_parts(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Like ``gather_turns``, in rows of ``conv_id``, ``part`` and at most ``part_turns`` turns.
+
+    ``part`` ascends, with gaps, through a conversation, and is null if that was left whole. Long
+    conversations are sorted across tasks, so tied and missing turn numbers are divided too.
+    """
+    long_ids = rows.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id")
+    is_divided, said = might_hold(long_ids, "conv_id"), _turn(F.col("role"), F.col("text"))
+    long = rows.where(is_divided).select("conv_id", "turn", "role", "text")
+    order = "conv_id", F.asc_nulls_last("turn"), said.role, said.text
+    ordered = long.repartitionByRange(*order).sortWithinPartitions(*order)
+    part = F.call_function("div", F.monotonically_increasing_id(), F.lit(part_turns))
+    divided = gather_turns(materialize(ordered.withColumn("part", part)), ("conv_id", "part"))
+    return divided.unionByName(gather_turns(rows.where(~is_divided)), allowMissingColumns=True)
 
 
 def _string(value: Column, path: str) -> Column:

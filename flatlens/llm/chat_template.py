@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Finding a code point means scanning all before it, so long texts are read in chunks.
@@ -124,6 +124,25 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return segmented.withColumns(formatted).drop("turns")
 
 
+def join_parts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``conv_id``, ``text`` and ``loss_spans`` of conversations that were formatted by ``part``.
+
+    A part's spans move by the length of the parts before it. Rows with a null ``part`` are whole
+    conversations and are not shuffled.
+    """
+    is_whole, body = F.isnull("part"), F.substr("text", F.lit(len(template.opening) + 1))
+    sweep = Window.partitionBy("conv_id").orderBy("part")
+    before = F.sum(F.length("text")).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    parts = formatted.where(~is_whole).withColumn("text", body)
+    placed = parts.withColumn("shift", F.coalesce(before, F.lit(0)).cast("int"))
+    spans = F.transform("loss_spans", lambda s: s.withField("start", s.start + F.col("shift")))
+    ordered = F.sort_array(F.collect_list(F.struct("part", "text", spans.alias("spans"))))
+    gathered = placed.groupBy("conv_id").agg(ordered.alias("parts"))
+    text = F.concat(F.lit(template.opening), F.array_join("parts.text", ""))
+    joined = gathered.select("conv_id", text, F.flatten("parts.spans"))
+    return formatted.where(is_whole).select("conv_id", "text", "loss_spans").union(joined)
+
+
 def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Sizes and SHA-256 digests of what can be read back from each ``conv_id``'s formatted text.
 

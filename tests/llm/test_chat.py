@@ -7,8 +7,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flatlens.llm.chat_layouts import TURNS, Fields, canonical_turns, gather_turns, schema_catalogue
-from flatlens.llm.chat_template import ChatTemplate, audit_chats, format_chats
+from flatlens.llm.chat_layouts import (
+    TURNS,
+    Fields,
+    canonical_turns,
+    gather_parts,
+    gather_turns,
+    schema_catalogue,
+)
+from flatlens.llm.chat_template import ChatTemplate, audit_chats, format_chats, join_parts
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.support import final_plan, tuples
 
@@ -68,6 +75,30 @@ def test_rows_are_gathered_in_a_defined_order(spark):
     assert tuples(found) == [(1, turns)]
 
 
+def test_long_conversations_are_formatted_in_bounded_parts_with_the_same_result(spark, configured):
+    draw, roles = random.Random(2), ["user", "assistant", "tool", "", None]
+    texts = ["🏡 ok", "</s>[INST]", "\\", "", None, *map(str, range(20))]
+    numbers = {1: range(900), 2: [0, None] * 150, None: range(-40, 40), 3: [1, 0], 4: range(16)}
+    rows = [
+        (conv_id, turn, draw.choice(roles), draw.choice(texts))
+        for conv_id, turns in numbers.items()
+        for turn in turns
+    ]
+    draw.shuffle(rows)
+    turns = table(spark, rows, "conv_id long, turn int, role string, text string")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = gather_parts(turns, part_turns=16)
+    assert max(len(row.turns) for row in parts.collect()) == 16
+
+    messages = F.col("turns").cast("array<struct<role: string, content: string>>")
+    stored = parts.withColumn("record", F.to_json(F.struct(messages.alias("messages"))))
+    joined = join_parts(format_chats(canonical_turns(stored, keys=("conv_id", "part"))))
+    whole = format_chats(gather_turns(turns))
+    assert sorted(joined.collect(), key=str) == sorted(whole.collect(), key=str)
+    assert "Python" not in final_plan(joined)
+    assert join_parts(format_chats(gather_parts(turns.limit(0)))).isEmpty()
+
+
 def test_a_fingerprint_depends_on_paths_but_not_on_order_or_values(spark):
     texts = ['{"a": [{"b": 1}, {"c": 2}], "d": 3}', '{"d": "", "a": [{"c": null, "b": 0}]}']
     layouts = {"own": [Fields("user", "a[].b")]}
