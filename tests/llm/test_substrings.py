@@ -4,11 +4,15 @@ from collections import defaultdict
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from flatlens.llm import alignment, substrings
 from flatlens.llm.compact_windows import Repeats, similar_stretches, wide_nodes
-from flatlens.llm.excerpts import needed_shingles, stretches_anywhere
+from flatlens.llm.excerpts import needed_shingles, probes_of, stretches_anywhere
 from flatlens.llm.substrings import cut_passages, drop_repeated_passages, find_repeated_passages
+from flatlens.llm.words import FoldedWords, shingle_hashes
+from flatlens.operators.batches import offsets_of, scramble
 from tests.llm.corpus import documents, identified, prose, table, with_odd_rows, words
 from tests.support import final_plan, tuples
 
@@ -147,6 +151,74 @@ def test_a_fragment_earlier_in_the_source_does_not_hide_the_passage():
     assert list(stretches_anywhere(own, source, Repeats())) == [(0, 55, 51 / 61)]
 
 
+def plain_stretches(own, source, repeats):
+    """The stretches of one pair, from reading the source once for every origin."""
+    recurring = {n for n, one in enumerate(source) if one in own and one in source[n + 1 :]}
+    origins = [0, *(n + 1 for n in recurring if n + 1 not in recurring)]
+    found = [part for n in origins for part in similar_stretches(own, source[n:], repeats)]
+    copied = np.isin(*(shingle_hashes(side, repeats.width) for side in (own, source)))
+    runs = np.flatnonzero(np.diff(copied, prepend=False, append=False)).reshape(-1, 2)
+    return found + [(first, beyond + repeats.width - 2, 1.0) for first, beyond in runs]
+
+
+def test_pairs_aligned_together_have_the_stretches_of_single_pairs(monkeypatch):
+    monkeypatch.setattr(alignment, "_SHINGLES_AT_ONCE", 300)
+    draw, repeats = np.random.default_rng(4), Repeats(min_words=12)
+    sources, owns = np.triu_indices(5, 1)
+
+    def edited_parts():
+        parts = [np.arange(*np.sort(draw.integers(0, 70, 2))) for _ in range(draw.integers(1, 4))]
+        own = np.concatenate(parts)
+        own = np.where(draw.random(len(own)) < 0.1, draw.integers(60, 80, len(own)), own)
+        return scramble(own[draw.random(len(own)) < 0.95].astype(np.uint64))
+
+    for _ in range(60):
+        sides = [edited_parts() for _ in range(5)]
+        offsets = offsets_of([len(side) for side in sides])
+        every = {
+            (offsets[own] + first, offsets[own] + last, source, similarity)
+            for own, source in zip(owns, sources)
+            for first, last, similarity in plain_stretches(sides[own], sides[source], repeats)
+        }
+        spans = {part[:2] for part in every}
+        outermost = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
+        together = alignment.Alignment(np.concatenate(sides), offsets, repeats)
+        found = list(zip(*together.stretches(owns, sources)))
+        assert set(found) <= every and [part[:2] for part in found] == sorted(outermost)
+
+
+def test_an_excerpt_that_several_passages_cover_together_seeks_no_source():
+    text = " ".join(words(200, 700))
+    seen = [{"place": n, "circle": 1, "members": 1000} for n in range(196)]
+
+    def sought(*spans):
+        row = {"doc_id": 1, "excerpt_id": 1, "start": 0, "excerpt": text, "seen": seen}
+        row["spans"] = [{"start": start, "end": end} for start, end in spans]
+        return probes_of(pa.RecordBatch.from_pylist([row]), Repeats(), 0)["circles"].to_pylist()
+
+    assert sought((0, 600)) == [[1]]
+    assert sought((0, 600), (10, 400), (500, len(text))) == []
+
+
+def test_partly_similar_copies_in_many_tiles_lose_what_any_earlier_one_has(spark, monkeypatch):
+    # The passage and its edits are made up for the test.
+    draw, passage, texts = random.Random(5), words(300, 701), []
+    for copy in range(40):
+        edits = draw.sample(range(40, 260), 7)
+        texts.append(" ".join(f"x{copy}" if n in edits else w for n, w in enumerate(passage)))
+    folded = [FoldedWords.of(pa.array([text])) for text in texts]
+    sides = [shingle_hashes(own.hashes, 5) for own in folded]
+    expected = {
+        (own, place)
+        for source, own in combinations(range(40), 2)
+        for first, last, _ in similar_stretches(sides[own], sides[source], Repeats())
+        for place in range(folded[own].begins[first], folded[own].ends[last + 4])
+    }
+    monkeypatch.setattr(substrings, "_TILE_TEXT", 7 * len(texts[0]))
+    found = tuples(find_repeated_passages(documents(spark, enumerate(texts))))
+    assert {(row[0], place) for row in found for place in range(*row[1:3])} == expected
+
+
 def test_cutting_merges_passages_and_takes_their_closing_punctuation(spark):
     docs = documents(spark, [(1, "🏡 keep one two three.  Rest\nfour"), (2, None), (3, "whole")])
     spans = [(1, 7, 14), (1, 11, 20), (1, 28, 32), (2, 0, 5), (9, 0, 1)]
