@@ -2,8 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flatlens.models import forest, regression_trees
 from flatlens.models.forest import Binning, GrownForest, Growth
-from flatlens.models.regression_trees import descend, grow
+from flatlens.models.regression_trees import NODE, descend, grow
 from flatlens.sources.storage import checkpoint
 from tests.support import tuples
 
@@ -52,3 +53,32 @@ def test_where_the_crown_ends_has_no_effect_on_the_forest(spark, max_depth):
     whole, divided = fit(1, 1000), fit(3, 150)
     assert len(whole.crown) == 4 < len(divided.crown)
     assert tuples(whole.transform(rows)) == tuples(divided.transform(rows))
+
+
+def test_heavy_nodes_grown_in_parts_equal_plain_ones(monkeypatch):
+    monkeypatch.setattr(regression_trees, "_PART_ROWS", 40)
+    draw = np.random.default_rng(2)
+    bins = draw.integers(0, [[256], [4], [30]], (3, 200)).astype(np.uint8)
+    weights, labels = draw.integers([[1], [0]], [[200], [1 << 26]], (2, 200))
+    statistics = np.stack([np.ones_like(weights), weights, weights * labels])
+    [nodes] = grow(np.zeros(200, int), bins, statistics, np.array([99]), min_rows=2)
+    assert (nodes["value"][descend(nodes, 0, bins)] == plain_tree(bins, weights, labels, 99)).all()
+
+
+def test_a_subtree_that_is_sent_once_votes_on_all_blocks(monkeypatch):
+    monkeypatch.setattr(forest, "_BLOCK_ROWS", 4)
+    monkeypatch.setattr(forest, "_MAX_OPEN_BLOCKS", 2)
+    binning, rows = Binning({"x": [4.5]}, 0.0, 1.0), {"_inputs": range(11), "x": range(11)}
+    batches = pa.table(rows).to_batches(3)
+    blocks = pa.Table.from_batches(forest._blocks(batches, binning))
+    questions = blocks.select(["records", "block"]).to_pylist()
+    met = [{"node": 0, **question} for question in questions]
+    for node in (1, 2):
+        subtree = np.array([(0, 0, 1, 0), (0, 0, 0, node - 1), (0, 0, 0, 10 * node)], NODE)
+        met.append({"node": node, "records": subtree.tobytes(), "block": None})
+        met += [{"node": node, **question} for question in questions]
+    votes = pa.Table.from_batches(forest._vote(pa.Table.from_pylist(met).to_batches(2), binning, 3))
+    both = pa.concat_tables([votes, blocks.select(["block", "keys"])], promote_options="default")
+    means = forest._count_votes(both.sort_by("block").to_batches(2), binning, 3)
+    expected = {"_inputs": list(range(11)), "prediction": [0.5] * 5 + [15.0] * 6}
+    assert pa.Table.from_batches(means).to_pydict() == expected
