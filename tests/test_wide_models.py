@@ -51,6 +51,16 @@ def test_a_fit_that_has_not_converged_is_an_error(matrix, monkeypatch, limit):
         PriceRegressor().fit(matrix.rows, matrix.preparation)
 
 
+def test_the_normal_equations_never_reach_the_driver(matrix, monkeypatch):
+    def refuse(rows):
+        raise AssertionError(f"{rows.columns} were fetched")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(matrix.rows), "toArrow", refuse)
+        model = PriceRegressor().fit(matrix.rows, matrix.preparation)
+    assert model.learner.weights.table.count() == matrix.preparation.feature_count + 1
+
+
 def assert_settled(segmenter, matrix):
     rows = segmenter.label(matrix.rows).toPandas()
     vectors = pd.DataFrame(dense_features(rows, matrix.preparation))
