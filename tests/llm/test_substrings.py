@@ -219,6 +219,38 @@ def test_partly_similar_copies_in_many_tiles_lose_what_any_earlier_one_has(spark
     assert {(row[0], place) for row in found for place in range(*row[1:3])} == expected
 
 
+def test_blocks_are_filled_across_partitions(spark, configured, monkeypatch):
+    monkeypatch.setattr(substrings, "_TILE_TEXT", 1000)
+    columns = ["id AS doc_id", "id AS excerpt_id", "9 AS members", "1 AS largest"]
+    probes = spark.range(200).selectExpr(*columns, "repeat('x', 10) AS excerpt")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocks = substrings._in_blocks(probes)
+    assert tuples(blocks, "doc_id", "block") == [(n, n // 100) for n in range(200)]
+
+
+def test_tiles_are_shuffled_in_waves_and_none_is_lost(spark, monkeypatch):
+    texts, waves = [" ".join(words(60, 800 + n)) for n in range(8)], []
+    compare = substrings._compare_wave
+
+    def counted(tiles, offers, **others):
+        waves.append(tiles.count())
+        return compare(tiles, offers, **others)
+
+    monkeypatch.setattr(substrings, "_compare_wave", counted)
+    blocks = [(n, 100 + n, 0, text, [n]) for n, text in enumerate(texts)]
+    members = [(n, n, len(text), n) for n, text in enumerate(texts)]
+    asking = "block long, doc_id long, start long, excerpt string, circles array<long>"
+    found = substrings._compare_in_tiles(
+        table(spark, blocks, asking),
+        table(spark, members, "source_id long, member_id long, size int, circle long"),
+        table(spark, list(enumerate(texts)), "excerpt_id long, excerpt string"),
+        Repeats(),
+        wave_tiles=4,
+    )
+    assert tuples(found) == [(100 + n, 0, len(text), n, 1.0) for n, text in enumerate(texts)]
+    assert len(waves) == 3 and max(waves) < sum(waves) == 8
+
+
 def test_cutting_merges_passages_and_takes_their_closing_punctuation(spark):
     docs = documents(spark, [(1, "🏡 keep one two three.  Rest\nfour"), (2, None), (3, "whole")])
     spans = [(1, 7, 14), (1, 11, 20), (1, 28, 32), (2, 0, 5), (9, 0, 1)]

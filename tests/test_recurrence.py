@@ -1,5 +1,6 @@
 """Rows with a recurring key are all kept, and few others."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from flatlens.operators import recurrence
@@ -25,6 +26,24 @@ def test_recurring_keys_are_found_across_tasks_and_buckets(spark, monkeypatch):
     assert kept(0) == []
 
 
+def test_a_frequent_key_is_summarised_from_one_entry_per_part(spark, monkeypatch):
+    dtype = np.dtype([("uses", "<i8"), ("entries", "<i8")])
+
+    def merge(summaries, heads):
+        entries = np.diff(heads, append=len(summaries))
+        return np.rec.fromarrays([np.add.reduceat(summaries["uses"], heads), entries], dtype)
+
+    def finish(rows, merged):
+        return {"id": rows["id"].copy(), **recurrence.columns_of(merged)}
+
+    monkeypatch.setattr(recurrence, "_BUCKET_SUMMARIES", 2000)
+    schema, rows = "id long, uses long, entries long", keyed(spark, 30_000)
+    summary = recurrence.Summary(dtype, lambda own: np.ones(len(own), dtype), merge, finish, schema)
+    found = recurrence.recurring_rows(rows, lambda b: b, "id long, key long", "key", summary)
+    expected = [(n, 10_000, 5) if key < 0 else (n, 2, 2) for n, key in tuples(rows) if key < 1500]
+    assert tuples(found.where("uses > 1")) == expected
+
+
 def test_a_join_can_take_its_hot_keys_from_known_counts(spark, configured):
     rows = keyed(spark, 3000)
     counts = rows.groupBy("key").agg(F.count("*").alias("uses"))
