@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatlens.llm import queries
 from flatlens.llm.decontamination import drop_contaminated
-from flatlens.llm.packing import cut_pieces, pack_pieces
+from flatlens.llm.packing import cut_pieces, expand_ids, pack_pieces
 from flatlens.llm.quality import drop_low_quality
 from flatlens.llm.simhash import drop_near_duplicates
 from flatlens.llm.substrings import drop_repeated_passages
@@ -40,9 +40,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    vocabulary = Vocabulary.load(queries.PACKING_VOCABULARY)
-    pieces = cut_pieces(docs, vocabulary, queries.PACKING_END_ID, queries.SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
+    vocabulary, capacity = Vocabulary.load(queries.PACKING_VOCABULARY), queries.SEQUENCE_TOKENS
+    pieces = cut_pieces(docs, vocabulary, queries.PACKING_END_ID, capacity, compressed=True)
+    placed = expand_ids(pack_pieces(pieces, capacity)).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select(*pieces.columns, "ids_crc32", "sequence_id", "offset")
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from flatlens.llm import queries
-from flatlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from flatlens.llm.packing import assemble_sequences, cut_pieces, expand_ids, pack_pieces
 from flatlens.llm.packing_plan import best_fit, plan_packing, round_up
 from flatlens.llm.tokenizing import Vocabulary
 from tests.llm.corpus import documents, identified, prose, table, with_odd_rows
@@ -91,3 +91,12 @@ def test_no_pieces_need_no_sequences_and_impossible_ones_are_refused(spark):
     assert pack_pieces(table(spark, [], PIECES), 8).isEmpty()
     with pytest.raises(ValueError, match="3 pieces have no length from 1 to 8"):
         pack_pieces(table(spark, [(1, 0, length) for length in (0, 8, 9, None)], PIECES), 8)
+
+
+def test_compressed_ids_are_smaller_and_come_back_unchanged(spark):
+    docs = documents(spark, with_odd_rows([prose(900, seed) for seed in range(5)]))
+    vocabulary = Vocabulary.load(queries.PACKING_VOCABULARY)
+    plain, small = (cut_pieces(docs, vocabulary, 2, 1024, compressed=c) for c in (False, True))
+    sizes = [sum(len(row.ids) for row in pieces.collect()) for pieces in (plain, small)]
+    assert sizes[1] < 0.6 * sizes[0]
+    assert tuples(expand_ids(pack_pieces(small, 1024)), *plain.columns) == tuples(plain)

@@ -37,6 +37,7 @@ def test_a_frequent_key_is_summarised_from_one_entry_per_part(spark, monkeypatch
         return {"id": rows["id"].copy(), **recurrence.columns_of(merged)}
 
     monkeypatch.setattr(recurrence, "_BUCKET_SUMMARIES", 2000)
+    monkeypatch.setattr(recurrence, "_PART_BYTES", 1)
     schema, rows = "id long, uses long, entries long", keyed(spark, 30_000)
     summary = recurrence.Summary(dtype, lambda own: np.ones(len(own), dtype), merge, finish, schema)
     found = recurrence.recurring_rows(rows, lambda b: b, "id long, key long", "key", summary)
