@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -82,3 +84,21 @@ def test_a_subtree_that_is_sent_once_votes_on_all_blocks(monkeypatch):
     means = forest._count_votes(both.sort_by("block").to_batches(2), binning, 3)
     expected = {"_inputs": list(range(11)), "prediction": [0.5] * 5 + [15.0] * 6}
     assert pa.Table.from_batches(means).to_pydict() == expected
+
+
+def test_the_larger_child_of_a_split_is_not_summed_again(monkeypatch):
+    added = []
+
+    def add_at(table, places, values):
+        added.append(len(places))
+        np.add.at(table, places, values)
+
+    counting = SimpleNamespace(**{**vars(np), "add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(regression_trees, "np", counting)
+    # Each split takes two rows off the top, so the thousand at the bottom pass twelve levels.
+    bins = np.repeat(np.arange(13, dtype=np.uint8), [1000] + [2] * 12)[None]
+    weights, labels = np.ones(1024, int), 4 ** bins[0].astype(int)
+    statistics = np.stack([weights, weights, labels])
+    [nodes] = grow(np.zeros(1024, int), bins, statistics, np.array([99]), min_rows=2)
+    assert (nodes["value"][descend(nodes, 0, bins)] == labels).all()
+    assert sum(added) < 3 * 1024
