@@ -102,3 +102,12 @@ def test_the_larger_child_of_a_split_is_not_summed_again(monkeypatch):
     [nodes] = grow(np.zeros(1024, int), bins, statistics, np.array([99]), min_rows=2)
     assert (nodes["value"][descend(nodes, 0, bins)] == labels).all()
     assert sum(added) < 3 * 1024
+
+
+def test_trees_are_dealt_evenly_to_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_tasks", lambda spark, work: 6)
+    rows = checkpoint(spark.range(50).selectExpr("id", "double(id) AS x", "id / 50 AS label"))
+    growth = Growth(12, None, min_leaf_rows=2, seed=42)
+    grown = GrownForest.fit(rows, 50, Binning({"x": [24.5]}, 0.0, 1e-3), growth)
+    by_task = grown.subtrees.groupBy("_metadata.file_path").count()
+    assert tuples(by_task, "count") == [(2,)] * 6
