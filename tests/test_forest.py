@@ -7,6 +7,7 @@ import pytest
 from flatlens.models import forest, regression_trees
 from flatlens.models.forest import Binning, GrownForest, Growth
 from flatlens.models.regression_trees import NODE, descend, grow
+from flatlens.operators.batches import uniform_draws
 from flatlens.sources.storage import checkpoint
 from tests.support import tuples
 
@@ -111,3 +112,27 @@ def test_trees_are_dealt_evenly_to_the_tasks(spark, monkeypatch):
     grown = GrownForest.fit(rows, 50, Binning({"x": [24.5]}, 0.0, 1e-3), growth)
     by_task = grown.subtrees.groupBy("_metadata.file_path").count()
     assert tuples(by_task, "count") == [(2,)] * 6
+
+
+def test_a_crown_pass_samples_only_trees_with_open_nodes(monkeypatch):
+    sampled = []
+
+    def recorded_draws(ids, seed, tree):
+        sampled.append(tree)
+        return uniform_draws(ids, seed, tree)
+
+    monkeypatch.setattr(forest, "uniform_draws", recorded_draws)
+    ids = np.arange(5000)
+    x, y, labels = ids % 2, ids % 3, ids % 7
+    batches = pa.table({"id": ids, "x": x, "y": y, "label": labels}).to_batches(999)
+    # Of three trees, only the second has an open node: the right child of its root.
+    crown, rooms = np.zeros(5, NODE), np.array([-1, -1, -1, -1, 0])
+    crown["left"][1] = 2
+    binning, growth = Binning({"x": [0.5], "y": [0.5, 1.5]}, 0.0, 1.0), Growth(3, None, 2, seed=42)
+    [report] = forest._histograms(batches, binning, growth, SimpleNamespace(value=(crown, rooms)))
+    assert sampled == [1] and report["node"].to_pylist() == [4]
+
+    weights = np.searchsorted(forest._POISSON_LEVELS, uniform_draws(ids, 42, 1)) * (x == 1)
+    in_slot = np.column_stack([x == 0, x == 1, y == 0, y == 1, y == 2])
+    expected = np.stack([weights > 0, weights, weights * labels]) @ in_slot
+    assert report["histogram"][0].as_py() == expected.tobytes()
