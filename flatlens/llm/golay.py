simhash_dedup: stop repeating work for every shingle and bit

Symptom: Grouping near duplicates in 0.51 GB of documents took 257 CPU seconds per GB.
Evidence: Fingerprinting took 84 task seconds, with a Python loop slicing and hashing each shingle. The two largest Golay index stages took 26 JVM seconds: for the nullable join key Spark adds a filter that computes the word again for each of its 23 bits.
Fix: Shingles are joined and hashed by chained iterators, and the Golay join key is never null, so that filter is gone. Fingerprints and groups are the same.
Effect: at 0.6 GB of input CPU 378 -> 436 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5957 -> 2758 s, shuffle 9.14 -> 9.14 GB, spill 11.44 -> 11.74 GB, read 6.85 -> 6.85 GB, longest task 141 -> 54 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 403 -> 220 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,6 +22,9 @@ _CHECK_BITS = WORD_BITS - INDEX_BITS
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
 
+# Stands for the syndrome of a null word, and matches no correction.
+_NO_SYNDROME = -1
+
 
 def syndrome(word: int) -> int:
     """The remainder of ``word`` by the generator polynomial, which is 0 for codewords."""
@@ -52,7 +55,9 @@ def with_indices(rows: DataFrame, word: Column, name: str) -> DataFrame:
     remainder = F.lit(0)
     for bit in bits:
         remainder = remainder.bitwiseXOR(bit)
-    checked = rows.withColumn("_word", word).withColumn("_syndrome", remainder)
+    # For a key that may be null, Spark adds a filter that computes ``word`` again for every bit.
+    key = F.coalesce(remainder, F.lit(_NO_SYNDROME))
+    checked = rows.withColumn("_word", word).withColumn("_syndrome", key)
     index = F.shiftright("_word", _CHECK_BITS).bitwiseXOR(F.col("_flip"))
     # The table always has 10,903 rows.
     decoded = checked.join(F.broadcast(table), "_syndrome")

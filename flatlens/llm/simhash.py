@@ -7,13 +7,13 @@ that never part a close pair, so the links are exact and a task's work is bounde
 """
 
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from flatlens.llm import golay
 from flatlens.llm.documents import texts_of
@@ -39,19 +39,19 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words lie between ASCII white space, with A to Z in lower case. A text with too few words is one
     shingle, and one without words has fingerprint 0.
     """
-    joined = b" ".join(text.lower().split())
-    if not joined:
+    words = text.lower().split()
+    if not words:
         return 0
-    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
-    ends = np.append(spaces[shingle_words - 1 :], len(joined))
-    begins = np.append(0, spaces + 1)
+    width = min(shingle_words, len(words))
+    # Chained iterators run no Python code per shingle, and digests need no conversion from int.
+    shingles = map(b" ".join, zip(*(islice(words, place, None) for place in range(width))))
+    digests = starmap(xxh64_digest, zip(shingles, repeat(HASH_SEED)))
     votes = np.zeros(64, np.int64)
-    for first in range(0, len(ends), _SHINGLES_AT_ONCE):
-        part = slice(first, first + _SHINGLES_AT_ONCE)
-        spans = zip(begins[part].tolist(), ends[part].tolist())
-        hashes = np.array([xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in spans], "<u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(ends)).view("<i8")[0])
+    while part := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(part, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+    majority = 2 * votes > len(words) - width + 1
+    return int.from_bytes(np.packbits(majority), "big", signed=True)
 
 
 def simhash_groups(

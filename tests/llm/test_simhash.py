@@ -1,5 +1,6 @@
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flatlens.llm import golay
-from flatlens.llm.simhash import drop_near_duplicates, simhash_groups, spanning_links
+from flatlens.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups, spanning_links
 from tests.llm.corpus import documents, identified, table, with_odd_rows, words
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def plain_fingerprint(text: str) -> int:
@@ -33,6 +34,34 @@ def close_pairs(fingerprints: dict, distance: int) -> list:
     return [(a, b) for a, x in every for b, y in every if a < b and (x ^ y).bit_count() <= distance]
 
 
+def test_fingerprints_of_short_odd_and_very_long_texts():
+    odd = ["", " \t\n", "A\vb\fC\rd  e ", "a\x1cb\x00c\x85d\xa0É f"]
+    for text in [*odd, *(" ".join(words(n, n)) for n in range(1, 7)), "a B " * 40_000]:
+        assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
+def test_no_python_line_runs_once_per_shingle():
+    text, events, previous = " ".join(words(5000, 1)).encode(), [], sys.gettrace()
+
+    def record(frame, event, argument):
+        events.append(event)
+        return record
+
+    sys.settrace(record)
+    try:
+        fingerprint(text, 4)
+    finally:
+        sys.settrace(previous)
+    assert len(events) < 500
+
+
+def test_a_word_is_computed_once_and_a_null_word_has_no_index(spark):
+    word = F.when(F.col("id") > 0, F.bit_count("id") - 1)
+    decoded = golay.with_indices(spark.range(2), word, "index")
+    assert final_plan(decoded).count("bit_count") == 1
+    assert tuples(decoded) == [(1, 0)]
+
+
 def test_words_within_two_bits_share_a_golay_index(spark):
     draw = random.Random(1)
     flips = {1 << a | 1 << b for a in range(23) for b in range(23)}
